@@ -262,3 +262,101 @@ def all_items_top_k(vectors: DataFrame, k: int = 10, **tiles) -> DataFrame:
             F.col("seed_key").alias("seed_ref"), "seed_id", "rank", "row_ref", "id", "score"
         )
     )
+
+
+def first_rows(vectors: DataFrame) -> DataFrame:
+    """``id, seed_ref``: the smallest row_ref of each id."""
+    return vectors.groupBy("id").agg(F.min("row_ref").alias("seed_ref"))
+
+
+def user_recommendations(
+    vectors: DataFrame, catalog: DataFrame, elements: DataFrame, k: int = 10, **tiles
+) -> DataFrame:
+    """For each library user, the k rows most like the game they played most,
+    skipping games they own and rows titled like that game.
+
+    Each seed row is scored once for all of its users. A seed keeps as many
+    candidates as its neediest user can lose to exclusions (k, plus the rows
+    of owned games, plus rows sharing the seed's title), so the per-user
+    filter is exact. Users then join their seed's list up to their own need,
+    a join whose size follows the library table, not users x catalog.
+    """
+    ids = catalog.select(F.col("id").alias("item_id")).distinct()
+    owned = elements.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    seeds = (
+        elements.where(F.col("playtime") > 0)
+        .join(ids, "item_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.min(F.struct((-F.col("playtime")).alias("neg"), "item_id")).alias("s"))
+        .select("user_id", F.col("s.item_id").alias("seed_id"))
+    )
+    rows_per_id = vectors.groupBy(F.col("id").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
+    owned_rows = owned.join(rows_per_id, "item_id").groupBy("user_id").agg(F.sum("n").alias("owned_rows"))
+    seed_rows = first_rows(vectors).join(
+        vectors.select(F.col("row_ref").alias("seed_ref"), F.col("app_name").alias("seed_title")),
+        "seed_ref",
+    )
+    title_rows = vectors.groupBy(F.col("app_name").alias("seed_title")).agg(
+        F.count(F.lit(1)).alias("title_rows")
+    )
+    users = (
+        seeds.join(seed_rows.withColumnRenamed("id", "seed_id"), "seed_id")
+        .join(title_rows, "seed_title")
+        .join(owned_rows, "user_id", "left")
+        .withColumn(
+            "need",
+            (F.lit(k) + F.coalesce("owned_rows", F.lit(0)) + F.col("title_rows")).cast("int"),
+        )
+    )
+    depth = users.groupBy("seed_ref").agg(F.max("need").alias("depth"))
+    seed_vecs = depth.join(
+        vectors.select(F.col("row_ref").alias("seed_ref"), "features"), "seed_ref"
+    ).select(F.col("seed_ref").alias("seed_key"), "features", "depth")
+    top = top_depth(
+        vectors,
+        seed_vecs,
+        dim=_dim(vectors),
+        item_cols=["id", "app_name"],
+        order_cols=["row_ref"],
+        **tiles,
+    )
+    by_seed = top.withColumn(
+        "pos",
+        F.row_number().over(
+            Window.partitionBy("seed_key").orderBy(rounded_score("score").desc(), "row_ref")
+        ),
+    ).withColumnRenamed("seed_key", "seed_ref")
+    wanted = users.select(
+        "user_id", "seed_id", "seed_ref", "seed_title", F.explode(F.sequence(F.lit(1), "need")).alias("pos")
+    )
+    cand = (
+        wanted.join(by_seed, ["seed_ref", "pos"])
+        .join(owned.withColumnRenamed("item_id", "id"), ["user_id", "id"], "left_anti")
+        .where(F.col("app_name") != F.col("seed_title"))
+    )
+    w = Window.partitionBy("user_id").orderBy(rounded_score("score").desc(), "row_ref")
+    return (
+        cand.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("user_id", "seed_id", "rank", "id", "app_name", "score")
+    )
+
+
+def similar_item_groups(
+    vectors: DataFrame, threshold: float = 0.9, text_slots: int = 3000, **tiles
+) -> DataFrame:
+    """Rows linked by a text dot product of at least ``threshold``, grouped
+    transitively; each group is named by its smallest row_ref."""
+    from itemsim.operators.graph import connected_components
+    from itemsim.operators.tiles import cogroup_tiles, star_links_kernel, vector_columns
+
+    items = vectors.select("row_ref", *vector_columns("features", "f"))
+    seeds = vectors.select(F.col("row_ref").alias("seed_key"), *vector_columns("features", "s"))
+    kernel = star_links_kernel(_dim(vectors), text_slots, threshold)
+    edges = cogroup_tiles(items, seeds, "row_ref", "seed_key", kernel, "src string, dst string", **tiles)
+    labels = connected_components(edges)
+    grouped = vectors.select("row_ref", "id").join(
+        labels.withColumnRenamed("node", "row_ref"), "row_ref", "left"
+    ).withColumn("group_ref", F.coalesce("label", "row_ref"))
+    sizes = grouped.groupBy("group_ref").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_ref").select("row_ref", "id", "group_ref", "group_size")
