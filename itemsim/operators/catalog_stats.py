@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from itemsim.functions.scalars import price_label
 from itemsim.operators.ranking import with_global_position
@@ -142,7 +143,7 @@ def approx_title_count(catalog: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_title(s: pd.Series) -> pd.Series:
     """NFC, lower-case, trimmed, white-space runs collapsed to one space."""
     return s.map(
