@@ -112,7 +112,7 @@ def top_depth_kernel(dim: int, item_cols: list[str], order_cols: list[str], out_
 
     def kernel(items: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
         if items.empty or seeds.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in out_cols})
         mi = densify(items["f_type"], items["f_idx"], items["f_val"], dim)
         ms = densify(seeds["s_type"], seeds["s_idx"], seeds["s_val"], dim)
         scores = block_scores(mi, ms)
@@ -205,9 +205,14 @@ def star_links_kernel(dim: int, text_dims: int, threshold: float):
     ``threshold``, reduced to one star per connected part of the tile: every
     member points at the part's smallest row_ref. Connectivity is unchanged."""
 
+    def links(src, dst) -> pd.DataFrame:
+        return pd.DataFrame(
+            {"src": pd.Series(list(src), dtype=object), "dst": pd.Series(list(dst), dtype=object)}
+        )
+
     def kernel(items: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
         if items.empty or seeds.empty:
-            return pd.DataFrame({"src": [], "dst": []})
+            return links([], [])
         mi = densify(items["f_type"], items["f_idx"], items["f_val"], dim, text_dims)
         ms = densify(seeds["s_type"], seeds["s_idx"], seeds["s_val"], dim, text_dims)
         scores = block_scores(mi, ms)
@@ -217,7 +222,7 @@ def star_links_kernel(dim: int, text_dims: int, threshold: float):
         keep = a != b
         a, b = a[keep], b[keep]
         if len(a) == 0:
-            return pd.DataFrame({"src": [], "dst": []})
+            return links([], [])
         names, inv = np.unique(np.concatenate([a, b]), return_inverse=True)
         parent = np.arange(len(names))
 
@@ -238,6 +243,6 @@ def star_links_kernel(dim: int, text_dims: int, threshold: float):
                     parent[ru] = rv
         roots = np.array([find(x) for x in range(len(names))])
         nontrivial = roots != np.arange(len(names))
-        return pd.DataFrame({"src": names[nontrivial], "dst": names[roots[nontrivial]]})
+        return links(names[nontrivial], names[roots[nontrivial]])
 
     return kernel
