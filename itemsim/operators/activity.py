@@ -43,3 +43,23 @@ def ingest_usage(user_libraries: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.avg("playtime").alias("playtime_forever"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names; tests compare the jobs above with them.
+REVIEW_ROWS_SQL = """
+SELECT r.item_id AS item_id, r.review AS review
+FROM (SELECT unnest(reviews) AS r FROM user_reviews)
+"""
+
+MEAN_PLAYTIME_SQL = r"""
+WITH el AS (SELECT unnest(items) AS it FROM user_libraries)
+SELECT it.item_id AS item_id,
+       avg(CASE WHEN regexp_matches(it.playtime_forever,
+                  '^[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t\n\x0B\f\r]*$')
+                THEN CAST(regexp_extract(it.playtime_forever,
+                  '^[ \t\n\x0B\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))[ \t\n\x0B\f\r]*$', 1) AS DOUBLE)
+           END) AS playtime_forever
+FROM el
+GROUP BY it.item_id
+"""

@@ -285,3 +285,83 @@ def approx_reviewers_per_item(user_reviews: DataFrame, feed: DataFrame, lg_k: in
     return both.groupBy("item_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("bigint").alias("estimate")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names; tests compare the reports above with them.
+REVIEW_STATS_SQL = """
+WITH el AS (SELECT user_id, unnest(reviews) AS r FROM user_reviews),
+uniq AS (
+  SELECT user_id, r.item_id AS item_id, r.posted AS posted, r.review AS review,
+         max(r.recommend) AS recommend
+  FROM el GROUP BY user_id, r.item_id, r.posted, r.review
+)
+SELECT item_id,
+       count(*) AS reviews,
+       count(*) FILTER (WHERE recommend) AS recommended,
+       CASE WHEN count(recommend) > 0
+            THEN (count(*) FILTER (WHERE recommend)) / count(recommend) END AS recommend_share,
+       avg(length(review)) AS mean_chars
+FROM uniq WHERE item_id IS NOT NULL GROUP BY item_id
+"""
+
+REVIEW_VOTES_SQL = r"""
+WITH el AS (SELECT user_id, unnest(reviews) AS r FROM user_reviews)
+SELECT user_id, r.item_id AS item_id,
+  CASE WHEN regexp_matches(r.helpful, '^([0-9]+) of ([0-9]+) people \([0-9]+%\) found this review helpful$')
+       THEN TRY_CAST(regexp_extract(r.helpful, '^([0-9]+) of', 1) AS BIGINT)
+       WHEN r.helpful = 'No ratings yet' THEN 0 END AS helpful_yes,
+  CASE WHEN regexp_matches(r.helpful, '^([0-9]+) of ([0-9]+) people \([0-9]+%\) found this review helpful$')
+       THEN TRY_CAST(regexp_extract(r.helpful, '^[0-9]+ of ([0-9]+) people', 1) AS BIGINT)
+       WHEN r.helpful = 'No ratings yet' THEN 0 END AS helpful_total,
+  CASE WHEN r.funny = '' THEN 0
+       WHEN r.funny = '1 person found this review funny' THEN 1
+       WHEN regexp_matches(r.funny, '^([0-9]+) people found this review funny$')
+       THEN TRY_CAST(regexp_extract(r.funny, '^([0-9]+) people', 1) AS BIGINT) END AS funny_votes
+FROM el
+"""
+
+OWNERS_SQL = r"""
+WITH el AS (
+  SELECT user_id, it.item_id AS item_id, it.playtime_forever AS playtime_text,
+         CASE WHEN regexp_matches(it.playtime_forever,
+                '^[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t\n\x0B\f\r]*$')
+              THEN CAST(regexp_extract(it.playtime_forever,
+                '^[ \t\n\x0B\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))[ \t\n\x0B\f\r]*$', 1) AS DOUBLE)
+         END AS playtime,
+         it.playtime_2weeks AS recent
+  FROM (SELECT user_id, unnest(items) AS it FROM user_libraries)
+  WHERE it.item_id IS NOT NULL
+),
+entries AS (
+  SELECT item_id, user_id, playtime_text, any_value(playtime) AS playtime, max(recent > 0) AS recent
+  FROM el GROUP BY item_id, user_id, playtime_text
+),
+per_user AS (
+  SELECT item_id, user_id, sum(playtime) AS minutes, max(playtime > 0) AS played, max(recent) AS recent
+  FROM entries GROUP BY item_id, user_id
+)
+SELECT item_id,
+       count(*) AS owners,
+       count(*) FILTER (WHERE played) AS players,
+       count(*) FILTER (WHERE recent) AS recent_players,
+       coalesce(sum(minutes), 0.0) AS total_minutes
+FROM per_user GROUP BY item_id
+"""
+
+LIBRARY_ANOMALIES_SQL = r"""
+WITH rows AS (SELECT DISTINCT * FROM user_libraries),
+flagged AS (
+  SELECT user_id, account_id, items_count,
+         CAST(len(items) AS INTEGER) AS list_length,
+         coalesce(len(items), 0) <> items_count AS count_mismatch,
+         CAST(coalesce(len(list_filter(items, lambda e: NOT coalesce(regexp_matches(e.playtime_forever,
+              '^[ \t\n\x0B\f\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t\n\x0B\f\r]*$'), false))), 0) AS BIGINT)
+           AS bad_playtimes,
+         CAST(coalesce(len(items) - len(list_distinct(list_transform(items, lambda e: e.item_id)))
+              - CASE WHEN list_contains(list_transform(items, lambda e: e.item_id IS NULL), true) THEN 1 ELSE 0 END, 0)
+              AS BIGINT) AS duplicate_items
+  FROM rows
+)
+SELECT * FROM flagged WHERE count_mismatch OR bad_playtimes > 0 OR duplicate_items > 0
+"""
