@@ -150,7 +150,11 @@ def hourly_item_counts(feed: DataFrame) -> DataFrame:
 def watermarked_counts(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Hourly counts per game emitted once the event-time watermark passes the
     window's end; events arriving after that are dropped, and so is the state
-    of closed windows and of de-duplicated ids older than the watermark."""
+    of closed windows and of de-duplicated ids older than the watermark.
+
+    As with any chain of stateful operators in Spark, a micro-batch filters
+    late rows by the watermark the previous batch ended with, so an event is
+    dropped once a batch has closed its window."""
     events = feed.withWatermark("posted_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
     return (
         events.groupBy("item_id", F.window("posted_at", "1 hour").alias("w"))
