@@ -113,13 +113,17 @@ def score_against_seed(vectors: DataFrame, seed_rows: DataFrame) -> DataFrame:
     then row_ref). No seed row gives no rows."""
     seed = _seed_scalar(seed_rows)
     cols = ["row_ref", "id", "app_name", "genres", "price", "features"]
-    # The seed is projected first: a subquery may not sit inside a lambda.
-    with_seed = vectors.select(
-        seed.getField("id").alias("seed_id"),
-        seed.getField("title").alias("seed_title"),
-        seed.getField("vec").alias("seed_vec"),
-        *cols,
-    ).where(F.col("seed_id").isNotNull())
+    # The seed is projected first, once: a subquery may not sit inside a lambda.
+    with_seed = (
+        vectors.select(seed.alias("seed"), *cols)
+        .where(F.col("seed").isNotNull())
+        .select(
+            F.col("seed.id").alias("seed_id"),
+            F.col("seed.title").alias("seed_title"),
+            F.col("seed.vec").alias("seed_vec"),
+            *cols,
+        )
+    )
     return with_seed.select(
         "seed_id", "seed_title", *cols, dot_with("features", F.col("seed_vec")).alias("score")
     )
@@ -161,15 +165,9 @@ def seed_scores(vectors: DataFrame, item_id: str, text_slots: int = 3000) -> Dat
     text = dot_with("features", vec, upto=text_slots)
     usage = slot_value("features", text_slots) * F.element_at(vec, text_slots + 1)
     return (
-        vectors.select(
-            seed.getField("id").alias("seed_id"),
-            seed.getField("vec").alias("seed_vec"),
-            "row_ref",
-            "id",
-            "app_name",
-            "features",
-        )
-        .where(F.col("seed_id").isNotNull())
+        vectors.select(seed.alias("seed"), "row_ref", "id", "app_name", "features")
+        .where(F.col("seed").isNotNull())
+        .select(F.col("seed.vec").alias("seed_vec"), "row_ref", "id", "app_name", "features")
         .select("row_ref", "id", "app_name", text.alias("text_score"), usage.alias("usage_score"))
         .select(
             "row_ref",

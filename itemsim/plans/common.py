@@ -3,11 +3,13 @@ folder of Parquet tables and derives the clean tables and vectors with Spark."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.activity import ingest_reviews, ingest_usage
 from itemsim.operators.catalog import ingest_catalog, parse_catalog
 from itemsim.operators.features import fit_vectors, item_profiles
+from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
 
 STORE_LINES = "store_lines"
@@ -49,10 +51,20 @@ def profiles(spark: SparkSession, data_dir: str, with_reviews=True, with_usage=T
     )
 
 
-def vectors(spark: SparkSession, data_dir: str, persist: bool = False) -> DataFrame:
-    """The fitted vectors table, optionally persisted for repeated scans."""
+def vectors(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
+    """The fitted vectors table.
+
+    The profiles are kept (memory, spilling to disk) while the two fits and
+    the transform read them, and the vectors are checkpointed to the shared
+    checkpoint folder: every later scan (seed lookup, scoring, tiling) reads
+    those files instead of re-running the parse, joins and pipeline, and a lost
+    executor never forces that work again.
+    """
     prof = profiles(spark, data_dir)
-    if persist:
-        prof = prof.persist()
-    v = fit_vectors(prof).vectors
-    return v.persist() if persist else v
+    if not persist:
+        return fit_vectors(prof).vectors
+    prof = prof.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    v = fit_vectors(prof).vectors.checkpoint()
+    prof.unpersist()
+    return v
