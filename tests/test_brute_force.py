@@ -159,3 +159,27 @@ def test_tag_similarity_matches_brute_force(spark, odd_dir):
     for r in neighbours.tag_similarity(spark, odd_dir).collect():
         got[r["id"]].append((r["rank"], r["other_id"]))
     assert {k: [o for _, o in sorted(v)] for k, v in got.items()} == want
+
+
+def test_approx_neighbours_recall_and_scores(dataset):
+    from itemsim.operators.approx_neighbours import approx_similar_items
+
+    _, vectors, rows, mat = dataset
+    idx = {r["row_ref"]: i for i, r in enumerate(rows)}
+    got = approx_similar_items(vectors, tile_rows=64, anchors=16).collect()
+    per_seed = defaultdict(list)
+    for r in got:
+        assert r["score"] == pytest.approx(float(mat[idx[r["seed_ref"]]] @ mat[idx[r["row_ref"]]]), abs=1e-9)
+        assert r["seed_ref"] != r["row_ref"]
+        per_seed[r["seed_ref"]].append((r["rank"], r["row_ref"], r["score"]))
+    for lst in per_seed.values():
+        assert len(lst) <= 10 and len({x for _, x, _ in lst}) == len(lst)
+        by_rank = [s for _, _, s in sorted(lst)]
+        assert all(round(a, 9) >= round(b, 9) for a, b in zip(by_rank, by_rank[1:]))
+    exact = {
+        (r["seed_ref"], r["row_ref"])
+        for r in sim.all_items_top_k(vectors).collect()
+        if r["score"] >= 0.2
+    }
+    found = {(r["seed_ref"], r["row_ref"]) for r in got}
+    assert len(exact & found) >= 0.9 * len(exact)
