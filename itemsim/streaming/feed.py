@@ -52,6 +52,16 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(stream_source_path(spark, path))
 
 
+def utc_day(ts: str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: str) -> Column:
+    """Start of the UTC hour holding an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def distinct_events(feed: DataFrame) -> DataFrame:
     """Each event once, however far apart its deliveries arrive."""
     return feed.dropDuplicates(["event_id"])
@@ -205,7 +215,7 @@ def daily_item_counts(feed: DataFrame) -> DataFrame:
     """Running counts per posting day and game (a null game counts too)."""
     return (
         distinct_events(feed)
-        .groupBy(F.to_date("posted_at").alias("day"), "item_id")
+        .groupBy(utc_day("posted_at").alias("day"), "item_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
@@ -251,7 +261,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     """
     gap_us = gap_minutes * 60 * 1_000_000
     ev = events.select("user_id", "item_id", "posted_at").withColumn(
-        "bucket", F.date_trunc("hour", "posted_at")
+        "bucket", utc_hour("posted_at")
     )
     bucket_last = ev.groupBy("user_id", "bucket").agg(F.max("posted_at").alias("prev_bucket_last"))
     shifted = bucket_last.select(
