@@ -199,3 +199,37 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
         .select("row_ref", "id", F.col("e.slot").cast("int").alias("slot"), F.col("e.value").alias("value"))
         .where(F.col("value") != 0)
     )
+
+
+def usage_rows(catalog: DataFrame, usage: DataFrame | None = None) -> DataFrame:
+    """Catalog rows with ``row_ref`` and mean playtime (0 when absent), no text merged."""
+    df = catalog
+    if usage is not None:
+        df = df.join(mean_playtime(usage).withColumnRenamed("item_id", "id"), "id", "left")
+    else:
+        df = df.withColumn("avg_playtime", F.lit(0.0))
+    df = df.select(
+        "id",
+        "app_name",
+        "developer",
+        "price",
+        "genres",
+        F.coalesce(F.nanvl("avg_playtime", F.lit(0.0)), F.lit(0.0)).cast("double").alias("avg_playtime"),
+    )
+    return with_row_ref(df)
+
+
+def fit_vectors_from_reviews(
+    catalog: DataFrame,
+    reviews: DataFrame | None = None,
+    usage: DataFrame | None = None,
+    num_buckets: int = NUM_TEXT_BUCKETS,
+) -> FittedVectors:
+    """The same vectors as :func:`fit_vectors` over :func:`item_profiles`, but
+    each review is counted on its own instead of merging a game's reviews into
+    one text, so no row grows with a game's review volume."""
+    from itemsim.operators.term_counts import fit_from_term_counts, term_count_vectors
+
+    counted = term_count_vectors(usage_rows(catalog, usage), reviews, num_buckets)
+    model, vectors = fit_from_term_counts(counted)
+    return FittedVectors(model, vectors)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.activity import ingest_reviews, ingest_usage
 from itemsim.operators.catalog import ingest_catalog, parse_catalog
-from itemsim.operators.features import fit_vectors, item_profiles
+from itemsim.operators.features import item_profiles, usage_rows
+from itemsim.operators.term_counts import fit_from_term_counts, term_count_vectors
 from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
 
@@ -54,17 +55,19 @@ def profiles(spark: SparkSession, data_dir: str, with_reviews=True, with_usage=T
 def vectors(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
     """The fitted vectors table.
 
-    The profiles are kept (memory, spilling to disk) while the two fits and
-    the transform read them, and the vectors are checkpointed to the shared
+    Each review is counted on its own (no game's reviews are merged into one
+    row); the counted rows are kept (memory, spilling to disk) while the two
+    fits and the transform read them, and the vectors are checkpointed to the shared
     checkpoint folder: every later scan (seed lookup, scoring, tiling) reads
     those files instead of re-running the parse, joins and pipeline, and a lost
     executor never forces that work again.
     """
-    prof = profiles(spark, data_dir)
+    rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
+    counted = term_count_vectors(rows, clean_reviews(spark, data_dir))
     if not persist:
-        return fit_vectors(prof).vectors
-    prof = prof.persist(StorageLevel.MEMORY_AND_DISK)
+        return fit_from_term_counts(counted)[1]
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     ensure_checkpoint_dir(spark)
-    v = fit_vectors(prof).vectors.checkpoint()
-    prof.unpersist()
+    v = fit_from_term_counts(counted)[1].checkpoint()
+    counted.unpersist()
     return v

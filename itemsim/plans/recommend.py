@@ -19,8 +19,8 @@ def build_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vectors_without_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = common.profiles(spark, data_dir, with_reviews=False, with_usage=False)
-    return feat.vectors_as_arrays(feat.fit_vectors(prof).vectors)
+    fitted = feat.fit_vectors_from_reviews(common.clean_catalog(spark, data_dir))
+    return feat.vectors_as_arrays(fitted.vectors)
 
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
