@@ -20,10 +20,10 @@ from pyspark.ml.feature import (
     Tokenizer,
     VectorAssembler,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import clean_text
 
 NUM_TEXT_BUCKETS = 3000
@@ -120,7 +120,7 @@ def feature_pipeline(num_buckets: int = NUM_TEXT_BUCKETS) -> Pipeline:
 
 @dataclass
 class FittedVectors:
-    model: PipelineModel
+    model: object
     vectors: DataFrame
 
 
@@ -133,7 +133,7 @@ def fit_vectors(profiles: DataFrame, num_buckets: int = NUM_TEXT_BUCKETS) -> Fit
     vectors = model.transform(profiles).select(
         "row_ref", "id", "app_name", "genres", "price", "avg_playtime", "features"
     )
-    return FittedVectors(model, vectors)
+    return FittedVectors(model, vec.as_struct(vectors))
 
 
 def vectors_as_arrays(vectors: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def vectors_as_arrays(vectors: DataFrame) -> DataFrame:
         "genres",
         "price",
         "avg_playtime",
-        vector_to_array("features").alias("features"),
+        vec.to_array(F.col("features")).alias("features"),
     )
 
 
@@ -190,7 +190,7 @@ def playtime_scaling(profiles: DataFrame) -> DataFrame:
 
 def vector_entries(vectors: DataFrame) -> DataFrame:
     """Non-zero slots of each row's features as ``(row_ref, id, slot, value)``."""
-    u = F.unwrap_udt("features")
+    u = F.col("features")
     sparse = F.arrays_zip(u.indices.alias("slot"), u.values.alias("value"))
     dense = F.transform(u.values, lambda v, i: F.struct(i.alias("slot"), v.alias("value")))
     entries = F.when(u.type == 0, sparse).otherwise(dense)
@@ -228,8 +228,7 @@ def fit_vectors_from_reviews(
     """The same vectors as :func:`fit_vectors` over :func:`item_profiles`, but
     each review is counted on its own instead of merging a game's reviews into
     one text, so no row grows with a game's review volume."""
-    from itemsim.operators.term_counts import fit_from_term_counts, term_count_vectors
+    from itemsim.operators.term_counts import fit_vectors_by_counts
 
-    counted = term_count_vectors(usage_rows(catalog, usage), reviews, num_buckets)
-    model, vectors = fit_from_term_counts(counted)
-    return FittedVectors(model, vectors)
+    weights, vectors = fit_vectors_by_counts(usage_rows(catalog, usage), reviews, num_buckets)
+    return FittedVectors(weights, vectors)

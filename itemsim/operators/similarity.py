@@ -13,10 +13,10 @@ through the tiled kernel in :mod:`itemsim.operators.tiles`.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import match_band, match_percent, price_label, rounded_score
 from itemsim.operators.tiles import top_depth
 
@@ -42,7 +42,7 @@ def dot_with(features: str, seed_vec: Column, upto: int | None = None) -> Column
     Sparse rows multiply only their non-zeros; dense rows zip the arrays.
     ``upto`` restricts the product to slots below it.
     """
-    u = F.unwrap_udt(features)
+    u = F.col(features)
     zero = F.lit(0.0)
 
     def term(i, v):
@@ -58,7 +58,7 @@ def dot_with(features: str, seed_vec: Column, upto: int | None = None) -> Column
 
 def slot_value(features: str, slot: int) -> Column:
     """One slot of a vector column (0 when a sparse vector omits it)."""
-    u = F.unwrap_udt(features)
+    u = F.col(features)
     pos = F.array_position(u.indices, slot)
     sparse = F.when(pos > 0, F.element_at(u.values, pos.cast("int"))).otherwise(F.lit(0.0))
     return F.when(u.type == 0, sparse).otherwise(F.element_at(u.values, slot + 1))
@@ -73,7 +73,7 @@ def _seed_scalar(seed_rows: DataFrame) -> Column:
             F.struct(
                 F.col("id").alias("id"),
                 F.col("app_name").alias("title"),
-                vector_to_array("features").alias("vec"),
+                vec.to_array(F.col("features")).alias("vec"),
             )
         )
         .scalar()

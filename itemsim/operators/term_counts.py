@@ -17,25 +17,21 @@ empty tokens of the whole text. So:
   order (the largest review, in binary order, that still has a letter after
   cleaning) and the blank pieces after it, found with two aggregations.
 
-The sums equal the counts of the merged text exactly, so the rest of the
-feature pipeline (IDF, normalisation, playtime scaling) is unchanged.
+The sums equal the counts of the merged text exactly. IDF, normalisation and
+playtime scaling then run as aggregations over the (row, bucket) counts, with
+the same arithmetic, in the same order, as the MLlib stages, and produce the
+vectors as plain structs: no step of the vector build leaves the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    IDF,
-    HashingTF,
-    MinMaxScaler,
-    Normalizer,
-    StopWordsRemover,
-    VectorAssembler,
-)
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import clean_text
 
 WHITE_SPACE = r"\s"
@@ -55,124 +51,212 @@ def _trailing_blank(clean) -> F.Column:
     )
 
 
-def _counts(df: DataFrame, key: str, text: str, num_buckets: int) -> DataFrame:
-    """``key, bucket, n``: hashed counts of the kept tokens of ``text``."""
-    tokens = df.select(key, _split_all(F.col(text)).alias("words"))
-    kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(tokens)
-    hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(kept)
-    u = F.unwrap_udt("tf")
-    return hashed.select(key, F.explode(F.arrays_zip(u.indices, u.values)).alias("e")).select(
-        key, F.col("e.indices").alias("bucket"), F.col("e.values").alias("n")
+def _tagged_counts(key, text) -> F.Column:
+    """One struct per hashed bucket of a tokens column (tag 0)."""
+    u = F.unwrap_udt(text)
+    return F.transform(
+        F.arrays_zip(u.indices, u.values),
+        lambda e: F.struct(
+            F.lit(0).alias("tag"),
+            e.getField("indices").alias("b"),
+            F.lit(None).cast("string").alias("s"),
+            e.getField("values").alias("n"),
+        ),
     )
 
 
-@F.udf(returnType=VectorUDT(), useArrow=True)
-def _sparse(size, indices, values):
-    return Vectors.sparse(size, indices or [], values or [])
-
-
-def term_count_vectors(
+def term_counts(
     rows: DataFrame, reviews: DataFrame | None, num_buckets: int = 3000
 ) -> DataFrame:
-    """``rows`` (with ``row_ref, id, app_name, genres, developer``) plus
-    ``raw_tf``: the hashed term counts of each row's full feature text."""
+    """``row_ref, bucket, n``: the hashed term counts of each row's full
+    feature text (rows with ``row_ref, id, app_name, genres, developer``).
+
+    Every review is cleaned and hashed once. A single aggregation per id then
+    yields three things at once: bucket counts (tag 0), the last non-blank
+    review with its trailing white space and the total token count (tag 1),
+    and token counts of blank reviews per distinct text (tag 2), which are
+    the only ones that can follow the last non-blank review."""
     empty_bucket = HashingTF(numFeatures=num_buckets).indexOf("")
     cat = rows.select(
         "row_ref",
         "id",
         clean_text(F.concat_ws(" ", "app_name", "genres", "developer")).alias("clean"),
     )
-    cat_trail = cat.select("row_ref", "id", _trailing_blank(F.col("clean")).alias("cat_trail"))
-    parts = [_counts(cat, "row_ref", "clean", num_buckets)]
+    cat_tokens = StopWordsRemover(inputCol="words", outputCol="kept").transform(
+        cat.select("row_ref", "id", "clean", _split_all(F.col("clean")).alias("words"))
+    )
+    cat_tf = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(cat_tokens)
+    cat_part = cat_tf.select(
+        "row_ref",
+        "id",
+        _trailing_blank(F.col("clean")).alias("cat_trail"),
+        F.transform(
+            F.arrays_zip(F.unwrap_udt("tf").indices, F.unwrap_udt("tf").values),
+            lambda e: F.struct(e.getField("indices").alias("bucket"), e.getField("values").alias("n")),
+        ).alias("cat_entries"),
+    )
 
-    if reviews is not None:
-        rev = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
-            F.col("item_id").alias("id"),
-            F.col("review").alias("raw"),
-            clean_text("review").alias("clean"),
-        )
-        rev = rev.select(
-            "id",
-            "raw",
-            "clean",
-            F.col("clean").rlike(r"\S").alias("nonblank"),
-            F.size(_split_all(F.col("clean"))).alias("tokens"),
-            _trailing_blank(F.col("clean")).alias("trail"),
-        )
-        rev_counts = (
-            _counts(rev, "id", "clean", num_buckets)
-            .groupBy("id", "bucket")
-            .agg(F.sum("n").alias("n"))
-        )
-        last = rev.groupBy("id").agg(F.max(F.when(F.col("nonblank"), F.col("raw"))).alias("last"))
-        tail = (
-            rev.join(last, "id")
-            .groupBy("id")
-            .agg(
-                F.max(F.col("last").isNotNull()).alias("has_text"),
-                F.sum(
-                    F.when(F.col("last").isNull() | (F.col("raw") > F.col("last")), F.col("tokens"))
-                    .otherwise(0)
-                ).alias("after"),
-                F.max(F.when(F.col("raw") == F.col("last"), F.col("trail"))).alias("last_trail"),
-            )
-        )
-        per_row = rows.select("row_ref", "id")
-        parts.append(
-            per_row.join(rev_counts, "id").select("row_ref", "bucket", "n")
-        )
-        trailing = cat_trail.join(tail, "id", "left").select(
+    if reviews is None:
+        per_row = cat_part.select(
             "row_ref",
-            F.when(F.col("has_text"), F.col("after") + F.col("last_trail"))
-            .when(F.col("has_text").isNotNull(), F.col("after") + F.col("cat_trail"))
-            .otherwise(F.col("cat_trail"))
-            .alias("t"),
+            F.concat(
+                "cat_entries",
+                F.array(F.struct(F.lit(empty_bucket).alias("bucket"), (-F.col("cat_trail")).cast("double").alias("n"))),
+            ).alias("entries"),
         )
-    else:
-        trailing = cat_trail.select("row_ref", F.col("cat_trail").alias("t"))
+        return _summed(per_row)
 
-    parts.append(
-        trailing.where(F.col("t") > 0).select(
-            "row_ref", F.lit(empty_bucket).alias("bucket"), (-F.col("t")).cast("double").alias("n")
-        )
+    rev = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
+        F.col("item_id").alias("id"), F.col("review").alias("raw"), clean_text("review").alias("clean")
+    )
+    words = rev.select("id", "raw", "clean", _split_all(F.col("clean")).alias("words"))
+    kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
+    hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(kept)
+    nonblank = F.col("clean").rlike(r"\S")
+    meta = F.struct(
+        F.lit(1).alias("tag"),
+        F.lit(None).cast("int").alias("b"),
+        F.lit(None).cast("string").alias("s"),
+        F.lit(None).cast("double").alias("n"),
+    )
+    blank = F.struct(
+        F.lit(2).alias("tag"),
+        F.lit(None).cast("int").alias("b"),
+        F.col("raw").alias("s"),
+        F.lit(None).cast("double").alias("n"),
+    )
+    tagged = hashed.select(
+        "id",
+        nonblank.alias("nonblank"),
+        F.when(nonblank, F.col("raw")).alias("text_key"),
+        _trailing_blank(F.col("clean")).alias("trail"),
+        F.size("words").alias("tokens"),
+        F.explode(
+            F.concat(
+                _tagged_counts("id", "tf"),
+                F.array(meta),
+                F.when(~nonblank, F.array(blank)).otherwise(F.array().cast("array<struct<tag:int,b:int,s:string,n:double>>")),
+            )
+        ).alias("t"),
     )
-    entries = parts[0]
-    for p in parts[1:]:
-        entries = entries.unionByName(p)
-    summed = (
-        entries.groupBy("row_ref", "bucket")
-        .agg(F.sum("n").alias("n"))
+    agg = tagged.groupBy("id", F.col("t.tag").alias("tag"), F.col("t.b").alias("b"), F.col("t.s").alias("s")).agg(
+        F.sum("t.n").alias("n"),
+        F.max("text_key").alias("last"),
+        F.max_by("trail", "text_key").alias("last_trail"),
+        F.sum("tokens").alias("tokens"),
+    )
+    rev_counts = agg.where(F.col("tag") == 0).select("id", F.struct(F.col("b").alias("bucket"), "n").alias("e"))
+    item_meta = agg.where(F.col("tag") == 1).select("id", "last", "last_trail", F.col("tokens").alias("all_tokens"))
+    blanks = agg.where(F.col("tag") == 2).select("id", F.col("s").alias("raw"), "tokens")
+    after = (
+        blanks.join(item_meta.select("id", "last"), "id")
+        .where(F.col("last").isNull() | (F.col("raw") > F.col("last")))
+        .groupBy("id")
+        .agg(F.sum("tokens").alias("after"))
+    )
+    rev_entries = rev_counts.groupBy("id").agg(F.collect_list("e").alias("rev_entries"))
+    per_item = item_meta.join(after, "id", "left").join(rev_entries, "id", "left")
+    t = (
+        F.when(F.col("last").isNotNull(), F.coalesce("after", F.lit(0)) + F.col("last_trail"))
+        .when(F.col("all_tokens").isNotNull(), F.col("all_tokens") + F.col("cat_trail"))
+        .otherwise(F.col("cat_trail"))
+    )
+    per_row = cat_part.join(per_item, "id", "left").select(
+        "row_ref",
+        F.concat(
+            "cat_entries",
+            F.coalesce("rev_entries", F.array().cast("array<struct<bucket:int,n:double>>")),
+            F.array(F.struct(F.lit(empty_bucket).alias("bucket"), (-t).cast("double").alias("n"))),
+        ).alias("entries"),
+    )
+    return _summed(per_row)
+
+
+def _summed(per_row: DataFrame) -> DataFrame:
+    """``row_ref, bucket, n`` with repeated buckets of a row added up."""
+    return (
+        per_row.select("row_ref", F.explode("entries").alias("e"))
+        .groupBy("row_ref", F.col("e.bucket").alias("bucket"))
+        .agg(F.sum("e.n").alias("n"))
         .where(F.col("n") != 0)
-        .groupBy("row_ref")
-        .agg(F.array_sort(F.collect_list(F.struct("bucket", "n"))).alias("e"))
-    )
-    return rows.join(summed, "row_ref", "left").withColumn(
-        "raw_tf",
-        _sparse(
-            F.lit(num_buckets),
-            F.transform(F.coalesce("e", F.array()), lambda x: x.getField("bucket")),
-            F.transform(F.coalesce("e", F.array()), lambda x: x.getField("n")),
-        ),
-    ).drop("e")
+    )
+
+
+@dataclass
+class Weights:
+    """Fitted weights: IDF per used bucket and the playtime range."""
+
+    idf: DataFrame
+    low: Column
+    high: Column
 
 
-def weighting_pipeline() -> Pipeline:
-    """IDF, L2 normalisation and scaled playtime over precomputed term counts;
-    the same stages as the full feature pipeline after hashing."""
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["avg_playtime"], outputCol="playtime_vec"),
-            MinMaxScaler(inputCol="playtime_vec", outputCol="playtime_scaled"),
-            IDF(inputCol="raw_tf", outputCol="text_vector"),
-            Normalizer(inputCol="text_vector", outputCol="text_vec_norm", p=2.0),
-            VectorAssembler(inputCols=["text_vec_norm", "playtime_scaled"], outputCol="features"),
-        ]
+def fit_weights(rows: DataFrame, counts: DataFrame) -> Weights:
+    """Document frequency per bucket over all rows (N = rows, duplicates
+    counted), IDF = ln((N + 1) / (df + 1)), and min/max mean playtime."""
+    n_rows = rows.agg(F.count(F.lit(1))).scalar()
+    idf = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")).select(
+        F.col("bucket").cast("int"),
+        "doc_freq",
+        F.log((n_rows + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
     )
+    bounds = rows.agg(
+        F.struct(F.min("avg_playtime").alias("lo"), F.max("avg_playtime").alias("hi"))
+    ).scalar()
+    return Weights(idf, bounds.getField("lo"), bounds.getField("hi"))
 
 
-def fit_from_term_counts(counted: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    model = weighting_pipeline().fit(counted)
-    vectors = model.transform(counted).select(
-        "row_ref", "id", "app_name", "genres", "price", "avg_playtime", "features"
+def weigh(
+    rows: DataFrame, counts: DataFrame, weights: Weights, num_buckets: int = 3000
+) -> DataFrame:
+    """The vectors: TF-IDF of the counts, L2-normalised (sums in bucket order,
+    zero vectors stay zero), then min-max scaled playtime (0.5 when all
+    equal) in slot ``num_buckets``, as a sparse vector struct.
+
+    The IDF table has at most ``num_buckets`` rows, so it is broadcast."""
+    tfidf = counts.join(F.broadcast(weights.idf.select("bucket", "idf")), "bucket").select(
+        "row_ref", "bucket", (F.col("n") * F.col("idf")).alias("v")
+    )
+    per_row = tfidf.groupBy("row_ref").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "v"))).alias("e")
+    )
+    norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x.getField("v") * x.getField("v")))
+    text = per_row.select(
+        "row_ref",
+        F.filter(
+            F.transform(
+                "e",
+                lambda x: F.struct(
+                    x.getField("bucket").alias("bucket"),
+                    F.when(norm > 0, x.getField("v") / norm).otherwise(x.getField("v")).alias("v"),
+                ),
+            ),
+            lambda x: x.getField("v") != 0,
+        ).alias("e"),
+    )
+    lo, hi = weights.low, weights.high
+    scaled = F.when(hi == lo, F.lit(0.5)).otherwise((F.col("avg_playtime") - lo) / (hi - lo))
+    joined = rows.join(text, "row_ref", "left").withColumn("scaled", scaled)
+    entries = F.concat(
+        F.coalesce("e", F.array().cast("array<struct<bucket:int,v:double>>")),
+        F.when(
+            F.col("scaled") != 0,
+            F.array(F.struct(F.lit(num_buckets).alias("bucket"), F.col("scaled").alias("v"))),
+        ).otherwise(F.array().cast("array<struct<bucket:int,v:double>>")),
     )
-    return model, vectors
+    features = vec.sparse(
+        num_buckets + 1,
+        F.transform(entries, lambda x: x.getField("bucket")),
+        F.transform(entries, lambda x: x.getField("v")),
+    )
+    return joined.select(
+        "row_ref", "id", "app_name", "genres", "price", "avg_playtime", features.alias("features")
+    )
+
+
+def fit_vectors_by_counts(
+    rows: DataFrame, reviews: DataFrame | None, num_buckets: int = 3000
+) -> tuple[Weights, DataFrame]:
+    counts = term_counts(rows, reviews, num_buckets)
+    weights = fit_weights(rows, counts)
+    return weights, weigh(rows, counts, weights, num_buckets)

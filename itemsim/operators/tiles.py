@@ -23,8 +23,8 @@ _CHUNK_ROWS = 1024
 
 
 def vector_columns(features: str = "features", prefix: str = "f") -> list:
-    """An MLlib vector split into plain columns that Arrow can carry."""
-    u = F.unwrap_udt(features)
+    """A vector struct split into plain columns for the Python tiles."""
+    u = F.col(features)
     return [
         u.type.alias(f"{prefix}_type"),
         u.indices.alias(f"{prefix}_idx"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from itemsim.operators.activity import ingest_reviews, ingest_usage
 from itemsim.operators.catalog import ingest_catalog, parse_catalog
 from itemsim.operators.features import item_profiles, usage_rows
-from itemsim.operators.term_counts import fit_from_term_counts, term_count_vectors
+from itemsim.operators.term_counts import fit_vectors_by_counts, fit_weights, term_counts, weigh
 from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
 
@@ -63,11 +63,13 @@ def vectors(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFra
     executor never forces that work again.
     """
     rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
-    counted = term_count_vectors(rows, clean_reviews(spark, data_dir))
     if not persist:
-        return fit_from_term_counts(counted)[1]
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        return fit_vectors_by_counts(rows, clean_reviews(spark, data_dir))[1]
+    # The catalog rows feed several branches of the plan; parse them once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = term_counts(rows, clean_reviews(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     ensure_checkpoint_dir(spark)
-    v = fit_from_term_counts(counted)[1].checkpoint()
-    counted.unpersist()
+    v = weigh(rows, counts, fit_weights(rows, counts)).checkpoint()
+    counts.unpersist()
+    rows.unpersist()
     return v

@@ -5,9 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from itemsim.functions import vectors as vec
 from itemsim.operators import similarity as sim
 from itemsim.operators.activity import library_elements
 from itemsim.plans import common, neighbours
@@ -18,7 +18,7 @@ def dataset(request, spark, tiny_dir, odd_dir):
     d = tiny_dir if request.param == "tiny" else odd_dir
     vectors = common.vectors(spark, d, persist=True)
     rows = vectors.select(
-        "row_ref", "id", "app_name", "genres", "price", vector_to_array("features").alias("f")
+        "row_ref", "id", "app_name", "genres", "price", vec.to_array(F.col("features")).alias("f")
     ).collect()
     mat = np.array([r["f"] for r in rows])
     return d, vectors, rows, mat

@@ -144,7 +144,8 @@ def test_failed_build_keeps_old_vectors(spark, tiny_dir, tmp_path):
     jobs.ingest_all(spark, tiny_dir, out)
     vectors_path, model_path = jobs.build_vectors_job(spark, out, out)
     before = spark.read.parquet(vectors_path).count()
-    assert jobs.load_feature_model(model_path) is not None
+    weights = jobs.load_weights(spark, model_path)
+    assert weights.idf.count() > 0
     with pytest.raises(FileNotFoundError):
         jobs.build_vectors_job(spark, str(tmp_path / "missing"), out)
     assert spark.read.parquet(vectors_path).count() == before

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from itemsim.functions import vectors as vec
 
 from itemsim.operators import activity, catalog, features
 from itemsim.plans import common
 
 
 def _arrays(vectors):
-    return {r["row_ref"]: np.array(r["f"]) for r in vectors.select("row_ref", vector_to_array("features").alias("f")).collect()}
+    rows = vectors.select("row_ref", vec.to_array(F.col("features")).alias("f")).collect()
+    return {r["row_ref"]: np.array(r["f"]) for r in rows}
 
 
 def _both(cat, reviews, usage):
