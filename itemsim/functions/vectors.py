@@ -43,13 +43,26 @@ def as_struct(df: DataFrame, name: str = "features") -> DataFrame:
 
 
 def to_array(vec: Column) -> Column:
-    """A dense ``array<double>`` with every slot of the vector."""
-    lookup = F.map_from_arrays(vec.getField("indices"), vec.getField("values"))
-    sparse_arr = F.transform(
-        F.sequence(F.lit(0), vec.getField("size") - 1),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
-    )
-    return F.when(vec.getField("type") == 1, vec.getField("values")).otherwise(sparse_arr)
+    """A dense ``array<double>`` with every slot of the vector.
+
+    Built in one pass over the non-zeros (sorted, as in any sparse vector):
+    each contributes the zeros of the gap before it and its value, and zeros
+    fill the tail. No per-slot lookup, so a row costs size + non-zeros.
+    """
+    idx = vec.getField("indices")
+    val = vec.getField("values")
+    size = vec.getField("size")
+    zero = F.lit(0.0)
+
+    def piece(v, k):
+        prev = F.when(k == 0, F.lit(-1)).otherwise(F.element_at(idx, k))
+        gap = F.element_at(idx, k + 1) - prev - 1
+        return F.concat(F.array_repeat(zero, gap), F.array(v))
+
+    body = F.flatten(F.transform(val, piece))
+    last = F.coalesce(F.try_element_at(idx, F.lit(-1)), F.lit(-1))
+    sparse_arr = F.concat(body, F.array_repeat(zero, size - last - 1))
+    return F.when(vec.getField("type") == 1, val).otherwise(sparse_arr)
 
 
 def to_ml(vec: Column) -> Column:

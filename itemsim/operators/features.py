@@ -232,3 +232,25 @@ def fit_vectors_from_reviews(
 
     weights, vectors = fit_vectors_by_counts(usage_rows(catalog, usage), reviews, num_buckets)
     return FittedVectors(weights, vectors)
+
+
+# Largest merged review text (characters) a game may have for the merged plan.
+MERGED_TEXT_LIMIT = 16 * 1024 * 1024
+
+
+def largest_review_text(reviews: DataFrame) -> int:
+    """Total review characters of the most reviewed game (one small job)."""
+    per_item = (
+        reviews.where(F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.sum(F.length("review")).alias("chars"))
+    )
+    return per_item.agg(F.max("chars")).first()[0] or 0
+
+
+def merged_plan_fits(reviews: DataFrame | None, limit: int = MERGED_TEXT_LIMIT) -> bool:
+    """Whether every game's merged review text stays below ``limit``.
+
+    Both plans give the same vectors; the merged one has fewer stages, the
+    per-review one never puts a game's reviews in one row."""
+    return reviews is None or largest_review_text(reviews) <= limit

@@ -17,30 +17,40 @@ from itemsim.session import ensure_checkpoint_dir
 MAX_ROUNDS = 64
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint reliably; persisting first keeps the checkpoint from
+    recomputing the plan it writes."""
+    kept = df.persist()
+    saved = kept.checkpoint()
+    kept.unpersist()
+    return saved
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``node, label`` for every node of ``edges`` (``src, dst``); the label is
     the smallest node name of its component."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    sym = (
+    sym = _saved(
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .distinct()
-        .checkpoint()
     )
-    labels = sym.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nbr")).select(
-        "node", F.least("node", "nbr").alias("label")
-    ).checkpoint()
+    labels = _saved(
+        sym.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nbr")).select(
+            "node", F.least("node", "nbr").alias("label")
+        )
+    )
     for _ in range(max_rounds):
         spread = sym.join(labels, sym["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
         merged = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
-        jumped = (
-            merged.join(parent, merged["label"] == parent["p_node"], "left")
-            .select("node", F.least("label", F.coalesce("p_label", "label")).alias("label"))
-            .checkpoint()
+        jumped = _saved(
+            merged.join(parent, merged["label"] == parent["p_node"], "left").select(
+                "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
+            )
         )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")

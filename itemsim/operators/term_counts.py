@@ -51,8 +51,11 @@ def _trailing_blank(clean) -> F.Column:
     )
 
 
-def _tagged_counts(key, text) -> F.Column:
-    """One struct per hashed bucket of a tokens column (tag 0)."""
+_TAG_TYPE = "array<struct<tag:int,b:int,s:string,n:double,k:string,kt:int,tok:bigint>>"
+
+
+def _tagged_counts(text) -> F.Column:
+    """One struct per hashed bucket of a term-frequency vector (tag 0)."""
     u = F.unwrap_udt(text)
     return F.transform(
         F.arrays_zip(u.indices, u.values),
@@ -61,6 +64,9 @@ def _tagged_counts(key, text) -> F.Column:
             e.getField("indices").alias("b"),
             F.lit(None).cast("string").alias("s"),
             e.getField("values").alias("n"),
+            F.lit(None).cast("string").alias("k"),
+            F.lit(None).cast("int").alias("kt"),
+            F.lit(None).cast("bigint").alias("tok"),
         ),
     )
 
@@ -113,37 +119,43 @@ def term_counts(
     kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
     hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(kept)
     nonblank = F.col("clean").rlike(r"\S")
+    trail = _trailing_blank(F.col("clean"))
+    tokens = F.size("words").cast("bigint")
+    # Only the one meta row of a review carries its text key and counts, and
+    # only a blank review's row carries its raw text.
     meta = F.struct(
         F.lit(1).alias("tag"),
         F.lit(None).cast("int").alias("b"),
         F.lit(None).cast("string").alias("s"),
         F.lit(None).cast("double").alias("n"),
+        F.when(nonblank, F.col("raw")).alias("k"),
+        trail.cast("int").alias("kt"),
+        tokens.alias("tok"),
     )
     blank = F.struct(
         F.lit(2).alias("tag"),
         F.lit(None).cast("int").alias("b"),
         F.col("raw").alias("s"),
         F.lit(None).cast("double").alias("n"),
+        F.lit(None).cast("string").alias("k"),
+        F.lit(None).cast("int").alias("kt"),
+        tokens.alias("tok"),
     )
     tagged = hashed.select(
         "id",
-        nonblank.alias("nonblank"),
-        F.when(nonblank, F.col("raw")).alias("text_key"),
-        _trailing_blank(F.col("clean")).alias("trail"),
-        F.size("words").alias("tokens"),
         F.explode(
             F.concat(
-                _tagged_counts("id", "tf"),
+                _tagged_counts("tf"),
                 F.array(meta),
-                F.when(~nonblank, F.array(blank)).otherwise(F.array().cast("array<struct<tag:int,b:int,s:string,n:double>>")),
+                F.when(~nonblank, F.array(blank)).otherwise(F.array().cast(_TAG_TYPE)),
             )
         ).alias("t"),
     )
     agg = tagged.groupBy("id", F.col("t.tag").alias("tag"), F.col("t.b").alias("b"), F.col("t.s").alias("s")).agg(
         F.sum("t.n").alias("n"),
-        F.max("text_key").alias("last"),
-        F.max_by("trail", "text_key").alias("last_trail"),
-        F.sum("tokens").alias("tokens"),
+        F.max("t.k").alias("last"),
+        F.max_by("t.kt", "t.k").alias("last_trail"),
+        F.sum("t.tok").alias("tokens"),
     )
     rev_counts = agg.where(F.col("tag") == 0).select("id", F.struct(F.col("b").alias("bucket"), "n").alias("e"))
     item_meta = agg.where(F.col("tag") == 1).select("id", "last", "last_trail", F.col("tokens").alias("all_tokens"))
@@ -194,15 +206,19 @@ class Weights:
 def fit_weights(rows: DataFrame, counts: DataFrame) -> Weights:
     """Document frequency per bucket over all rows (N = rows, duplicates
     counted), IDF = ln((N + 1) / (df + 1)), and min/max mean playtime."""
-    n_rows = rows.agg(F.count(F.lit(1))).scalar()
+    bounds = rows.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.min("avg_playtime").alias("lo"),
+            F.max("avg_playtime").alias("hi"),
+        )
+    ).scalar()
+    n_rows = bounds.getField("n")
     idf = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")).select(
         F.col("bucket").cast("int"),
         "doc_freq",
         F.log((n_rows + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
     )
-    bounds = rows.agg(
-        F.struct(F.min("avg_playtime").alias("lo"), F.max("avg_playtime").alias("hi"))
-    ).scalar()
     return Weights(idf, bounds.getField("lo"), bounds.getField("hi"))
 
 
@@ -220,7 +236,11 @@ def weigh(
     per_row = tfidf.groupBy("row_ref").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "v"))).alias("e")
     )
-    norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x.getField("v") * x.getField("v")))
+    # The norm is its own column: inside the lambda it would be recomputed per element.
+    per_row = per_row.withColumn(
+        "norm", F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x.getField("v") * x.getField("v")))
+    )
+    norm = F.col("norm")
     text = per_row.select(
         "row_ref",
         F.filter(

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.activity import ingest_reviews, ingest_usage
 from itemsim.operators.catalog import ingest_catalog, parse_catalog
-from itemsim.operators.features import item_profiles, usage_rows
+from itemsim.operators.features import (
+    MERGED_TEXT_LIMIT,
+    fit_vectors,
+    item_profiles,
+    merged_plan_fits,
+    usage_rows,
+)
 from itemsim.operators.term_counts import fit_vectors_by_counts, fit_weights, term_counts, weigh
 from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
@@ -52,24 +58,44 @@ def profiles(spark: SparkSession, data_dir: str, with_reviews=True, with_usage=T
     )
 
 
-def vectors(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
-    """The fitted vectors table.
+def vectors(
+    spark: SparkSession, data_dir: str, persist: bool = True, merged_text_limit: int = MERGED_TEXT_LIMIT
+) -> DataFrame:
+    """The fitted vectors table (``features`` as a vector struct).
 
-    Each review is counted on its own (no game's reviews are merged into one
-    row); the counted rows are kept (memory, spilling to disk) while the two
-    fits and the transform read them, and the vectors are checkpointed to the shared
-    checkpoint folder: every later scan (seed lookup, scoring, tiling) reads
-    those files instead of re-running the parse, joins and pipeline, and a lost
-    executor never forces that work again.
+    When every game's merged review text is small, the catalog rows are
+    profiled with their merged reviews and run through the MLlib pipeline;
+    otherwise each review is counted on its own, so a game holding a large
+    share of all reviews never forms one row. Both give the same vectors.
+    The intermediate rows are kept (memory, spilling to disk) while the fits
+    and the transform read them, and the vectors are checkpointed to the
+    shared checkpoint folder: later scans (seed lookup, scoring, tiling) read
+    those files, and a lost executor never forces the build again.
     """
+    reviews = clean_reviews(spark, data_dir)
+    if merged_plan_fits(reviews, merged_text_limit):
+        prof = profiles(spark, data_dir)
+        if not persist:
+            return fit_vectors(prof).vectors
+        prof = prof.persist(StorageLevel.MEMORY_AND_DISK)
+        built = fit_vectors(prof).vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        ensure_checkpoint_dir(spark)
+        v = built.checkpoint()
+        built.unpersist()
+        prof.unpersist()
+        return v
     rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
     if not persist:
-        return fit_vectors_by_counts(rows, clean_reviews(spark, data_dir))[1]
+        return fit_vectors_by_counts(rows, reviews)[1]
     # The catalog rows feed several branches of the plan; parse them once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = term_counts(rows, clean_reviews(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = term_counts(rows, reviews).persist(StorageLevel.MEMORY_AND_DISK)
     ensure_checkpoint_dir(spark)
-    v = weigh(rows, counts, fit_weights(rows, counts)).checkpoint()
+    # Persisted first, so the checkpoint writes the computed rows instead of
+    # running the plan a second time.
+    weighed = weigh(rows, counts, fit_weights(rows, counts)).persist(StorageLevel.MEMORY_AND_DISK)
+    v = weighed.checkpoint()
+    weighed.unpersist()
     counts.unpersist()
     rows.unpersist()
     return v

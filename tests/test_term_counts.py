@@ -61,3 +61,11 @@ def test_same_vectors_on_white_space_edges(spark):
     a2, b2 = _both(cat, None, None)
     for k in a2:
         assert np.allclose(a2[k], b2[k], atol=1e-12), k
+
+
+def test_plan_choice_gives_same_vectors(spark, odd_dir):
+    merged = _arrays(common.vectors(spark, odd_dir))
+    per_review = _arrays(common.vectors(spark, odd_dir, merged_text_limit=0))
+    assert merged.keys() == per_review.keys()
+    for k in merged:
+        assert np.allclose(merged[k], per_review[k], atol=1e-12), k
