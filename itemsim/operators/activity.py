@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 from itemsim.functions.scalars import decimal_to_double
 
 
+def _elements(df: DataFrame, keep: str, array: str, fields: tuple[str, ...]) -> DataFrame:
+    """One row per list element with only ``fields`` of it.
+
+    The fields are taken as parallel arrays and zipped before the explode, so
+    the Parquet scan reads just those nested fields."""
+    zipped = F.arrays_zip(*[F.col(f"{array}.{f}").alias(f) for f in fields])
+    return df.select(keep, F.explode(zipped).alias("e")).select(
+        keep, *[F.col(f"e.{f}").alias(f) for f in fields]
+    )
+
+
 def review_elements(user_reviews: DataFrame, *extra: str) -> DataFrame:
     """One row per element of each user's review list (null or empty lists give none)."""
-    return user_reviews.select("user_id", F.explode("reviews").alias("r")).select(
-        "user_id", *[F.col(f"r.{c}").alias(c) for c in ("item_id", "review", *extra)]
-    )
+    return _elements(user_reviews, "user_id", "reviews", ("item_id", "review", *extra))
 
 
 def ingest_reviews(user_reviews: DataFrame) -> DataFrame:
@@ -23,12 +32,13 @@ def ingest_reviews(user_reviews: DataFrame) -> DataFrame:
 
 def library_elements(user_libraries: DataFrame) -> DataFrame:
     """One row per owned game with its playtime converted to minutes as a double."""
-    return user_libraries.select("user_id", F.explode("items").alias("it")).select(
+    el = _elements(user_libraries, "user_id", "items", ("item_id", "playtime_forever", "playtime_2weeks"))
+    return el.select(
         "user_id",
-        F.col("it.item_id").alias("item_id"),
-        F.col("it.playtime_forever").alias("playtime_text"),
-        decimal_to_double("it.playtime_forever").alias("playtime"),
-        F.col("it.playtime_2weeks").alias("playtime_2weeks"),
+        "item_id",
+        F.col("playtime_forever").alias("playtime_text"),
+        decimal_to_double("playtime_forever").alias("playtime"),
+        "playtime_2weeks",
     )
 
 

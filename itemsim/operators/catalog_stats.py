@@ -167,3 +167,14 @@ def resolve_requests_normalized(catalog: DataFrame, requests: DataFrame) -> Data
             F.col("exact_title").isNotNull().alias("exact"),
         )
     )
+
+
+def catalog_price_history(full: DataFrame) -> DataFrame:
+    """Every distinct price text each id was listed with, and the first line
+    it appeared on, to audit re-listed games."""
+    return (
+        _with_id(full)
+        .where(F.col("price_text").isNotNull())
+        .groupBy("id", F.col("price_text").alias("price"))
+        .agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("records"))
+    )

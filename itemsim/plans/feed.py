@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.operators.activity import review_elements
 from itemsim.plans import common
 from itemsim.session import scratch_path
 from itemsim.sources.tables import table_path
@@ -96,4 +95,11 @@ def feed_merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.latest(spark.read.parquet(changelog), ["item_id"])
 
 
-__all__ = ["review_elements"]
+def review_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game, how its live reviews split by declared language (text in
+    non-Latin scripts vanishes from the features, so a game reviewed mostly in
+    such languages leans on its catalog text alone)."""
+    counts = _changelog(
+        spark, fs.language_counts(_feed(spark, data_dir)), "feed_language_counts", ["item_id", "language"]
+    )
+    return fs.language_mix(counts)

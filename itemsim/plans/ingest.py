@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.operators import activity, catalog
+from itemsim.operators import catalog
 from itemsim.plans import common
 from itemsim.session import scratch_path
 from itemsim.sources.tables import build_unless_complete, read_table, replace_table
@@ -43,13 +43,3 @@ def catalog_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_full_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_full_parse(common.catalog_lines(spark, data_dir))
 
-
-__all__ = [
-    "activity",
-    "catalog_full_parse",
-    "catalog_rejects",
-    "catalog_schema_inference",
-    "ingest_catalog",
-    "ingest_reviews",
-    "ingest_usage",
-]

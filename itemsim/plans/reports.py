@@ -126,3 +126,7 @@ def approx_reviewers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
         common.raw(spark, data_dir, common.USER_REVIEWS),
         common.raw(spark, data_dir, common.REVIEW_FEED),
     )
+
+
+def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.catalog_price_history(_full(spark, data_dir))

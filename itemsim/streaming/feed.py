@@ -343,3 +343,21 @@ def merged_reviews_table(corpus: DataFrame) -> DataFrame:
             F.count("review").alias("review_count"),
         )
     )
+
+
+def language_counts(feed: DataFrame) -> DataFrame:
+    """Running distinct-event counts per game and declared language."""
+    return (
+        distinct_events(feed)
+        .where(F.col("item_id").isNotNull())
+        .groupBy("item_id", "language")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
+def language_mix(counts: DataFrame) -> DataFrame:
+    """Each language's share of a game's feed reviews."""
+    totals = counts.groupBy("item_id").agg(F.sum("events").alias("item_events"))
+    return counts.join(totals, "item_id").select(
+        "item_id", "language", "events", (F.col("events") / F.col("item_events")).alias("share")
+    )

@@ -160,3 +160,15 @@ def test_duplicate_ids_not_multiplied(spark):
     v = features.fit_vectors(features.item_profiles(cat)).vectors
     assert sorted(r["row_ref"] for r in v.collect()) == ["1#0", "1#1"]
     assert v.where(F.col("id") == "1").count() == 2
+
+
+def test_price_history(spark):
+    from itemsim.operators import catalog_stats as cs
+
+    lines = _lines(
+        spark,
+        ["{'id': '1', 'price': 4.99}", "{'id': '1', 'price': '4.99'}", "{'id': '1', 'price': 0.0}",
+         "{'id': '2', 'price': None}", "{'price': 1.0}"],
+    )
+    got = sorted(tuple(r) for r in cs.catalog_price_history(catalog.catalog_full_parse(lines)).collect())
+    assert got == [("1", "0.0", 2, 1), ("1", "4.99", 0, 2)]

@@ -155,3 +155,16 @@ def test_feed_counts_exact(spark, tiny_dir):
     assert totals.agg(F.sum("events")).first()[0] == int(ev.item_id.notna().sum())
     landed = feed.feed_ingest_stream(spark, tiny_dir)
     assert landed.count() == len(ev) == landed.select("event_id").distinct().count()
+
+
+def test_language_mix_matches_pandas(spark, tiny_dir):
+    got = {(r.item_id, r.language): (r.events, round(r.share, 9)) for r in feed.review_language_mix(spark, tiny_dir).collect()}
+    ev = _distinct_feed(spark, tiny_dir)
+    ev = ev[ev.item_id.notna()]
+    counts = ev.groupby(["item_id", "language"], dropna=False).size()
+    totals = ev.groupby("item_id").size()
+    want = {
+        (i, None if pd.isna(lang) else lang): (int(n), round(n / totals[i], 9))
+        for (i, lang), n in counts.items()
+    }
+    assert got == want
