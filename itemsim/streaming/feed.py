@@ -307,28 +307,49 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     )
 
 
+STORE_BUCKETS = 256
+
+
+def item_bucket() -> Column:
+    """Hash bucket of a game id; the landed store is partitioned by it."""
+    return F.pmod(F.xxhash64("item_id"), F.lit(STORE_BUCKETS)).cast("int")
+
+
 def merged_review_upserts(
     dump_reviews: DataFrame, store_path: str
 ) -> Callable[[DataFrame, int, str], None]:
     """A ``foreachBatch`` body that lands a batch of distinct events, then
-    re-merges only the games the batch touched into the changelog."""
+    re-merges only the games the batch touched into the changelog.
+
+    The landed store is partitioned by game bucket, so re-reading the touched
+    games' history scans only their buckets (at most ``STORE_BUCKETS``
+    values are ever listed, whatever the feed size)."""
 
     def upsert(batch: DataFrame, batch_id: int, changelog: str) -> None:
         spark = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            store_path
-        )
-        changed = batch.where(F.col("item_id").isNotNull()).select("item_id").distinct()
+        batch = batch.where(F.col("item_id").isNotNull()).withColumn("item_bucket", item_bucket()).persist()
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "item_bucket"
+        ).parquet(store_path)
+        changed = batch.select("item_id", "item_bucket").distinct()
+        buckets = [r[0] for r in changed.select("item_bucket").distinct().collect()]
+        if not buckets:
+            batch.unpersist()
+            return
         live = (
             spark.read.parquet(store_path)
+            .where(F.col("item_bucket").isin(buckets))
+            .join(changed.select("item_id"), "item_id", "left_semi")
             .dropDuplicates(["event_id"])
-            .join(changed, "item_id", "left_semi")
             .select("item_id", "review")
         )
-        dump = dump_reviews.join(changed, "item_id", "left_semi").select("item_id", "review")
+        dump = dump_reviews.join(changed.select("item_id"), "item_id", "left_semi").select(
+            "item_id", "review"
+        )
         merged_reviews_table(dump.unionByName(live)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         ).write.mode("append").parquet(changelog)
+        batch.unpersist()
 
     return upsert
 
