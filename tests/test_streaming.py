@@ -168,3 +168,28 @@ def test_language_mix_matches_pandas(spark, tiny_dir):
         for (i, lang), n in counts.items()
     }
     assert got == want
+
+
+def test_merge_upserts_touch_only_changed_games(spark, landing, tmp_path):
+    dump = spark.createDataFrame([("a", "old a"), ("b", "old b"), ("c", None)], "item_id string, review string")
+    src = _files(spark, landing, [[_event(1, "a", 0), _event(2, "b", 1)], [_event(3, "a", 2), _event(1, "a", 0)]])
+    store, changelog = str(tmp_path / "store"), str(tmp_path / "merged")
+    fs.merged_reviews_table(dump).withColumn("batch_id", F.lit(-1).cast("bigint")).write.parquet(changelog)
+    upsert = fs.merged_review_upserts(dump, store)
+    q = (
+        fs.distinct_events(fs.read_feed(spark, src, 1))
+        .writeStream.foreachBatch(lambda b, i: upsert(b, i, changelog))
+        .option("checkpointLocation", changelog + "_ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    fs.run_until_caught_up(q)
+    log = spark.read.parquet(changelog)
+    touched = {(r["item_id"], r["batch_id"]) for r in log.collect()}
+    assert ("b", 1) not in touched and ("a", 1) in touched
+    got = {r["item_id"]: (r["merged_reviews"], r["review_count"]) for r in fs.latest(log, ["item_id"]).collect()}
+    assert got == {
+        "a": ("old a text 1 text 3", 3),
+        "b": ("old b text 2", 2),
+        "c": ("", 0),
+    }
