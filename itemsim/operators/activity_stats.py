@@ -365,3 +365,47 @@ flagged AS (
 )
 SELECT * FROM flagged WHERE count_mismatch OR bad_playtimes > 0 OR duplicate_items > 0
 """
+
+# Spark's default English stop words (StopWordsRemover), in its own order; the
+# reference SQL below needs them as a literal list.
+ENGLISH_STOP_WORDS = (
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours",
+    "yourself", "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself",
+    "it", "its", "itself", "they", "them", "their", "theirs", "themselves", "what", "which",
+    "who", "whom", "this", "that", "these", "those", "am", "is", "are", "was", "were", "be",
+    "been", "being", "have", "has", "had", "having", "do", "does", "did", "doing", "a", "an",
+    "the", "and", "but", "if", "or", "because", "as", "until", "while", "of", "at", "by",
+    "for", "with", "about", "against", "between", "into", "through", "during", "before",
+    "after", "above", "below", "to", "from", "up", "down", "in", "out", "on", "off", "over",
+    "under", "again", "further", "then", "once", "here", "there", "when", "where", "why",
+    "how", "all", "any", "both", "each", "few", "more", "most", "other", "some", "such", "no",
+    "nor", "not", "only", "own", "same", "so", "than", "too", "very", "s", "t", "can", "will",
+    "just", "don", "should", "now", "i'll", "you'll", "he'll", "she'll", "we'll", "they'll",
+    "i'd", "you'd", "he'd", "she'd", "we'd", "they'd", "i'm", "you're", "he's", "she's",
+    "it's", "we're", "they're", "i've", "we've", "you've", "they've", "isn't", "aren't",
+    "wasn't", "weren't", "haven't", "hasn't", "hadn't", "don't", "doesn't", "didn't", "won't",
+    "wouldn't", "shan't", "shouldn't", "mustn't", "can't", "couldn't", "cannot", "could",
+    "here's", "how's", "let's", "ought", "that's", "there's", "what's", "when's", "where's",
+    "who's", "why's", "would",
+)
+
+_STOP_WORDS_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+TOP_REVIEW_WORDS_SQL = rf"""
+WITH el AS (SELECT unnest(reviews) AS r FROM user_reviews),
+docs AS (
+  SELECT row_number() OVER () AS rid,
+         lower(regexp_replace(r.review, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS clean
+  FROM el WHERE r.review IS NOT NULL
+),
+words AS (SELECT rid, unnest(regexp_split_to_array(clean, '[ \t\n\x0B\f\r]')) AS word FROM docs),
+kept AS (SELECT rid, word FROM words WHERE word <> '' AND word NOT IN ({_STOP_WORDS_SQL})),
+counts AS (
+  SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS documents FROM kept GROUP BY word
+)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank,
+       word, occurrences, documents
+FROM counts
+ORDER BY occurrences DESC, word
+LIMIT 100
+"""

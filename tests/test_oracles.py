@@ -18,6 +18,7 @@ CASES = [
     (activity_stats.REVIEW_VOTES_SQL, reports.review_helpfulness),
     (activity_stats.OWNERS_SQL, reports.owners_per_item),
     (activity_stats.LIBRARY_ANOMALIES_SQL, reports.library_anomalies),
+    (activity_stats.TOP_REVIEW_WORDS_SQL, reports.top_review_words),
 ]
 
 
@@ -50,3 +51,9 @@ def test_matches_reference_sql(spark, duck, sql, query):
     want_rows = [dict(zip(names, r)) for r in res.fetchall()]
     assert sorted(names) == sorted(cols)
     assert _bag([r.asDict() for r in got.collect()], cols) == _bag(want_rows, cols)
+
+
+def test_stop_words_are_sparks_defaults(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    assert list(activity_stats.ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
