@@ -15,6 +15,7 @@ from itemsim.operators.features import (
     merged_plan_fits,
     usage_rows,
 )
+from itemsim.operators.features import idf_weights as feature_idf_weights
 from itemsim.operators.term_counts import fit_vectors_by_counts, fit_weights, term_counts, weigh
 from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
@@ -99,3 +100,17 @@ def vectors(
     counts.unpersist()
     rows.unpersist()
     return v
+
+
+def idf_weights(spark: SparkSession, data_dir: str, merged_text_limit: int = MERGED_TEXT_LIMIT) -> DataFrame:
+    """Document frequency and IDF of every used bucket.
+
+    Chooses its plan as ``vectors`` does: from the merged profiles while every
+    game's reviews are small, else from per-review term counts, so a game
+    holding a large share of all reviews never forms one row. Both give the
+    same table."""
+    reviews = clean_reviews(spark, data_dir)
+    if merged_plan_fits(reviews, merged_text_limit):
+        return feature_idf_weights(profiles(spark, data_dir))
+    rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
+    return fit_weights(rows, term_counts(rows, reviews)).idf

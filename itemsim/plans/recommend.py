@@ -32,7 +32,7 @@ def item_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.idf_weights(common.profiles(spark, data_dir))
+    return common.idf_weights(spark, data_dir)
 
 
 def playtime_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

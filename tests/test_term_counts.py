@@ -69,3 +69,15 @@ def test_plan_choice_gives_same_vectors(spark, odd_dir):
     assert merged.keys() == per_review.keys()
     for k in merged:
         assert np.allclose(merged[k], per_review[k], atol=1e-12), k
+
+
+def test_plan_choice_gives_same_idf(spark, odd_dir):
+    def table(limit=None):
+        kw = {} if limit is None else {"merged_text_limit": limit}
+        return {r["bucket"]: (r["doc_freq"], r["idf"]) for r in common.idf_weights(spark, odd_dir, **kw).collect()}
+
+    merged, per_review = table(), table(0)
+    assert merged.keys() == per_review.keys()
+    for b, (df, idf) in merged.items():
+        assert per_review[b][0] == df, b
+        assert abs(per_review[b][1] - idf) < 1e-12, b
