@@ -1,0 +1,13 @@
+"""Binary files in a folder that every executor reaches, through Arrow's file
+systems (local or mounted paths, HDFS, S3, GCS)."""
+
+from __future__ import annotations
+
+import re
+
+from pyarrow import fs
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address and the folder's path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", folder)))
