@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.llm import byte_pieces, token_records
+from itemsim.llm import byte_pieces, packing, token_records
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
 
 WORD_BPE = "word_bpe_49k.json"
 WORD_BPE_END = 2
+BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE_END = 2
+SEQUENCE_TOKENS = 1024
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -27,3 +30,10 @@ def byte_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document with the byte-level vocabulary and digest both."""
     docs = read_table(spark, table_path(sf_dir, "documents"))
     return byte_pieces.round_trip_digests(docs, read_vocabulary(BYTE_RANKS))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents' ids into sequences of at most SEQUENCE_TOKENS."""
+    docs = read_table(spark, table_path(sf_dir, "documents"))
+    pieces = packing.token_pieces(docs, read_vocabulary(BYTE_BPE), BYTE_BPE_END, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
