@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.llm import byte_pieces, packing, token_records
+from itemsim.llm import byte_pieces, near_dups, packing, token_records
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
@@ -37,3 +37,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, table_path(sf_dir, "documents"))
     pieces = packing.token_pieces(docs, read_vocabulary(BYTE_BPE), BYTE_BPE_END, SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Components of documents whose five-word shingle sets are at least 85 % alike."""
+    docs = read_table(spark, table_path(sf_dir, "documents"))
+    return near_dups.near_duplicates(docs, width=5, percent=85)
