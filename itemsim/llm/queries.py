@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.llm import byte_pieces, near_dups, packing, token_records
+from itemsim.llm import byte_pieces, near_dups, packing, quality_model, quality_rules, token_records
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
@@ -43,3 +43,19 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents whose five-word shingle sets are at least 85 % alike."""
     docs = read_table(spark, table_path(sf_dir, "documents"))
     return near_dups.near_duplicates(docs, width=5, percent=85)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with the positive-unlabelled quality classifier."""
+    docs, labels = (read_table(spark, table_path(sf_dir, t)) for t in ("documents", "labels"))
+    return quality_model.score_quality(docs, labels, scratch_path(spark, "quality-model"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, base conditions and weakly supervised verdict of every document."""
+    counted = quality_rules.text_counts(read_table(spark, table_path(sf_dir, "documents")))
+    # The counts are read twice, the texts once.
+    folder = scratch_path(spark, "quality-rules")
+    counted.drop("text", "lang", "source", "n_chars").write.parquet(folder)
+    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept p_good"
+    return quality_rules.judge(read_table(spark, folder)).select(*columns.split())
