@@ -295,3 +295,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, position
         .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
     )
+
+
+def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the documents that are near copies of one with a smaller id."""
+    dropped = near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

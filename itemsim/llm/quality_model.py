@@ -31,7 +31,7 @@ from itemsim.llm.shingles import word_fingerprints
 # Rows of each kind that the model is fitted on; the prior uses all rows.
 FIT_ROWS = 20_000
 BINS = 1000
-STEPS = 300
+STEPS = 200
 KEPT_SCORE = 0.3
 FEATURE_SCHEMA = "doc_id long, features binary"
 
@@ -120,7 +120,7 @@ class LinearModel:
 
 
 def fit_positive_unlabelled(
-    trusted: np.ndarray, web: np.ndarray, prior: float, non_negative: bool = True, penalty: float = 1e-3
+    trusted: np.ndarray, web: np.ndarray, prior: float, non_negative: bool = True, penalty: float = 1e-2
 ) -> LinearModel:
     """Minimise the risk by full gradient steps (Adam). While the estimated
     loss of bad texts is negative, steps lead back out of that overfitting.
@@ -206,6 +206,34 @@ def held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
+def trusted_texts(labels: DataFrame) -> DataFrame:
+    """Ids of the texts that ``labels`` calls good, outside the held-out fold."""
+    return labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id")
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """The rows of ``docs`` whose score reaches KEPT_SCORE, with all their columns.
+
+    The model is fitted as in ``score_quality`` and then applied to each row in
+    place, so no text is shuffled. Without a trusted text all rows stay.
+    """
+    spark = docs.sparkSession
+    feature_rows(docs).write.parquet(f"{folder}/features")
+    features = spark.read.schema(FEATURE_SCHEMA).parquet(f"{folder}/features")
+    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), fit_rows)
+    if model is None:
+        return docs
+    shared = spark.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in row_slices(batch.column("text")):
+                good = shared.value.scores(text_features(texts)) >= KEPT_SCORE
+                yield batch.slice(first, len(texts)).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document.
 
@@ -218,8 +246,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int
     spark = docs.sparkSession
     feature_rows(docs).write.parquet(f"{folder}/features")
     features = spark.read.schema(FEATURE_SCHEMA).parquet(f"{folder}/features")
-    trusted = labels.where((F.col("quality") == 1) & ~held_out())
-    model = fit_quality_model(features.where(~held_out()), trusted, fit_rows)
+    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), fit_rows)
     scored = score_rows(features, model) if model else features.select("doc_id", F.lit(0.5).alias("score"))
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEPT_SCORE).cast("int").alias("predicted")

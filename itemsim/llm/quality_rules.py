@@ -187,3 +187,10 @@ def judge(counted: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return voted.withColumn("p_good", model.posterior(F.col("votes"))).withColumn(
         "kept", ~F.col("base_failed") & (F.col("p_good") >= MIN_POSTERIOR)
     )
+
+
+def keep_good_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns,
+    whatever their names. Texts are counted twice rather than stored again."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judge(text_counts(rows)).where("kept").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.llm import byte_pieces, near_dups, packing, quality_model, quality_rules, token_records
+from itemsim.llm import byte_pieces, near_dups, packing, quality_model, quality_rules, token_records, web_archive
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
@@ -59,3 +59,10 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counted.drop("text", "lang", "source", "n_chars").write.parquet(folder)
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept p_good"
     return quality_rules.judge(read_table(spark, folder)).select(*columns.split())
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as seekable web archives and read every record back."""
+    folder = scratch_path(spark, "web-archive")
+    index = web_archive.write_bundles(read_table(spark, table_path(sf_dir, "pages")), folder)
+    return web_archive.read_records(spark, index, folder)

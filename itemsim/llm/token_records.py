@@ -105,7 +105,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
                     for doc, a, b in zip(plain[rows.first : rows.first + n], cuts, cuts[1:])
                 ]
                 framed = frame_records(payloads)
-                out = out or system.open_output_stream(f"{path}/{name}")
+                out = out or system.open_output_stream(f"{path}/{name}", compression=None)
                 out.write(b"".join(framed))
                 sizes = np.fromiter(map(len, framed), np.int64, n)
                 counts = np.diff(rows.offsets)
