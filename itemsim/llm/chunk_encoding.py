@@ -17,8 +17,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-CACHED_CHUNKS = 400_000
+SLICE_BYTES = 1 << 20
+CACHED_CHUNKS = 250_000
 
 
 class TokenRows(NamedTuple):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itemsim.llm import byte_pieces, near_dups, packing, quality_model, quality_rules, token_records, web_archive
+from itemsim.llm import byte_pieces, near_dups, ngram_scores, packing, quality_model, quality_rules, token_records, web_archive
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
@@ -66,3 +66,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "web-archive")
     index = web_archive.write_bundles(read_table(spark, table_path(sf_dir, "pages")), folder)
     return web_archive.read_records(spark, index, folder)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by the n-grams of all other documents."""
+    return ngram_scores.backoff_scores(read_table(spark, table_path(sf_dir, "documents")))
