@@ -4,8 +4,20 @@ read the whole table, run the operator and return its full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from itemsim.llm import byte_pieces, near_dups, ngram_scores, packing, quality_model, quality_rules, token_records, web_archive
+from pyspark.sql import functions as F
+
+from itemsim.llm import (
+    byte_pieces,
+    chat_perspectives,
+    cover_tree,
+    near_dups,
+    ngram_scores,
+    packing,
+    quality_model,
+    quality_rules,
+    token_records,
+    web_archive,
+)
 from itemsim.llm.chunk_encoding import read_vocabulary
 from itemsim.session import scratch_path
 from itemsim.sources.tables import read_table, table_path
@@ -71,3 +83,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by the n-grams of all other documents."""
     return ngram_scores.backoff_scores(read_table(spark, table_path(sf_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector with all others."""
+    codes = cover_tree.whole_numbers(read_table(spark, table_path(sf_dir, "embeddings")), factor=64.0)
+    return cover_tree.exact_top_k(codes, F.col("vec_id") % 20 == 0, k=20)
+
+
+def chat_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All conversations, rendered from every participant's perspective."""
+    return chat_perspectives.render_perspectives(read_table(spark, table_path(sf_dir, "conversations")))
