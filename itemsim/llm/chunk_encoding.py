@@ -3,8 +3,8 @@
 A chunk is a run of white space followed by a run of other characters. No
 match of a byte-level or word-level split pattern crosses the border between
 two chunks, so a text's ids are its chunks' ids joined together. Most words of
-a corpus repeat, so a task encodes each distinct chunk once, remembers it, and
-assembles the texts' ids with Arrow's dictionary and take kernels.
+a corpus repeat, so a task encodes each distinct chunk once, remembers its ids
+under a 64-bit fingerprint, and assembles the texts' ids in numpy.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from itemsim.llm.fingerprints import span_fingerprints
+
 SLICE_BYTES = 1 << 20
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 1_000_000
+ENCODED_AT_ONCE = 4096
 
 
 class TokenRows(NamedTuple):
@@ -54,14 +57,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All chunks of the texts in order, and the index of each text's first chunk.
+def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the chunks of all texts begin, and the end of the last one.
 
     A border lies before an ASCII white-space byte whose predecessor surely is
     no white space. A predecessor that may end a multi-byte white-space
     character makes no border, which only makes that chunk longer.
     """
-    data, offsets = text_bytes(texts)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     solid = (data > 32) & (data != 127)
     # Multi-byte white space begins with C2 (two bytes) or E1, E2, E3 (three).
@@ -71,18 +73,13 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     border = np.zeros(len(data) + 1, bool)
     border[1:-1] = space[1:] & solid[:-1]
     border[offsets] = True
-    starts = np.flatnonzero(border)
-    chunks = pa.StringArray.from_buffers(
-        len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
-    )
-    return chunks, np.searchsorted(starts, offsets)
+    return np.flatnonzero(border)
 
 
 class ChunkEncoder:
     """Encodes batches of texts; ``encode`` turns a list of chunks into one id
-    sequence for each. Up to twice ``cached_chunks`` chunks are remembered:
-    when the newer half is full it replaces the older one, and a chunk met
-    again moves to the newer half, so frequent words stay."""
+    sequence for each. At most ``cached_chunks`` chunks are remembered, and all
+    are forgotten when more come, so memory stays bounded."""
 
     def __init__(
         self,
@@ -91,42 +88,63 @@ class ChunkEncoder:
     ):
         self._encode = encode
         self._limit = cached_chunks
-        self._newer: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _ids(self, chunks: list[str]) -> pa.Array:
-        found = [self._newer.get(c) for c in chunks]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if len(self._newer) + len(missing) > self._limit:
-            self._older, self._newer = self._newer, {}
-        unknown = []
-        for i in missing:
-            if (ids := self._older.get(chunks[i])) is None:
-                unknown.append(i)
-            else:
-                found[i] = self._newer[chunks[i]] = ids
-        if unknown:
-            for i, ids in zip(unknown, self._encode([chunks[i] for i in unknown]), strict=True):
-                found[i] = self._newer[chunks[i]] = np.asarray(ids, np.uint32).tobytes()
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        return pa.LargeListArray.from_arrays(
-            pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.uint32))
-        )
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys = np.zeros(0, np.uint64)  # ascending fingerprints
+        self._starts = np.zeros(0, np.int64)  # of each chunk's ids in the pool
+        self._sizes = np.zeros(0, np.int32)
+        self._pool = np.zeros(1 << 16, np.uint32)
+        self._used = 0
+
+    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+        """Encode chunks and remember them; ``keys`` ascend and are new."""
+        coded = [
+            np.asarray(ids, np.uint32)
+            for i in range(0, len(chunks), ENCODED_AT_ONCE)
+            for ids in self._encode(chunks[i : i + ENCODED_AT_ONCE])
+        ]
+        sizes = np.fromiter(map(len, coded), np.int32, len(coded))
+        used = self._used + int(sizes.sum())
+        if used > len(self._pool):
+            self._pool = np.concatenate((self._pool[: self._used], np.zeros(used, np.uint32)))
+        self._pool[self._used : used] = np.concatenate(coded)
+        starts = self._used + np.cumsum(sizes, dtype=np.int64) - sizes
+        at = np.searchsorted(self._keys, keys)
+        self._keys = np.insert(self._keys, at, keys)
+        self._starts = np.insert(self._starts, at, starts)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._used = used
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return self._keys[at] == keys
 
     def rows(self, texts: pa.Array, end_id: int | None = None) -> Iterator[TokenRows]:
         """Ids of whole texts, a bounded amount of text at a time. ``end_id``
         is appended to every text."""
         for first, part in row_slices(texts):
-            chunks, at = split_chunks(part)
-            coded = chunks.dictionary_encode()
-            lists = self._ids(coded.dictionary.to_pylist()).take(coded.indices)
-            ids = np.asarray(lists.flatten())
-            if len(lists):
-                ends = np.frombuffer(lists.buffers()[1], np.int64)[lists.offset : lists.offset + len(lists) + 1]
-                offsets = (ends - ends[0])[at]
-            else:
-                offsets = np.zeros(len(part) + 1, np.int64)
+            data, offsets = text_bytes(part)
+            borders = chunk_starts(data, offsets)
+            starts, stops = borders[:-1], borders[1:]
+            keys, example, chunk = np.unique(
+                span_fingerprints(data, starts, stops), return_index=True, return_inverse=True
+            )
+            new = np.flatnonzero(~self._known(keys))
+            if len(self._keys) + len(new) > self._limit:
+                self._forget()
+                new = np.arange(len(keys))
+            if len(new):
+                plain = data.tobytes()
+                spans = zip(starts[example[new]].tolist(), stops[example[new]].tolist(), strict=True)
+                self._learn(keys[new], [plain[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self._keys, keys)[chunk]
+            sizes = self._sizes[at].astype(np.int64)
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            ids = self._pool[np.repeat(self._starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+            offsets = ends[np.searchsorted(borders, offsets)]
             if end_id is not None:
                 ids = np.insert(ids, offsets[1:], np.uint32(end_id))
                 offsets = offsets + np.arange(len(offsets))

@@ -30,7 +30,7 @@ SAMPLE_ROWS = 2048
 REGIONS = 64
 DATA_BLOCK = 8192
 QUERY_BLOCK = 1024
-LEAF = 64
+LEAF = 512
 PAIR_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -60,14 +60,19 @@ def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
         if stop - start <= LEAF or node.radius == 0:
             return node
         # Children cover their rows at half the radius; each takes what no earlier one covers.
-        begin, rest = start, rows
+        parts, rest = [], rows
         while len(rest):
             near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= node.radius / 2
-            own, rest = rest[near], rest[~near]
-            order[begin : begin + len(own)] = own
-            order[begin + len(own) : stop] = rest
-            node.children.append(build(begin, begin + len(own)))
-            begin += len(own)
+            parts.append(rest[near])
+            rest = rest[~near]
+            # Where rows lie too far apart to be covered by few balls, nodes
+            # below would hold hardly any rows; one product of all is cheaper.
+            if len(parts) * LEAF > 4 * (stop - start):
+                return node
+        order[start:stop] = np.concatenate(parts)
+        for part in parts:
+            node.children.append(build(start, start + len(part)))
+            start += len(part)
         return node
 
     return build(0, len(points)), order
@@ -79,6 +84,17 @@ def highest_product(a: Node, b: Node) -> float:
     return bound + 1e-9 * abs(bound) + 1e-6
 
 
+def _highest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of each row's ``k`` highest scores, ties to smaller ids, in any order."""
+    by_id = np.argsort(ids)
+    scores = scores[:, by_id]
+    limit = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, equal = scores > limit, scores == limit
+    taken = above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True))
+    columns = np.nonzero(taken)[1].reshape(-1, k)
+    return np.take_along_axis(scores, columns, 1), ids[by_id][columns]
+
+
 def search_block(
     query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int
 ) -> pd.DataFrame:
@@ -108,8 +124,11 @@ def search_block(
         else:
             new = (exact(queries[rows]) @ exact(data[columns]).T).astype(np.int64)
             new[query_ids[rows, None] == ids[None, columns]] = none
+            names = np.broadcast_to(ids[columns], new.shape)
+            if new.shape[1] > 4 * k:
+                new, names = _highest(new, ids[columns], k)
             both = np.concatenate((scores[rows], new), axis=1)
-            names = np.concatenate((found[rows], np.broadcast_to(ids[columns], new.shape)), axis=1)
+            names = np.concatenate((found[rows], names), axis=1)
             best = np.lexsort((names, ~both))[:, :k]
             scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
             floors[rows] = np.maximum(floors[rows], np.where(scores[rows, -1] == none, -np.inf, scores[rows, -1]))

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemsim.llm.shingles import mix, shingle_sets, signatures
+from itemsim.llm.fingerprints import mix
+from itemsim.llm.shingles import shingle_sets, signatures
 from itemsim.operators.graph import connected_components
 from itemsim.session import scratch_path
 

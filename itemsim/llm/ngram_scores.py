@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.llm.chunk_encoding import row_slices, text_bytes
-from itemsim.llm.shingles import mix, word_fingerprints
+from itemsim.llm.fingerprints import mix
+from itemsim.llm.shingles import word_fingerprints
 from itemsim.session import scratch_path
 
 ORDER = 2

@@ -17,9 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from itemsim.llm.chunk_encoding import row_slices, text_bytes
-
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-
+from itemsim.llm.fingerprints import CASELESS_VALUES, mix, span_fingerprints
 
 class ShingleRows(NamedTuple):
     """Distinct, ascending shingles of rows ``first ..``; row i has
@@ -30,28 +28,8 @@ class ShingleRows(NamedTuple):
     offsets: np.ndarray
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers one to one."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A random number for each byte; A-Z count as a-z."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    values[65:91] = values[97:123]
-    return values
-
-
 def word_fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words, and the index of each row's first word.
-
-    A word's fingerprint is the sum of its bytes' values times powers of BASE.
-    Differences of running sums give it for all words at once, and the inverse
-    power of a word's start makes it independent of the word's place.
-    """
+    """Fingerprints of all words, and the index of each row's first word."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     solid = (data != 32) & ~((data >= 9) & (data <= 13))
@@ -62,25 +40,7 @@ def word_fingerprints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     ends = solid.copy()
     ends[:-1] &= ~solid[1:] | begins[1:]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    powers, inverse = _powers(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * powers[: len(data)], out=sums[1:])
-    words = (sums[stops] - sums[starts]) * inverse[starts]
-    return mix(words ^ (stops - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
-
-
-_POWERS: list[np.ndarray] = []
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse, at least ``n`` of each."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        _POWERS[:] = []
-        for base in (BASE, pow(BASE, -1, 1 << 64)):
-            out = np.full(n, base, np.uint64)
-            out[0] = 1
-            _POWERS.append(np.cumprod(out, out=out))
-    return _POWERS[0], _POWERS[1]
+    return span_fingerprints(data, starts, stops, CASELESS_VALUES), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[ShingleRows]:
