@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemsim.functions.scalars import decimal_to_double
+from itemsim.sources.literal import parse_literal_lines
 
 
 def _elements(df: DataFrame, keep: str, array: str, fields: tuple[str, ...]) -> DataFrame:
@@ -55,6 +56,20 @@ def ingest_usage(user_libraries: DataFrame) -> DataFrame:
     )
 
 
+def ingest_review_lines(lines: DataFrame) -> DataFrame:
+    """``item_id, review`` of every review in a dump of Python-literal lines."""
+    parsed = parse_literal_lines(lines, {"reviews": ("reviews", "reviews")})
+    return parsed.select(F.inline("reviews"))
+
+
+def ingest_usage_lines(lines: DataFrame) -> DataFrame:
+    """Mean playtime per game of a library dump of Python-literal lines, by the
+    rules of :func:`ingest_usage`."""
+    entries = parse_literal_lines(lines, {"items": ("items", "items")}).select(F.inline("items"))
+    minutes = decimal_to_double("playtime_forever")
+    return entries.groupBy("item_id").agg(F.avg(minutes).alias("playtime_forever"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under
 # their own names; tests compare the jobs above with them.
 REVIEW_ROWS_SQL = """

@@ -1,30 +1,22 @@
 """Item profiles and the hybrid feature vectors.
 
 A profile is one catalog row joined with its merged review text and mean
-playtime. The features are an MLlib pipeline fitted and applied on the same
-rows: hashed term counts of the cleaned text (3,000 buckets), IDF, L2
-normalisation, then min-max scaled playtime appended as slot 3,000.
+playtime. The features are hashed term counts of the cleaned text (3,000
+buckets) weighed by IDF and L2-normalised, then min-max scaled playtime in slot
+3,000. Each review is counted on its own, so no row grows with a game's reviews.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    IDF,
-    HashingTF,
-    MinMaxScaler,
-    Normalizer,
-    StopWordsRemover,
-    Tokenizer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import clean_text
+from itemsim.operators.term_counts import Weights, fit_vectors_by_counts
 
 NUM_TEXT_BUCKETS = 3000
 
@@ -93,49 +85,12 @@ def item_profiles(
     return df.withColumn("text_context", text).withColumn("text_clean", clean_text(text))
 
 
-def text_stages(num_buckets: int = NUM_TEXT_BUCKETS):
-    """Tokenizer (split at every white-space character), stop-word removal and
-    hashed term counts."""
-    return [
-        Tokenizer(inputCol="text_clean", outputCol="words"),
-        StopWordsRemover(inputCol="words", outputCol="filtered_words"),
-        HashingTF(inputCol="filtered_words", outputCol="raw_tf", numFeatures=num_buckets),
-    ]
-
-
-def feature_pipeline(num_buckets: int = NUM_TEXT_BUCKETS) -> Pipeline:
-    # The playtime stages come first: fitting the scaler then needs no text
-    # work, and the IDF fit is the only pass over the tokens.
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["avg_playtime"], outputCol="playtime_vec"),
-            MinMaxScaler(inputCol="playtime_vec", outputCol="playtime_scaled"),
-            *text_stages(num_buckets),
-            IDF(inputCol="raw_tf", outputCol="text_vector"),
-            Normalizer(inputCol="text_vector", outputCol="text_vec_norm", p=2.0),
-            VectorAssembler(inputCols=["text_vec_norm", "playtime_scaled"], outputCol="features"),
-        ]
-    )
-
-
 @dataclass
 class FittedVectors:
-    model: object
+    weights: Weights
     vectors: DataFrame
 
 
-def fit_vectors(profiles: DataFrame, num_buckets: int = NUM_TEXT_BUCKETS) -> FittedVectors:
-    """Fit document frequencies and playtime min/max on the profiles and
-    transform the same rows. ``vectors`` keeps ``row_ref`` and the serving
-    columns, with ``features`` as an MLlib vector (sparse where it pays)."""
-    profiles = with_row_ref(profiles)
-    model = feature_pipeline(num_buckets).fit(profiles)
-    vectors = model.transform(profiles).select(
-        "row_ref", "id", "app_name", "genres", "price", "avg_playtime", "features"
-    )
-    return FittedVectors(model, vec.as_struct(vectors))
-
-
 def vectors_as_arrays(vectors: DataFrame) -> DataFrame:
     """The vectors table with ``features`` as a plain ``array<double>``."""
     return vectors.select(
@@ -150,34 +105,13 @@ def vectors_as_arrays(vectors: DataFrame) -> DataFrame:
 
 def item_tokens(profiles: DataFrame) -> DataFrame:
     """One row per kept token of each profile row, with its position."""
-    tokens = text_stages()[:2]
-    df = with_row_ref(profiles)
-    for stage in tokens:
-        df = stage.transform(df)
+    words = Tokenizer(inputCol="text_clean", outputCol="words").transform(with_row_ref(profiles))
+    df = StopWordsRemover(inputCol="words", outputCol="filtered_words").transform(words)
     return df.select(
         "row_ref", "id", F.posexplode("filtered_words").alias("pos", "token")
     ).select("row_ref", "id", F.col("pos").cast("int"), "token")
 
 
-def idf_weights(profiles: DataFrame, num_buckets: int = NUM_TEXT_BUCKETS) -> DataFrame:
-    """Document frequency and IDF of every used bucket, counted in Spark:
-    each row contributes its distinct buckets, aggregated map-side."""
-    df = profiles
-    for stage in text_stages(num_buckets):
-        df = stage.transform(df)
-    n_rows = profiles.agg(F.count(F.lit(1)).alias("n")).scalar()
-    buckets = df.select(F.explode(F.unwrap_udt("raw_tf").indices).alias("bucket"))
-    return (
-        buckets.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("doc_freq"))
-        .select(
-            F.col("bucket").cast("int"),
-            "doc_freq",
-            F.log((n_rows + 1) / (F.col("doc_freq") + 1)).alias("idf"),
-        )
-    )
-
-
 def playtime_scaling(profiles: DataFrame) -> DataFrame:
     """Min-max scaled playtime over all catalog rows (0.5 when all are equal)."""
     bounds = profiles.agg(
@@ -225,32 +159,7 @@ def fit_vectors_from_reviews(
     usage: DataFrame | None = None,
     num_buckets: int = NUM_TEXT_BUCKETS,
 ) -> FittedVectors:
-    """The same vectors as :func:`fit_vectors` over :func:`item_profiles`, but
-    each review is counted on its own instead of merging a game's reviews into
-    one text, so no row grows with a game's review volume."""
-    from itemsim.operators.term_counts import fit_vectors_by_counts
-
+    """Fit document frequencies and the playtime range on the catalog rows and
+    give the same rows their vectors."""
     weights, vectors = fit_vectors_by_counts(usage_rows(catalog, usage), reviews, num_buckets)
     return FittedVectors(weights, vectors)
-
-
-# Largest merged review text (characters) a game may have for the merged plan.
-MERGED_TEXT_LIMIT = 16 * 1024 * 1024
-
-
-def largest_review_text(reviews: DataFrame) -> int:
-    """Total review characters of the most reviewed game (one small job)."""
-    per_item = (
-        reviews.where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(F.sum(F.length("review")).alias("chars"))
-    )
-    return per_item.agg(F.max("chars")).first()[0] or 0
-
-
-def merged_plan_fits(reviews: DataFrame | None, limit: int = MERGED_TEXT_LIMIT) -> bool:
-    """Whether every game's merged review text stays below ``limit``.
-
-    Both plans give the same vectors; the merged one has fewer stages, the
-    per-review one never puts a game's reviews in one row."""
-    return reviews is None or largest_review_text(reviews) <= limit

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemsim.operators.activity import ingest_reviews, ingest_usage
 from itemsim.operators.catalog import ingest_catalog, parse_catalog
-from itemsim.operators.features import (
-    MERGED_TEXT_LIMIT,
-    fit_vectors,
-    item_profiles,
-    merged_plan_fits,
-    usage_rows,
-)
-from itemsim.operators.features import idf_weights as feature_idf_weights
+from itemsim.operators.features import item_profiles, usage_rows
 from itemsim.operators.term_counts import fit_vectors_by_counts, fit_weights, term_counts, weigh
 from itemsim.session import ensure_checkpoint_dir
 from itemsim.sources.tables import read_lines, read_table, table_path
@@ -59,32 +52,15 @@ def profiles(spark: SparkSession, data_dir: str, with_reviews=True, with_usage=T
     )
 
 
-def vectors(
-    spark: SparkSession, data_dir: str, persist: bool = True, merged_text_limit: int = MERGED_TEXT_LIMIT
-) -> DataFrame:
+def vectors(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
     """The fitted vectors table (``features`` as a vector struct).
 
-    When every game's merged review text is small, the catalog rows are
-    profiled with their merged reviews and run through the MLlib pipeline;
-    otherwise each review is counted on its own, so a game holding a large
-    share of all reviews never forms one row. Both give the same vectors.
     The intermediate rows are kept (memory, spilling to disk) while the fits
     and the transform read them, and the vectors are checkpointed to the
     shared checkpoint folder: later scans (seed lookup, scoring, tiling) read
     those files, and a lost executor never forces the build again.
     """
     reviews = clean_reviews(spark, data_dir)
-    if merged_plan_fits(reviews, merged_text_limit):
-        prof = profiles(spark, data_dir)
-        if not persist:
-            return fit_vectors(prof).vectors
-        prof = prof.persist(StorageLevel.MEMORY_AND_DISK)
-        built = fit_vectors(prof).vectors.persist(StorageLevel.MEMORY_AND_DISK)
-        ensure_checkpoint_dir(spark)
-        v = built.checkpoint()
-        built.unpersist()
-        prof.unpersist()
-        return v
     rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
     if not persist:
         return fit_vectors_by_counts(rows, reviews)[1]
@@ -102,15 +78,7 @@ def vectors(
     return v
 
 
-def idf_weights(spark: SparkSession, data_dir: str, merged_text_limit: int = MERGED_TEXT_LIMIT) -> DataFrame:
-    """Document frequency and IDF of every used bucket.
-
-    Chooses its plan as ``vectors`` does: from the merged profiles while every
-    game's reviews are small, else from per-review term counts, so a game
-    holding a large share of all reviews never forms one row. Both give the
-    same table."""
-    reviews = clean_reviews(spark, data_dir)
-    if merged_plan_fits(reviews, merged_text_limit):
-        return feature_idf_weights(profiles(spark, data_dir))
+def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency and IDF of every used bucket."""
     rows = usage_rows(clean_catalog(spark, data_dir), clean_usage(spark, data_dir))
-    return fit_weights(rows, term_counts(rows, reviews)).idf
+    return fit_weights(rows, term_counts(rows, clean_reviews(spark, data_dir))).idf

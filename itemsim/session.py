@@ -65,3 +65,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def rename_folder(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a folder; an error if the file system refuses."""
+    fs, source = _fs_and_path(spark, old)
+    if not fs.rename(source, _fs_and_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")

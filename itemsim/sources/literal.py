@@ -88,11 +88,41 @@ def as_bigint(v):
         return None
     if isinstance(v, int):
         return v if -(2**63) <= v < 2**63 else None
-    if isinstance(v, float) and v.is_integer():
+    if isinstance(v, float) and v.is_integer() and -(2.0**63) <= v < 2.0**63:
         return int(v)
     return None
 
 
+def scalar_text(v):
+    """Text of a string or number; null for anything else."""
+    return as_text(v) if isinstance(v, (str, int, float)) and not isinstance(v, bool) else None
+
+
+def guarded(convert: Callable) -> Callable:
+    """``convert``, with null for values that do not fit the column's type,
+    such as integers too long for a double."""
+
+    def safe(v):
+        try:
+            return convert(v)
+        except (OverflowError, ValueError):
+            return None
+
+    return safe
+
+
+def records_of(*keys: str) -> tuple[Callable, pa.DataType, str]:
+    """Converter of a list of records to those text fields; elements that are
+    no records are left out, and anything but a list is null."""
+    text = guarded(scalar_text)
+
+    def convert(v):
+        return [{k: text(e.get(k)) for k in keys} for e in v if isinstance(e, dict)] if isinstance(v, list) else None
+
+    arrow = pa.list_(pa.struct([(k, pa.string()) for k in keys]))
+    return convert, arrow, f"array<struct<{','.join(f'{k}:string' for k in keys)}>>"
+
+
 # Converter name -> (python converter, arrow type, Spark DDL type)
 CONVERTERS: dict[str, tuple[Callable, pa.DataType, str]] = {
     "text": (as_text, pa.string(), "string"),
@@ -100,6 +130,8 @@ CONVERTERS: dict[str, tuple[Callable, pa.DataType, str]] = {
     "double": (as_double, pa.float64(), "double"),
     "boolean": (as_bool, pa.bool_(), "boolean"),
     "bigint": (as_bigint, pa.int64(), "bigint"),
+    "reviews": records_of("item_id", "review"),
+    "items": records_of("item_id", "playtime_forever"),
 }
 
 
@@ -165,7 +197,10 @@ def parse_literal_lines(
     """
     keep = tuple(keep)
     in_schema = {f.name: f.dataType.simpleString() for f in lines.schema.fields}
-    plan = [(out, key, CONVERTERS[conv]) for out, (key, conv) in fields.items()]
+    plan = [
+        (out, key, (guarded(CONVERTERS[conv][0]), *CONVERTERS[conv][1:]))
+        for out, (key, conv) in fields.items()
+    ]
 
     out_ddl = [f"`{c}` {in_schema[c]}" for c in keep] + ["status string"]
     out_ddl += [f"`{out}` {conv[2]}" for out, _, conv in plan]

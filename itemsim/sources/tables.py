@@ -3,12 +3,13 @@ replace-after-success writes and skip-if-complete stages."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.session import is_complete_table, path_exists, remove_own_folder
+from itemsim.session import is_complete_table, path_exists, remove_own_folder, rename_folder
 
 
 class MissingSourceError(FileNotFoundError):
@@ -47,22 +48,32 @@ def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with ``df`` only once ``df`` has been fully computed.
+    """Replace the table at ``path`` with ``df`` once ``df`` has been fully written.
 
-    The rows are first written to a staging folder next to the target; a
-    failure there leaves the old table untouched. Only then is the target
-    overwritten from the staged copy, and the staging folder (made by this
-    call) removed.
+    The rows go to a staging folder next to the target. Then the old table is
+    renamed aside, the staged one takes its name, and only after that the old
+    one is deleted. If the swap fails the old table gets its name back.
     """
     spark = df.sparkSession
-    import uuid
-
-    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
+    path = path.rstrip("/")
+    run = uuid.uuid4().hex[:12]
+    staging, former = f"{path}._staging-{run}", f"{path}._former-{run}"
     try:
-        df.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    finally:
+        df.write.parquet(staging)
+    except Exception:
         remove_own_folder(spark, staging)
+        raise
+    had_table = path_exists(spark, path)
+    if had_table:
+        rename_folder(spark, path, former)
+    try:
+        rename_folder(spark, staging, path)
+    except Exception:
+        if had_table:
+            rename_folder(spark, former, path)
+        raise
+    if had_table:
+        remove_own_folder(spark, former)
     return path
 
 

@@ -257,21 +257,25 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     (user, posting hour) buckets only. The gap is shorter than a bucket, so an
     event's predecessor is either in its bucket or is the last event of the
     previous hour. Sessions that began in an earlier bucket are carried by a
-    window over the user's buckets, which are few.
+    window over the user's buckets, which are few. Events without a user form
+    the sessions of one nameless reviewer.
     """
+    if not 0 < gap_minutes <= 60:
+        raise ValueError("gap_minutes must lie between 1 and 60, the length of a bucket")
     gap_us = gap_minutes * 60 * 1_000_000
-    ev = events.select("user_id", "item_id", "posted_at").withColumn(
+    # A struct equals another one with the same null inside, so joins keep null users.
+    ev = events.select(F.struct("user_id").alias("user"), "item_id", "posted_at").withColumn(
         "bucket", utc_hour("posted_at")
     )
-    bucket_last = ev.groupBy("user_id", "bucket").agg(F.max("posted_at").alias("prev_bucket_last"))
+    bucket_last = ev.groupBy("user", "bucket").agg(F.max("posted_at").alias("prev_bucket_last"))
     shifted = bucket_last.select(
-        "user_id",
+        "user",
         (F.col("bucket") + F.expr("INTERVAL 1 HOUR")).alias("bucket"),
         "prev_bucket_last",
     )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("posted_at")
+    in_bucket = Window.partitionBy("user", "bucket").orderBy("posted_at")
     flagged = (
-        ev.join(shifted, ["user_id", "bucket"], "left")
+        ev.join(shifted, ["user", "bucket"], "left")
         .withColumn("prev", F.coalesce(F.lag("posted_at").over(in_bucket), F.col("prev_bucket_last")))
         .withColumn(
             "starts",
@@ -285,22 +289,22 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
             ),
         )
     )
-    bucket_starts = flagged.groupBy("user_id", "bucket").agg(
+    bucket_starts = flagged.groupBy("user", "bucket").agg(
         F.max(F.when(F.col("starts"), F.col("posted_at"))).alias("last_start")
     )
     carry = bucket_starts.select(
-        "user_id",
+        "user",
         "bucket",
         F.max("last_start")
         .over(
-            Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy("user").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         )
         .alias("carry"),
     )
-    sessions = flagged.join(carry, ["user_id", "bucket"]).withColumn(
+    sessions = flagged.join(carry, ["user", "bucket"]).withColumn(
         "session_start", F.coalesce("running_start", "carry")
     )
-    return sessions.groupBy("user_id", "session_start").agg(
+    return sessions.groupBy(F.col("user.user_id").alias("user_id"), "session_start").agg(
         (F.max("posted_at") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("item_id").alias("items"),

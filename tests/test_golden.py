@@ -54,10 +54,10 @@ def golden(spark):
         [(u, [(i, None, p, 0) for i, p in items]) for u, items in LIBRARIES], LIBRARY_SCHEMA
     )
     cat = catalog.ingest_catalog(lines)
-    prof = features.item_profiles(
-        cat, activity.ingest_reviews(reviews), activity.ingest_usage(libs)
-    )
-    fitted = features.fit_vectors(prof)
+    sides = activity.ingest_reviews(reviews), activity.ingest_usage(libs)
+    prof = features.item_profiles(cat, *sides)
+    fitted = features.fit_vectors_from_reviews(cat, *sides)
+    prof.idf = fitted.weights.idf
     return lines, cat, prof, fitted.vectors
 
 
@@ -94,7 +94,7 @@ def test_tokens(golden):
 
 def test_buckets(golden):
     _, _, prof, _ = golden
-    w = {r["bucket"]: r["doc_freq"] for r in features.idf_weights(prof).collect()}
+    w = {r["bucket"]: r["doc_freq"] for r in prof.idf.collect()}
     for bucket in (372, 1633, 1286, 250, 2977, 1319, 2975, 750, 1440, 1149, 530, 2071, 375):
         assert bucket in w
     assert w[372] == 3  # the empty token, in rows 2, 4 and 5
@@ -160,8 +160,7 @@ def test_batch_equals_single(golden, spark):
 
 def test_no_side_tables_scales_to_half(golden):
     _, cat, _, _ = golden
-    prof = features.item_profiles(cat)
-    v = features.fit_vectors(prof).vectors
+    v = features.fit_vectors_from_reviews(cat).vectors
     entries = features.vector_entries(v).where(F.col("slot") == 3000).collect()
     assert len(entries) == 5 and all(math.isclose(r["value"], 0.5) for r in entries)
     assert v.count() == 5

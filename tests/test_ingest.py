@@ -157,7 +157,7 @@ def test_duplicate_ids_not_multiplied(spark):
     from itemsim.operators import features
 
     cat = catalog.ingest_catalog(lines)
-    v = features.fit_vectors(features.item_profiles(cat)).vectors
+    v = features.fit_vectors_from_reviews(cat).vectors
     assert sorted(r["row_ref"] for r in v.collect()) == ["1#0", "1#1"]
     assert v.where(F.col("id") == "1").count() == 2
 
@@ -172,3 +172,50 @@ def test_price_history(spark):
     )
     got = sorted(tuple(r) for r in cs.catalog_price_history(catalog.catalog_full_parse(lines)).collect())
     assert got == [("1", "0.0", 2, 1), ("1", "4.99", 0, 2)]
+
+
+def test_failed_swap_keeps_old_table(spark, tmp_path, monkeypatch):
+    from itemsim.sources import tables
+
+    path = str(tmp_path / "t.parquet")
+    tables.replace_table(spark.range(3), path)
+    rename = tables.rename_folder
+
+    def fail_on_staged(s, old, new):
+        if "._staging-" in old:
+            raise OSError("no space")
+        rename(s, old, new)
+
+    monkeypatch.setattr(tables, "rename_folder", fail_on_staged)
+    with pytest.raises(OSError):
+        tables.replace_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3
+    monkeypatch.undo()
+    tables.replace_table(spark.read.parquet(path).union(spark.range(1)), path)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_numbers_that_fit_no_column_are_null(spark):
+    big = "9" * 400
+    lines = _lines(spark, [f"{{'id': '1', 'price': {big}, 'metascore': 1e300}}", "{'id': '2', 'metascore': 80.0}"])
+    got = {r["id"]: (r["price_value"], r["metascore"]) for r in catalog.catalog_full_parse(lines).collect()}
+    assert got == {"1": (None, None), "2": (None, 80)}
+
+
+def test_dumps_of_literal_lines(spark):
+    # Made-up records with every kind of value that the dumps mix.
+    from itemsim.operators import activity
+
+    reviews = _lines(
+        spark,
+        ["{'user_id': 'a', 'reviews': [{'item_id': 3070, 'review': u'Caf\\xe9'}, {'item_id': None, 'review': True}, 7,]}",
+         "{'reviews': None}", "{'reviews': 'x'}", "{}", "None", "{'reviews': [{}]}"],
+    )
+    rows = [tuple(r) for r in activity.ingest_review_lines(reviews).collect()]
+    assert sorted(rows, key=str) == [("3070", "Café"), (None, None), (None, None)]
+    items = _lines(
+        spark,
+        ["{'items': [{'item_id': '1', 'playtime_forever': 10}, {'item_id': 1, 'playtime_forever': ' 20 '}]}",
+         "{'items': [{'item_id': '2', 'playtime_forever': 'n/a'}, {'playtime_forever': 1.5}]}"],
+    )
+    assert {tuple(r) for r in activity.ingest_usage_lines(items).collect()} == {("1", 15.0), ("2", None), (None, 1.5)}

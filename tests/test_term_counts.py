@@ -1,7 +1,8 @@
-"""Per-review term counting gives exactly the vectors of the merged-text pipeline."""
+"""Per-review term counting gives the vectors that plain Python derives from each row's merged text."""
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from itemsim.functions import vectors as vec
@@ -15,10 +16,31 @@ def _arrays(vectors):
     return {r["row_ref"]: np.array(r["f"]) for r in rows}
 
 
+def _expected(profiles):
+    """TF-IDF vectors and scaled playtime of the merged profiles, in numpy."""
+    words = {}
+    for r in features.item_tokens(profiles).collect():
+        words.setdefault(r["row_ref"], []).append(r["token"])
+    hashing = HashingTF(numFeatures=3000)
+    rows = {r["row_ref"]: r["avg_playtime"] for r in features.with_row_ref(profiles).collect()}
+    counts = {ref: np.zeros(3000) for ref in rows}
+    bucket = {t: hashing.indexOf(t) for ts in words.values() for t in ts}
+    for ref, tokens in words.items():
+        np.add.at(counts[ref], [bucket[t] for t in tokens], 1)
+    df = sum((c > 0).astype(int) for c in counts.values())
+    low, high = min(rows.values()), max(rows.values())
+    out = {}
+    for ref, c in counts.items():
+        v = c * np.log((len(rows) + 1) / (df + 1))
+        norm = np.linalg.norm(v)
+        scaled = 0.5 if high == low else (rows[ref] - low) / (high - low)
+        out[ref] = np.append(v / norm if norm else v, scaled)
+    return out
+
+
 def _both(cat, reviews, usage):
-    merged = features.fit_vectors(features.item_profiles(cat, reviews, usage)).vectors
     split = features.fit_vectors_from_reviews(cat, reviews, usage).vectors
-    return _arrays(merged), _arrays(split)
+    return _expected(features.item_profiles(cat, reviews, usage)), _arrays(split)
 
 
 @pytest.mark.parametrize("which", ["tiny", "odd", "small"])
@@ -61,23 +83,3 @@ def test_same_vectors_on_white_space_edges(spark):
     a2, b2 = _both(cat, None, None)
     for k in a2:
         assert np.allclose(a2[k], b2[k], atol=1e-12), k
-
-
-def test_plan_choice_gives_same_vectors(spark, odd_dir):
-    merged = _arrays(common.vectors(spark, odd_dir))
-    per_review = _arrays(common.vectors(spark, odd_dir, merged_text_limit=0))
-    assert merged.keys() == per_review.keys()
-    for k in merged:
-        assert np.allclose(merged[k], per_review[k], atol=1e-12), k
-
-
-def test_plan_choice_gives_same_idf(spark, odd_dir):
-    def table(limit=None):
-        kw = {} if limit is None else {"merged_text_limit": limit}
-        return {r["bucket"]: (r["doc_freq"], r["idf"]) for r in common.idf_weights(spark, odd_dir, **kw).collect()}
-
-    merged, per_review = table(), table(0)
-    assert merged.keys() == per_review.keys()
-    for b, (df, idf) in merged.items():
-        assert per_review[b][0] == df, b
-        assert abs(per_review[b][1] - idf) < 1e-12, b
