@@ -124,14 +124,15 @@ def score_chunk(texts: pa.Array, totals: np.ndarray, n_words: int, order: int, b
         raise ValueError("counts do not belong to these texts")
     sizes = np.diff(at)
     doc = np.repeat(np.arange(len(sizes)), sizes)
+    totals = np.append(totals, 0).astype(np.float64)  # the last place is for words without such an n-gram
     others = []  # how often each n-gram occurs in other documents
     for g in grams:
         place = np.searchsorted(found, g)
-        place[g == 0] = 0
+        place[g == 0] = len(found)
         # Codes of one document are counted by sorting (document, n-gram) pairs.
         pair = doc * (len(found) + 1) + place
         _, back, own = np.unique(pair, return_inverse=True, return_counts=True)
-        others.append(np.where(g > 0, totals[place].astype(np.float64) - own[back] if len(found) else 0, 0))
+        others.append(np.where(g > 0, totals[place] - own[back], 0))
     rest = n_words - sizes[doc]
     # Unknown words count as seen once among the other documents' words.
     score = np.log(np.maximum(others[0], 1) / np.maximum(rest, 1))
