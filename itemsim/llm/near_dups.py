@@ -35,6 +35,7 @@ POSITIONS = 128
 MISS_RATE = 1e-5
 FEW = 8  # texts under one key that are still paired with each other
 BLOCK_TEXTS = 1000
+BROADCAST_ROWS = 2_000_000  # two numbers a row; more rows than this are joined by a shuffle
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 EDGE_SCHEMA = "src long, dst long, tied boolean"
 
@@ -199,6 +200,12 @@ def linked_groups(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> np
     return group
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast if they are counted to be few, so that
+    a join with them leaves the texts where they are."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``src, dst`` edges that span the groups of linked texts within each
     family. ``members`` has ``doc_id, family``."""
@@ -222,7 +229,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, width: int, percent: in
             yield pa.RecordBatch.from_arrays([pa.array(ids[group[linked]]), pa.array(ids[linked])], ["src", "dst"])
 
     return (
-        docs.join(placed, "doc_id")
+        docs.join(broadcast_if_small(placed), "doc_id")
         .select("place", "doc_id", "text")
         .repartition("place")
         .sortWithinPartitions("place", "doc_id")
@@ -301,4 +308,4 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, position
 def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that are near copies of one with a smaller id."""
     dropped = near_duplicates(docs, width, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
