@@ -125,10 +125,15 @@ def fit_positive_unlabelled(
     """Minimise the risk by full gradient steps (Adam). While the estimated
     loss of bad texts is negative, steps lead back out of that overfitting.
     With ``non_negative`` off, web texts count as bad: the plain model."""
-    both = np.concatenate((trusted, web))
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-2
-    p, u = (((x - mean) / scale).clip(-8, 8) for x in (trusted, web))
-    w, first, second = (np.zeros(both.shape[1] + 1, np.float32) for _ in range(3))
+    n = len(trusted) + len(web)
+    mean = (trusted.sum(axis=0) + web.sum(axis=0)) / n
+    square = np.einsum("ij,ij->j", trusted, trusted) + np.einsum("ij,ij->j", web, web)
+    scale = np.sqrt(np.maximum(square / n - mean**2, 0)) + np.float32(1e-2)
+    p, u = trusted - mean, web - mean
+    for x in (p, u):  # in place: these are the largest arrays of the fit
+        x /= scale
+        np.clip(x, -8, 8, out=x)
+    w, first, second = (np.zeros(len(mean) + 1, np.float32) for _ in range(3))
     for step in range(1, STEPS + 1):
         good_p, good_u = (1 / (1 + np.exp(-(x @ w[:-1] + w[-1]).clip(-30, 30))) for x in (p, u))
         # Slopes of log(1 + exp(-m)) and log(1 + exp(m)) are score - 1 and score.
