@@ -30,7 +30,7 @@ from itemsim.session import scratch_path
 
 ORDER = 2
 BACKOFF = 0.4
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 LIST_SCHEMA = "chunk long, bucket int, grams binary, counts binary, doc_ids array<long>, text_keys array<long>"
 SCORE_SCHEMA = "doc_id long, text_key long, n_words long, n_backoffs long, log_score double"
 
