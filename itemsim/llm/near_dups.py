@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemsim.llm.fingerprints import mix
@@ -104,7 +104,8 @@ def key_edges(keys: np.ndarray, ids: np.ndarray, seen: int) -> tuple[np.ndarray,
     """Edges of rows sorted by key, without those among the first ``seen`` rows.
 
     Up to FEW texts of a key are paired; from the next one on, all texts of
-    the key are tied to its first. Returns sources, targets and the tied flag.
+    the key are tied to its first, the smallest id. Returns sources, targets
+    and the tied flag.
     """
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     head = np.repeat(starts, np.diff(starts, append=len(keys)))
@@ -141,7 +142,7 @@ def candidate_edges(keyed: DataFrame) -> DataFrame:
             first = int(np.searchsorted(keys, keys[-1]))
             keys, ids = keys[first : first + FEW + 1], ids[first : first + FEW + 1]
 
-    rows = keyed.repartition("key").sortWithinPartitions("key")
+    rows = keyed.repartition("key").sortWithinPartitions("key", "doc_id")
     return rows.mapInArrow(meet, EDGE_SCHEMA).groupBy("src", "dst").agg(F.max("tied").alias("tied"))
 
 
@@ -166,6 +167,17 @@ def near_signatures(edges: DataFrame, representatives: DataFrame, distance: int)
     )
 
 
+def fewer_edges(edges: DataFrame) -> DataFrame:
+    """Edges (``src`` below ``dst``) with the same components, but far fewer in
+    dense groups: each target keeps only its smallest source, to which its other
+    sources are tied too. A text has a bounded number of sources, as it has a
+    bounded number of keys."""
+    least = F.min("src").over(Window.partitionBy("dst"))
+    starred = edges.select("src", "dst", least.alias("least"))
+    ends = F.explode(F.array("src", "dst")).alias("dst")
+    return starred.select(F.col("least").alias("src"), ends).where("src < dst").distinct()
+
+
 def linked_groups(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first set of its group; sets are grouped over links of
     at least ``percent`` similarity.
@@ -283,7 +295,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, position
     signed = stored(signature_rows(docs, width, positions), "signatures")
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     alike = ["set_a", "set_b", "n_shingles"]
-    classes = sets.groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that adaptive execution may split the rows of a large class in the join.
+    classes = stored(sets.groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "classes")
     copies = stored(sets.select("doc_id", *alike).join(classes, alike).select("doc_id", "first_id"), "copies")
     heads = copies.select(F.col("first_id").alias("doc_id")).distinct()
     representatives = stored(
@@ -291,7 +304,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, position
     )
     edges = stored(candidate_edges(key_rows(representatives, distance)), "candidates")
     near = near_signatures(edges.where("not tied").select("src", "dst"), representatives, distance)
-    families = connected_components(near.unionByName(edges.where("tied").select("src", "dst")))
+    met = near.unionByName(edges.where("tied").select("src", "dst"))
+    families = connected_components(fewer_edges(met))
     members = families.select(F.col("node").alias("doc_id"), F.col("label").alias("family"))
     links = confirmed_links(docs.where("doc_id is not null"), members, width, percent)
     # Copies under different ids, and an id that repeats with other texts, are links too.

@@ -128,6 +128,21 @@ def test_keys_join_signatures_within_the_distance():
     assert (a == b).any(axis=1).all()
 
 
+def test_fewer_edges_keep_the_components(spark):
+    pairs = [(a, b) for a in range(12) for b in range(a + 1, 12) if a % 3 == b % 3] + [(20, 22), (21, 22), (21, 23)]
+    kept = near_dups.fewer_edges(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    assert len(kept) < len(pairs)
+
+    def groups(edges):
+        label = {x: x for e in edges for x in e}
+        for _ in label:
+            for a, b in edges:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    assert groups([tuple(e) for e in kept]) == groups(pairs)
+
+
 def test_packing_is_gapless_and_near_its_bound(spark):
     docs = frame(spark, [*ODD, *(sentence(i, 5 + 7 * i % 90) for i in range(150))])
     pieces = packing.token_pieces(docs, read_vocabulary("byte_bpe_50k.json"), end_id=2, capacity=256)
