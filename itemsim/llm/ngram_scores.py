@@ -31,8 +31,19 @@ from itemsim.session import scratch_path
 ORDER = 2
 BACKOFF = 0.4
 CHUNK_BYTES = 8 << 20
-LIST_SCHEMA = "chunk long, bucket int, grams binary, counts binary, doc_ids array<long>, text_keys array<long>"
-SCORE_SCHEMA = "doc_id long, text_key long, n_words long, n_backoffs long, log_score double"
+LIST_SCHEMA = "chunk long, bucket int, grams binary, counts binary, doc_id long, text string, n_words long"
+LIST_ARROW = pa.schema(
+    {
+        "chunk": pa.int64(),
+        "bucket": pa.int32(),
+        "grams": pa.binary(),
+        "counts": pa.binary(),
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "n_words": pa.int64(),
+    }
+)
+SCORE_SCHEMA = "doc_id long, n_words long, n_backoffs long, log_score double"
 
 
 def gram_codes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -55,42 +66,65 @@ def gram_codes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarra
     return joined, np.concatenate(([0], np.cumsum(np.concatenate(counts) if counts else [])))
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes regrouped by significance, so that the zeros of
+    small numbers lie together and compress to almost nothing."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``to_planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def chunk_lists(docs: DataFrame, order: int, buckets: int) -> DataFrame:
-    """The distinct n-grams and counts of each chunk by bucket, and one row
-    (bucket -1) that names its documents."""
+    """The distinct n-grams (as steps from one to the next) and counts of each
+    chunk by bucket, and the documents of the chunk (bucket -1)."""
 
-    def describe(chunk: int, ids: list, keys: list, texts: list[pa.Array]) -> pa.RecordBatch:
-        grams, _ = gram_codes(pa.concat_arrays(texts), order)
+    def describe(chunk: int, ids: list[pa.Array], texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        grams, at = gram_codes(pa.concat_arrays(texts), order)
         found, counts = np.unique(np.concatenate([g[g > 0] for g in grams]), return_counts=True)
         cuts = np.searchsorted(found, bucket_starts(buckets)).tolist() + [len(found)]
         parts = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-        n = len(parts)
-        return pa.RecordBatch.from_pydict(
-            {
-                "chunk": pa.array([chunk] * (n + 1), pa.int64()),
-                "bucket": pa.array([b for b, _, _ in parts] + [-1], pa.int32()),
-                "grams": pa.array([found[x:y].tobytes() for _, x, y in parts] + [None], pa.binary()),
-                "counts": pa.array([counts[x:y].astype(np.uint32).tobytes() for _, x, y in parts] + [None], pa.binary()),
-                "doc_ids": pa.array([None] * n + [ids], pa.list_(pa.int64())),
-                "text_keys": pa.array([None] * n + [keys], pa.list_(pa.int64())),
-            }
+
+        def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+            columns["chunk"] = pa.array(np.full(n, chunk, np.int64))
+            filled = [columns.get(f.name, pa.nulls(n, f.type)) for f in LIST_ARROW]
+            return pa.RecordBatch.from_arrays(filled, schema=LIST_ARROW)
+
+        steps = [to_planes(np.diff(found[x:y], prepend=np.uint64(0))) for _, x, y in parts]
+        yield rows(
+            len(parts),
+            bucket=pa.array([b for b, _, _ in parts], pa.int32()),
+            grams=pa.array(steps, pa.binary()),
+            counts=pa.array([to_planes(counts[x:y].astype(np.uint32)) for _, x, y in parts], pa.binary()),
         )
+        first = 0
+        for doc_ids, part in zip(ids, texts, strict=True):
+            n = len(part)
+            yield rows(
+                n,
+                bucket=pa.array(np.full(n, -1, np.int32)),
+                doc_id=doc_ids,
+                text=part.cast(pa.string()),
+                n_words=pa.array(np.diff(at[first : first + n + 1]).astype(np.int64)),
+            )
+            first += n
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
-        ids, keys, texts, held = [], [], [], 0
+        ids, texts, held = [], [], 0
         for batch in batches:
             for first, part in row_slices(batch.column("text")):
                 size = len(text_bytes(part)[0])
                 if texts and held + size > CHUNK_BYTES:
-                    yield describe(chunk, ids, keys, texts)
-                    chunk, ids, keys, texts, held = chunk + 1, [], [], [], 0
-                ids += batch.column("doc_id").slice(first, len(part)).to_pylist()
-                keys += batch.column("text_key").slice(first, len(part)).to_pylist()
+                    yield from describe(chunk, ids, texts)
+                    chunk, ids, texts, held = chunk + 1, [], [], 0
+                ids.append(batch.column("doc_id").slice(first, len(part)))
                 texts.append(part)
                 held += size
         if texts:
-            yield describe(chunk, ids, keys, texts)
+            yield from describe(chunk, ids, texts)
 
     return docs.mapInArrow(lists, LIST_SCHEMA)
 
@@ -104,12 +138,12 @@ def corpus_counts(lists: DataFrame) -> DataFrame:
     """``chunk, bucket, totals``: for each list the corpus-wide counts of its n-grams."""
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(rows["grams"]), np.uint64)
-        counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
+        grams = np.concatenate([np.cumsum(from_planes(g, np.uint64)) for g in rows["grams"]])
+        counts = np.concatenate([from_planes(c, np.uint32) for c in rows["counts"]])
         _, place = np.unique(grams, return_inverse=True)
         totals = np.bincount(place, counts)[place].astype(np.uint64)
         cuts = np.cumsum([len(g) // 8 for g in rows["grams"]])[:-1]
-        return rows[["chunk", "bucket"]].assign(totals=[t.tobytes() for t in np.split(totals, cuts)])
+        return rows[["chunk", "bucket"]].assign(totals=[to_planes(t) for t in np.split(totals, cuts)])
 
     rows = lists.where("bucket >= 0").select("chunk", "bucket", "grams", "counts")
     return rows.groupBy("bucket").applyInPandas(total, "chunk long, bucket int, totals binary")
@@ -151,43 +185,32 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     """``doc_id``, ``n_words``, ``n_backoffs`` (words scored with a shortened
     context), ``log_score`` (sum of natural logarithms) and ``mean_log_score``.
 
-    A null or empty text has no words, score 0 and no mean. Rows that repeat
-    both id and text give one row. Other columns are ignored.
+    A null or empty text has no words, score 0 and no mean. Repeated rows and
+    null ids are scored row by row. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "ngram-scores")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn(
-        "text_key", F.xxhash64("text")
-    )
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunk_lists(docs, order, buckets).write.parquet(f"{folder}/lists")
     lists = spark.read.schema(LIST_SCHEMA).parquet(f"{folder}/lists")
-    members = lists.where("bucket < 0").select("chunk", F.explode(F.arrays_zip("doc_ids", "text_keys")).alias("d"))
-    members = members.select("chunk", F.col("d.doc_ids").alias("doc_id"), F.col("d.text_keys").alias("text_key")).distinct()
-    words = F.sum(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")))
-    n_words = docs.agg(words).first()[0] or 0
+    members = lists.where("bucket < 0")
+    n_words = members.agg(F.sum("n_words")).first()[0] or 0
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         parts = answers.sort_by("bucket")["totals"].to_pylist()
-        totals = np.frombuffer(b"".join(parts), np.uint64)
+        totals = np.concatenate([np.zeros(0, np.uint64), *(from_planes(p, np.uint64) for p in parts)])
         texts = rows["text"].cast(pa.large_string()).combine_chunks()
         found = score_chunk(texts, totals, n_words, order, backoff)
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
-                "text_key": rows["text_key"],
                 "n_words": found[:, 0].astype(np.int64),
                 "n_backoffs": found[:, 1].astype(np.int64),
                 "log_score": found[:, 2],
             }
         )
 
-    same = [docs["doc_id"].eqNullSafe(members["doc_id"]), docs["text_key"] == members["text_key"]]
-    placed = docs.join(members, same).select("chunk", docs["doc_id"], docs["text_key"], "text")
-    scored = placed.groupBy("chunk").cogroup(corpus_counts(lists).groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
-    return (
-        scored.dropDuplicates(["doc_id", "text_key"])
-        .drop("text_key")
-        .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
-    )
+    placed = members.select("chunk", "doc_id", "text").groupBy("chunk")
+    scored = placed.cogroup(corpus_counts(lists).groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
+    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
