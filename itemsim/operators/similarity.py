@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import match_band, match_percent, price_label, rounded_score
+from itemsim.operators.catalog_stats import normal_title
 from itemsim.operators.tiles import top_depth
 
 RESULT_COLUMNS = [
@@ -72,6 +73,7 @@ def _seed_scalar(seed_rows: DataFrame) -> Column:
         .select(
             F.struct(
                 F.col("id").alias("id"),
+                F.col("row_ref").alias("row_ref"),
                 F.col("app_name").alias("title"),
                 vec.to_array(F.col("features")).alias("vec"),
             )
@@ -157,26 +159,48 @@ def recommend_by_id(vectors: DataFrame, item_id: str, k: int = 10) -> DataFrame:
     return _labelled(top)
 
 
-def seed_scores(vectors: DataFrame, item_id: str, text_slots: int = 3000) -> DataFrame:
-    """The full score column against one seed id, split into text and usage parts."""
-    seeds = vectors.where(F.col("id") == F.lit(item_id))
-    seed = _seed_scalar(seeds)
+def _split_scores(vectors: DataFrame, seeds: DataFrame, text_slots: int, extra: list[Column]) -> DataFrame:
+    """Every vectors row scored against the first of ``seeds``, split into text
+    and usage parts. ``extra`` columns are evaluated beside the seed."""
+    named = [c.alias(f"extra_{i}") for i, c in enumerate(extra)]
+    keep = ["row_ref", "id", "app_name"]
     vec = F.col("seed_vec")
     text = dot_with("features", vec, upto=text_slots)
     usage = slot_value("features", text_slots) * F.element_at(vec, text_slots + 1)
+    others = ["seed", *[f"extra_{i}" for i in range(len(extra))]]
     return (
-        vectors.select(seed.alias("seed"), "row_ref", "id", "app_name", "features")
+        vectors.select(_seed_scalar(seeds).alias("seed"), *named, *keep, "features")
         .where(F.col("seed").isNotNull())
-        .select(F.col("seed.vec").alias("seed_vec"), "row_ref", "id", "app_name", "features")
-        .select("row_ref", "id", "app_name", text.alias("text_score"), usage.alias("usage_score"))
-        .select(
-            "row_ref",
-            "id",
-            "app_name",
-            (F.col("text_score") + F.col("usage_score")).alias("score"),
-            "text_score",
-            "usage_score",
-        )
+        .select(F.col("seed.vec").alias("seed_vec"), *others, *keep, "features")
+        .select(*keep, text.alias("text_score"), usage.alias("usage_score"), *others)
+        .withColumn("score", F.col("text_score") + F.col("usage_score"))
+    )
+
+
+def seed_scores(vectors: DataFrame, item_id: str, text_slots: int = 3000) -> DataFrame:
+    """The full score column against one seed id, split into text and usage parts."""
+    seeds = vectors.where(F.col("id") == F.lit(item_id))
+    return _split_scores(vectors, seeds, text_slots, []).select(
+        "row_ref", "id", "app_name", "score", "text_score", "usage_score"
+    )
+
+
+def seed_scores_by_title(vectors: DataFrame, title: str, text_slots: int = 3000) -> DataFrame:
+    """As :func:`seed_scores` for the row that ``title`` stands for, with that
+    row's ``seed_ref`` and ``seed_id`` and how many rows share the title. An
+    unknown title gives no rows."""
+    seeds = vectors.where(F.col("app_name") == F.lit(title))
+    sharing = seeds.agg(F.count(F.lit(1))).scalar()
+    return _split_scores(vectors, seeds, text_slots, [sharing]).select(
+        "row_ref",
+        "id",
+        "app_name",
+        "score",
+        "text_score",
+        "usage_score",
+        F.col("seed.row_ref").alias("seed_ref"),
+        F.col("seed.id").alias("seed_id"),
+        F.col("extra_0").alias("titles_sharing"),
     )
 
 
@@ -196,6 +220,20 @@ def title_seeds(vectors: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def normal_title_seeds(vectors: DataFrame, titles: DataFrame) -> DataFrame:
+    """``norm, seed_title, seed_id, seed_ref``: for each distinct normal form of
+    ``titles`` that names a catalog row, its lowest id (then row_ref)."""
+    wanted = titles.select(normal_title("title").alias("norm")).where("norm <> ''").distinct()
+    rows = vectors.select(normal_title("app_name").alias("norm"), "id", "row_ref", "app_name")
+    best = rows.join(wanted, "norm").groupBy("norm").agg(F.min(F.struct("id", "row_ref", "app_name")).alias("s"))
+    return best.select(
+        "norm",
+        F.col("s.app_name").alias("seed_title"),
+        F.col("s.id").alias("seed_id"),
+        F.col("s.row_ref").alias("seed_ref"),
+    )
+
+
 def recommend_many(vectors: DataFrame, seeds: DataFrame, k: int = 10, **tiles) -> DataFrame:
     """:func:`recommend` for many seeds at once (``seed_title, seed_id, seed_ref``).
 
@@ -275,9 +313,10 @@ def user_recommendations(
 
     Each seed row is scored once for all of its users. A seed keeps as many
     candidates as its neediest user can lose to exclusions (k, plus the rows
-    of owned games, plus rows sharing the seed's title), so the per-user
-    filter is exact. Users then join their seed's list up to their own need,
-    a join whose size follows the library table, not users x catalog.
+    of owned games), so the per-user filter is exact. Rows sharing the seed's
+    title are skipped while scoring, however many they are. Users then join
+    their seed's list up to their own need, a join whose size follows the
+    library table, not users x catalog.
     """
     ids = catalog.select(F.col("id").alias("item_id")).distinct()
     owned = elements.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
@@ -290,26 +329,16 @@ def user_recommendations(
     )
     rows_per_id = vectors.groupBy(F.col("id").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
     owned_rows = owned.join(rows_per_id, "item_id").groupBy("user_id").agg(F.sum("n").alias("owned_rows"))
-    seed_rows = first_rows(vectors).join(
-        vectors.select(F.col("row_ref").alias("seed_ref"), F.col("app_name").alias("seed_title")),
-        "seed_ref",
-    )
-    title_rows = vectors.groupBy(F.col("app_name").alias("seed_title")).agg(
-        F.count(F.lit(1)).alias("title_rows")
-    )
     users = (
-        seeds.join(seed_rows.withColumnRenamed("id", "seed_id"), "seed_id")
-        .join(title_rows, "seed_title")
+        seeds.join(first_rows(vectors).withColumnRenamed("id", "seed_id"), "seed_id")
         .join(owned_rows, "user_id", "left")
-        .withColumn(
-            "need",
-            (F.lit(k) + F.coalesce("owned_rows", F.lit(0)) + F.col("title_rows")).cast("int"),
-        )
+        .withColumn("need", (F.lit(k) + F.coalesce("owned_rows", F.lit(0))).cast("int"))
     )
     depth = users.groupBy("seed_ref").agg(F.max("need").alias("depth"))
     seed_vecs = depth.join(
-        vectors.select(F.col("row_ref").alias("seed_ref"), "features"), "seed_ref"
-    ).select(F.col("seed_ref").alias("seed_key"), "features", "depth")
+        vectors.select(F.col("row_ref").alias("seed_ref"), F.col("app_name").alias("exclude_title"), "features"),
+        "seed_ref",
+    ).select(F.col("seed_ref").alias("seed_key"), "exclude_title", "features", "depth")
     top = top_depth(
         vectors,
         seed_vecs,
@@ -325,12 +354,11 @@ def user_recommendations(
         ),
     ).withColumnRenamed("seed_key", "seed_ref")
     wanted = users.select(
-        "user_id", "seed_id", "seed_ref", "seed_title", F.explode(F.sequence(F.lit(1), "need")).alias("pos")
+        "user_id", "seed_id", "seed_ref", F.explode(F.sequence(F.lit(1), "need")).alias("pos")
     )
     cand = (
         wanted.join(by_seed, ["seed_ref", "pos"])
         .join(owned.withColumnRenamed("item_id", "id"), ["user_id", "id"], "left_anti")
-        .where(F.col("app_name") != F.col("seed_title"))
     )
     w = Window.partitionBy("user_id").orderBy(rounded_score("score").desc(), "row_ref")
     return (

@@ -108,7 +108,8 @@ def cogroup_tiles(
 
 def top_depth_kernel(dim: int, item_cols: list[str], order_cols: list[str], out_cols: list[str]):
     """Per seed, the ``depth`` best items by (score rounded to 9 places desc,
-    ``order_cols`` asc), skipping the item named by ``exclude_ref``."""
+    ``order_cols`` asc), skipping the item named by ``exclude_ref`` and items
+    titled ``exclude_title``."""
 
     def kernel(items: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
         if items.empty or seeds.empty:
@@ -120,12 +121,15 @@ def top_depth_kernel(dim: int, item_cols: list[str], order_cols: list[str], out_
         refs = items["row_ref"].to_numpy()
         picked_seed, picked_row, picked_score = [], [], []
         excl = seeds["exclude_ref"].to_numpy() if "exclude_ref" in seeds else None
+        titles = items["app_name"].to_numpy() if "exclude_title" in seeds else None
         for j in range(len(seeds)):
             sc = scores[:, j]
             rs = np.round(sc, 9)
             valid = np.ones(len(sc), dtype=bool)
             if excl is not None and excl[j] is not None:
                 valid &= refs != excl[j]
+            if titles is not None:
+                valid &= titles != seeds["exclude_title"].iat[j]
             cand = np.flatnonzero(valid)
             depth = int(seeds["depth"].iat[j])
             if len(cand) > depth:
@@ -159,13 +163,14 @@ def top_depth(
     """Exact per-seed top-``depth`` by dot product, merged across item tiles.
 
     ``items``: ``row_ref`` plus ``item_cols`` and ``features``. ``seeds``:
-    ``seed_key``, ``features``, ``depth`` and optionally ``exclude_ref``.
+    ``seed_key``, ``features``, ``depth`` and optionally ``exclude_ref`` or
+    ``exclude_title`` (then ``item_cols`` has ``app_name``).
     Returns ``seed_key``, ``score`` and ``item_cols`` for at most ``depth``
     rows per seed; each seed keeps its best candidates over all tiles.
     """
     item_cols = list(dict.fromkeys(["row_ref", *item_cols, *order_cols]))
     it = items.select(*item_cols, *vector_columns("features", "f"))
-    seed_extra = ["exclude_ref"] if "exclude_ref" in seeds.columns else []
+    seed_extra = [c for c in ("exclude_ref", "exclude_title") if c in seeds.columns]
     sd = seeds.select(
         "seed_key", F.col("depth").cast("int").alias("depth"), *seed_extra, *vector_columns("features", "s")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itemsim.functions.scalars import price_label
 from itemsim.operators import features as feat
 from itemsim.operators import similarity as sim
+from itemsim.operators.catalog_stats import normal_title
 from itemsim.plans import common
 
 FLAGSHIP_TITLE = "Skyforge Arena"
@@ -67,6 +68,10 @@ def seed_scores(spark: SparkSession, data_dir: str, item_id: str = FLAGSHIP_ID)
     return sim.seed_scores(common.vectors(spark, data_dir), item_id)
 
 
+def seed_scores_by_title(spark: SparkSession, data_dir: str, title: str = FLAGSHIP_TITLE) -> DataFrame:
+    return sim.seed_scores_by_title(common.vectors(spark, data_dir), title)
+
+
 def recommend_batch(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     vectors = common.vectors(spark, data_dir, persist=True)
     requests = common.raw(spark, data_dir, common.TITLE_REQUESTS)
@@ -94,6 +99,21 @@ def request_recommendations(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
+def recommend_by_title_normalized(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every logged request whose title matches a catalog title but for case,
+    spaces and Unicode form, joined to the ranked results of that title."""
+    vectors = common.vectors(spark, data_dir, persist=True)
+    requests = common.raw(spark, data_dir, common.TITLE_REQUESTS)
+    seeds = sim.normal_title_seeds(vectors, requests)
+    results = sim.recommend_many(vectors, seeds.drop("norm"), k)
+    asked = requests.select("request_id", "user_id", "title", normal_title("title").alias("norm"))
+    return (
+        asked.join(seeds.select("norm", "seed_title"), "norm")
+        .join(results, "seed_title")
+        .select("request_id", "user_id", "title", *sim.RESULT_COLUMNS)
+    )
+
+
 def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return sim.all_items_top_k(common.vectors(spark, data_dir, persist=True), k)
 

@@ -53,6 +53,28 @@ def test_recommend_batch_matches_brute_force(spark, dataset):
     assert {t: sorted(v) for t, v in got.items()} == {t: v for t, v in want.items() if v}
 
 
+def test_scores_by_title_name_their_seed(dataset):
+    _, vectors, rows, mat = dataset
+    for title in ("Skyforge Arena", "Unknown Game"):
+        seeds = sorted((r["id"], r["row_ref"], i) for i, r in enumerate(rows) if r["app_name"] == title)
+        got = {r["row_ref"]: r for r in sim.seed_scores_by_title(vectors, title).collect()}
+        assert len(got) == (len(rows) if seeds else 0)
+        for r, score, text in zip(rows, *(m @ m[seeds[0][2]] for m in (mat, mat[:, :3000])) if seeds else ([], [])):
+            g = got[r["row_ref"]]
+            assert g["score"] == pytest.approx(score) and g["text_score"] == pytest.approx(text)
+            assert (g["seed_id"], g["seed_ref"], g["titles_sharing"]) == (*seeds[0][:2], len(seeds))
+    assert sim.seed_scores_by_title(vectors, "no such game").isEmpty()
+
+
+def test_titles_that_differ_by_typing_share_a_seed(spark, dataset):
+    _, vectors, rows, _ = dataset
+    titles = spark.createDataFrame([("  SKYFORGE   arena ",), ("Skyforge Arena",), ("",), (None,)], "title string")
+    (seed,) = sim.normal_title_seeds(vectors, titles).collect()
+    alike = [r for r in rows if " ".join(r["app_name"].lower().split()) == "skyforge arena"]
+    first = min(alike, key=lambda r: (r["id"], r["row_ref"]))
+    assert (seed["norm"], seed["seed_ref"], seed["seed_title"]) == ("skyforge arena", first["row_ref"], first["app_name"])
+
+
 def test_all_items_top_k_matches_brute_force(dataset):
     _, vectors, rows, mat = dataset
     s = mat @ mat.T
