@@ -111,6 +111,7 @@ def recommend_by_title_normalized(spark: SparkSession, data_dir: str, k: int = 1
         asked.join(seeds.select("norm", "seed_title"), "norm")
         .join(results, "seed_title")
         .select("request_id", "user_id", "title", *sim.RESULT_COLUMNS)
+        .drop("genres", "price")
     )
 
 
