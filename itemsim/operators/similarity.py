@@ -105,9 +105,11 @@ def _labelled(df: DataFrame) -> DataFrame:
 
 def _ranked_top(scored: DataFrame, n: int) -> DataFrame:
     """The ``n`` best rows with their rank; the limit runs before the ranking
-    window, so the window only ever sees ``n`` rows."""
-    top = scored.orderBy(*_order()).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_order())))
+    window, so the window only ever sees ``n`` rows. Rows that look alike in
+    every output column are told apart by row_ref."""
+    order = [*_order(), F.col("row_ref")]
+    top = scored.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def score_against_seed(vectors: DataFrame, seed_rows: DataFrame) -> DataFrame:
@@ -134,10 +136,13 @@ def score_against_seed(vectors: DataFrame, seed_rows: DataFrame) -> DataFrame:
 def recommend(vectors: DataFrame, title: str, k: int = 10) -> DataFrame:
     """Games like ``title``: the top k + 1 rows (seed included), then rows with
     the seed's title dropped; ranks keep their gaps, so 0 to k + 1 rows."""
-    seeds = vectors.where(F.col("app_name") == F.lit(title))
-    scored = score_against_seed(vectors, seeds)
-    top = _ranked_top(scored, k + 1).where(F.col("app_name") != F.lit(title))
-    return _labelled(top)
+    return _labelled(recommended_rows(vectors, title, k))
+
+
+def recommended_rows(vectors: DataFrame, title: str, k: int = 10) -> DataFrame:
+    """The rows that :func:`recommend` returns, with ``row_ref`` and ``features``."""
+    scored = score_against_seed(vectors, vectors.where(F.col("app_name") == F.lit(title)))
+    return _ranked_top(scored, k + 1).where(F.col("app_name") != F.lit(title))
 
 
 def recommend_exclude_first(vectors: DataFrame, title: str, k: int = 10) -> DataFrame:
@@ -305,6 +310,19 @@ def first_rows(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("row_ref").alias("seed_ref"))
 
 
+def most_played(catalog: DataFrame, elements: DataFrame) -> DataFrame:
+    """``user_id, seed_id``: the catalog game each user played most (ties: the
+    smaller id). Users who played none are left out."""
+    ids = catalog.select(F.col("id").alias("item_id")).distinct()
+    return (
+        elements.where(F.col("playtime") > 0)
+        .join(ids, "item_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.min(F.struct((-F.col("playtime")).alias("neg"), "item_id")).alias("s"))
+        .select("user_id", F.col("s.item_id").alias("seed_id"))
+    )
+
+
 def user_recommendations(
     vectors: DataFrame, catalog: DataFrame, elements: DataFrame, k: int = 10, **tiles
 ) -> DataFrame:
@@ -318,15 +336,8 @@ def user_recommendations(
     their seed's list up to their own need, a join whose size follows the
     library table, not users x catalog.
     """
-    ids = catalog.select(F.col("id").alias("item_id")).distinct()
     owned = elements.where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
-    seeds = (
-        elements.where(F.col("playtime") > 0)
-        .join(ids, "item_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.min(F.struct((-F.col("playtime")).alias("neg"), "item_id")).alias("s"))
-        .select("user_id", F.col("s.item_id").alias("seed_id"))
-    )
+    seeds = most_played(catalog, elements)
     rows_per_id = vectors.groupBy(F.col("id").alias("item_id")).agg(F.count(F.lit(1)).alias("n"))
     owned_rows = owned.join(rows_per_id, "item_id").groupBy("user_id").agg(F.sum("n").alias("owned_rows"))
     users = (

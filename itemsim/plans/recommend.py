@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions.scalars import price_label
+from itemsim.operators import evaluation
 from itemsim.operators import features as feat
 from itemsim.operators import similarity as sim
 from itemsim.operators.catalog_stats import normal_title
@@ -54,6 +55,18 @@ def recommend(spark: SparkSession, data_dir: str, title: str = FLAGSHIP_TITLE, k
     return sim.recommend(common.vectors(spark, data_dir), title, k)
 
 
+def recommend_explained(
+    spark: SparkSession, data_dir: str, title: str = FLAGSHIP_TITLE, k: int = 10
+) -> DataFrame:
+    return evaluation.explain(
+        common.vectors(spark, data_dir),
+        common.clean_catalog(spark, data_dir),
+        common.clean_reviews(spark, data_dir),
+        title,
+        k,
+    )
+
+
 def recommend_exclude_first(
     spark: SparkSession, data_dir: str, title: str = FLAGSHIP_TITLE, k: int = 10
 ) -> DataFrame:
