@@ -28,7 +28,7 @@ from itemsim.llm.fingerprints import mix
 from itemsim.llm.shingles import word_fingerprints
 from itemsim.session import scratch_path
 
-ORDER = 2
+ORDER = 5
 BACKOFF = 0.4
 CHUNK_BYTES = 8 << 20
 LIST_SCHEMA = "chunk long, bucket int, grams binary, counts binary, doc_id long, text string, n_words long"
@@ -185,7 +185,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     """``doc_id``, ``n_words``, ``n_backoffs`` (words scored with a shortened
     context), ``log_score`` (sum of natural logarithms) and ``mean_log_score``.
 
-    A null or empty text has no words, score 0 and no mean. Repeated rows and
+    ``order`` is the length of the longest n-grams: a word is scored after up to
+    ``order - 1`` words. A null or empty text has no words, score 0 and no mean. Repeated rows and
     null ids are scored row by row. Other columns are ignored.
     """
     spark = docs.sparkSession

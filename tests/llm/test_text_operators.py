@@ -158,16 +158,32 @@ def test_packing_is_gapless_and_near_its_bound(spark):
 
 def test_backoff_scores_leave_the_text_itself_out(spark):
     texts = [*ODD, *(sentence(i % 9, 40) for i in range(20))]
+    # Texts that share word runs of several lengths.
+    texts += ["a b c d e f", "a b c d e g", "x b c d e f", "y c d e f", "e f a b c", "f e d c b a"]
     words = [lowered(t) for t in texts]
-    single, pairs = Counter(w for x in words for w in x), Counter(p for x in words for p in zip(x, x[1:]))
-    rows = {r.doc_id: r for r in ngram_scores.backoff_scores(frame(spark, texts)).collect()}
-    for i, x in enumerate(words):
-        own, own_pairs, score = Counter(x), Counter(zip(x, x[1:])), 0.0
-        for before, w in zip([None, *x], x):
-            seen = pairs[before, w] - own_pairs[before, w]
-            alone = np.log(max(single[w] - own[w], 1) / (sum(single.values()) - len(x)))
-            score += np.log(seen / (single[before] - own[before])) if seen else alone + (before is not None) * np.log(0.4)
-        assert rows[i].n_words == len(x) and rows[i].log_score == pytest.approx(score)
+
+    def grams(x, order):
+        return Counter(tuple(x[i : i + n]) for n in range(1, order + 1) for i in range(len(x) - n + 1))
+
+    def check(found, order):
+        rows = {r.doc_id: r for r in found.collect()}
+        corpus = sum((grams(x, order) for x in words), Counter())
+        for i, x in enumerate(words):
+            own, score, shortened = grams(x, order), 0.0, 0
+            others = lambda gram: corpus[gram] - own[gram]
+            for j in range(len(x)):
+                longest = first = max(0, j - order + 1)
+                while first < j and not others(tuple(x[first : j + 1])):
+                    first += 1
+                gram = tuple(x[first : j + 1])
+                below = others(gram[:-1]) if first < j else sum(map(len, words)) - len(x)
+                score += (first - longest) * np.log(0.4) + np.log(max(others(gram), 1) / below)
+                shortened += first > longest
+            assert (rows[i].n_words, rows[i].n_backoffs) == (len(x), shortened)
+            assert rows[i].log_score == pytest.approx(score)
+
+    check(ngram_scores.backoff_scores(frame(spark, texts)), 5)
+    check(ngram_scores.backoff_scores(frame(spark, texts), order=2), 2)
 
 
 def test_classifier_learns_from_trusted_texts_only(spark, tmp_path):
