@@ -205,3 +205,23 @@ def test_approx_neighbours_recall_and_scores(dataset):
     }
     found = {(r["seed_ref"], r["row_ref"]) for r in got}
     assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_approx_neighbours_recall_over_many_small_tiles(dataset):
+    from itemsim.operators.approx_neighbours import approx_similar_items
+
+    _, vectors, rows, _ = dataset
+    found = {(r["seed_ref"], r["row_ref"]) for r in approx_similar_items(vectors, tile_rows=24, anchors=4).collect()}
+    exact = {(r["seed_ref"], r["row_ref"]) for r in sim.all_items_top_k(vectors).collect() if r["score"] >= 0.2}
+    assert len(exact & found) >= 0.9 * len(exact)
+
+
+def test_approx_neighbours_meet_inside_an_oversized_group(spark):
+    """Rows 2i and 2i + 1 are closest to each other in a group of near copies many tiles wide."""
+    from itemsim.operators.approx_neighbours import approx_similar_items
+
+    rows = [(f"r{i:03}", str(i), [1.0, *(1e-3 * (i // 2 == j) for j in range(40)), 0.0]) for i in range(80)]
+    features = vec.dense(F.col("f")).alias("features")
+    vectors = spark.createDataFrame(rows, "row_ref string, id string, f array<double>").select("row_ref", "id", features)
+    got = approx_similar_items(vectors, k=1, dim=42, tile_rows=8, anchors=1, bands=2).collect()
+    assert {int(r["seed_id"]): int(r["id"]) for r in got} == {i: i ^ 1 for i in range(80)}
