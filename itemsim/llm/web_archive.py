@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.llm.shared_files import open_folder
@@ -93,21 +93,25 @@ def frame_places(source) -> np.ndarray:
     return np.column_stack((np.cumsum(sizes[:, 0]) - sizes[:, 0], sizes))
 
 
+def payload_digest(payload: Column) -> Column:
+    return F.unhex(F.sha1(F.coalesce(payload.cast("string"), F.lit(""))))
+
+
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload a page with a smaller id has.
+    """``page_id, digest, refers_to`` of pages whose payload a page with a smaller id has.
 
     Only digests are grouped, and pages with a payload of their own are left
     out, so Spark can broadcast the result where it turns out small.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     digests = pages.where((F.octet_length(payload) >= least_bytes) & F.col("page_id").isNotNull()).select(
-        F.col("page_id").cast("long").alias("page_id"), F.unhex(F.sha1(payload)).alias("digest")
+        F.col("page_id").cast("long").alias("page_id"), payload_digest(F.col("html")).alias("digest")
     )
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     return (
         digests.join(first.where("n > 1"), "digest")
         .where("page_id <> refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct()
     )
 
@@ -176,7 +180,10 @@ def write_bundles(
         F.col("url").cast("string").alias("url"),
         F.col("html").cast("string").alias("html"),
     )
-    marked = rows.join(revisits(pages, least_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    # An id may repeat with another payload, so the id alone does not tell which row is a revisit.
+    digested = rows.withColumn("digest", payload_digest(F.col("html")))
+    marked = digested.join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
+    marked = marked.select("page_id", "url", "html", "refers_to")
     marked.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 

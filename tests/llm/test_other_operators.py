@@ -1,5 +1,6 @@
 """Vector search, web archives and chat rendering on small made-up rows."""
 
+import base64
 import hashlib
 
 import numpy as np
@@ -44,6 +45,17 @@ def test_archives_round_trip_and_stay_plain_zstandard(spark, tmp_path):
         assert text.startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, tmp_path):
+    pages = [(1, "u", "old"), (5, "u", "old"), (5, "u", "new"), (7, "u", "new")]
+    index = web_archive.write_bundles(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "b"))
+    rows = web_archive.read_records(spark, index, str(tmp_path / "b")).collect()
+    digest = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("old", "new")}
+    assert {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in rows} == {
+        (1, digest["old"], "response", None), (5, digest["old"], "revisit", 1),
+        (5, digest["new"], "response", None), (7, digest["new"], "revisit", 5),
+    }
+
+
 def test_every_participant_speaks_as_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yo"),
