@@ -48,8 +48,9 @@ class Node:
         self.length = float(np.linalg.norm(self.centre))
 
 
-def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
-    """A cover tree over the rows of ``points``, and the order its nodes refer to."""
+def cover_tree(points: np.ndarray, leaf: int = LEAF) -> tuple[Node, np.ndarray]:
+    """A cover tree over the rows of ``points``, and the order its nodes refer to.
+    Nodes of up to ``leaf`` rows are not split."""
     order = np.arange(len(points))
 
     def build(start: int, stop: int) -> Node:
@@ -57,7 +58,7 @@ def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
         centre = points[rows[0]]
         away = np.linalg.norm(points[rows] - centre, axis=1)
         node = Node(centre, float(away.max()), start, stop)
-        if stop - start <= LEAF or node.radius == 0:
+        if stop - start <= leaf or node.radius == 0:
             return node
         # Children cover their rows at half the radius; each takes what no earlier one covers.
         parts, rest = [], rows
@@ -67,7 +68,7 @@ def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
             rest = rest[~near]
             # Where rows lie too far apart to be covered by few balls, nodes
             # below would hold hardly any rows; one product of all is cheaper.
-            if len(parts) * LEAF > 4 * (stop - start):
+            if len(parts) * leaf > 4 * (stop - start):
                 return node
         order[start:stop] = np.concatenate(parts)
         for part in parts:
@@ -96,14 +97,20 @@ def _highest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, n
 
 
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    ids: np.ndarray,
+    data: np.ndarray,
+    k: int,
+    leaf: int = LEAF,
 ) -> pd.DataFrame:
     """Each query's best ``k`` rows of one block, its own row left out. Rows
     with a score under the query's floor may be missing."""
     # Products of whole numbers are exact in doubles up to 2**53.
     limit = np.abs(queries).max(initial=0) * np.abs(data).max(initial=0) * max(1, queries.shape[1])
     exact = (lambda x: x) if limit < 2**53 else (lambda x: x.astype(np.int64))
-    (query_root, query_order), (data_root, data_order) = cover_tree(queries), cover_tree(data)
+    (query_root, query_order), (data_root, data_order) = cover_tree(queries, leaf), cover_tree(data, leaf)
     query_ids, queries, floors = query_ids[query_order], queries[query_order], floors[query_order].copy()
     ids, data = ids[data_order], data[data_order]
     none = np.iinfo(np.int64).min
@@ -115,7 +122,7 @@ def search_block(
         rows, columns = slice(q.start, q.stop), slice(d.start, d.stop)
         if highest_product(q, d) < floors[rows].min():
             continue
-        split_query = q.children and (not d.children or q.stop - q.start > LEAF and q.radius >= d.radius)
+        split_query = q.children and (not d.children or q.stop - q.start > leaf and q.radius >= d.radius)
         if split_query:
             pending += [(child, d) for child in q.children]
         elif d.children:
@@ -150,7 +157,9 @@ def _matrix(codes: pa.Array) -> np.ndarray:
     return np.asarray(codes.flatten()).reshape(len(codes), -1).astype(np.float64)
 
 
-def exact_top_k(codes: DataFrame, is_query: Column, k: int, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def exact_top_k(
+    codes: DataFrame, is_query: Column, k: int, sample_rows: int = SAMPLE_ROWS, leaf: int = LEAF
+) -> DataFrame:
     """The ``k`` highest inner products of every query with all other rows.
 
     ``codes`` has ``vec_id`` and ``code`` (array of long) as ``whole_numbers``
@@ -158,7 +167,8 @@ def exact_top_k(codes: DataFrame, is_query: Column, k: int, sample_rows: int = S
     ``code`` tie, and ties go to smaller ids, so of many equal vectors only
     the ``k + 1`` smallest ids are candidates; all of them are still queries.
     Returns ``query_id, rank, vec_id, score``; a query with fewer other rows
-    has fewer results. An empty table gives an empty result.
+    has fewer results. An empty table gives an empty result. ``leaf`` is the
+    number of rows up to which tree nodes stay whole; it changes only the speed.
     """
     spark = codes.sparkSession
     among_equal = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
@@ -221,7 +231,7 @@ def exact_top_k(codes: DataFrame, is_query: Column, k: int, sample_rows: int = S
         (q_ids, q), (ids, d) = (
             (np.asarray(t["vec_id"]), _matrix(t["code"].combine_chunks())) for t in (asked, stored)
         )
-        found = search_block(q_ids, q, np.asarray(asked["floor"]), ids, d, k)
+        found = search_block(q_ids, q, np.asarray(asked["floor"]), ids, d, k, leaf)
         return pa.Table.from_pandas(found, schema=none.schema, preserve_index=False)
 
     none = pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})

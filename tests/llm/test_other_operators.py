@@ -28,6 +28,22 @@ def test_top_k_equals_brute_force(spark):
     assert cover_tree.exact_top_k(codes.where(F.lit(False)), F.lit(True), k=5).count() == 0
 
 
+def test_both_trees_split_and_prune_clustered_rows(monkeypatch):
+    rng = np.random.RandomState(3)
+    rows = np.floor(np.repeat(rng.normal(size=(12, 6)) * 500, 50, axis=0) + rng.normal(size=(600, 6)) * 4)
+    ids, asked = np.arange(600), np.arange(0, 600, 3)
+    assert all(cover_tree.cover_tree(x, leaf=16)[0].children for x in (rows, rows[asked]))
+    bounds, highest = [], cover_tree.highest_product
+    monkeypatch.setattr(cover_tree, "highest_product", lambda a, b: bounds.append(highest(a, b)) or bounds[-1])
+    scores = (rows[asked] @ rows.T).astype(int)
+    scores[np.arange(len(asked)), asked] = np.iinfo(int).min + 1
+    want = {(asked[q], i, s[i]) for q, s in enumerate(scores) for i in np.lexsort((ids, -s))[:5]}
+    found = cover_tree.search_block(asked, rows[asked], np.full(len(asked), -np.inf), ids, rows, 5, leaf=16)
+    assert set(found.itertuples(index=False, name=None)) == want
+    fifth = np.sort(scores, axis=1)[:, -5]
+    assert any(bound < fifth.min() for bound in bounds)
+
+
 def test_archives_round_trip_and_stay_plain_zstandard(spark, tmp_path):
     pages = [(1, "http://a/x y", "<p>é</p>"), (2, None, None), (3, "u", ""), (7, "u", "<p>é</p>"), (5, "u", "<p>é</p>")]
     table = spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, refers_to int")
