@@ -134,6 +134,12 @@ def bucket_starts(buckets: int) -> np.ndarray:
     return np.array([b * (1 << 64) // buckets for b in range(buckets)], np.uint64)
 
 
+def bucket_count(text_bytes: int) -> int:
+    """Two buckets for each chunk of text, so that one bucket's share of all
+    chunks stays about half the n-grams of one chunk, whatever the corpus size."""
+    return 2 * max(1, -(-text_bytes // CHUNK_BYTES))
+
+
 def corpus_counts(lists: DataFrame) -> DataFrame:
     """``chunk, bucket, totals``: for each list the corpus-wide counts of its n-grams."""
 
@@ -192,7 +198,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     spark = docs.sparkSession
     folder = scratch_path(spark, "ngram-scores")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     chunk_lists(docs, order, buckets).write.parquet(f"{folder}/lists")
     lists = spark.read.schema(LIST_SCHEMA).parquet(f"{folder}/lists")
     members = lists.where("bucket < 0")

@@ -186,6 +186,11 @@ def test_backoff_scores_leave_the_text_itself_out(spark):
     check(ngram_scores.backoff_scores(frame(spark, texts), order=2), 2)
 
 
+def test_count_buckets_follow_the_text_not_the_session():
+    chunk = ngram_scores.CHUNK_BYTES
+    assert [ngram_scores.bucket_count(n) for n in (0, 1, chunk, 1000 * chunk)] == [2, 2, 2, 2000]
+
+
 def test_classifier_learns_from_trusted_texts_only(spark, tmp_path):
     good = [sentence(i, 60).capitalize() + "." for i in range(150)]
     bad = [sentence(i, 60).upper().replace(" ", "!! ") for i in range(50)]
