@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from itemsim.operators import catalog_stats as cs
+from itemsim.operators import models
 from itemsim.operators.activity import library_elements, review_elements
 from itemsim.plans import common, neighbours, reports
 
@@ -27,6 +28,14 @@ def test_classifier_held_out_accuracy(spark, small_dir):
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_classifier_weighs_words_of_two_reviews(spark):
+    rows = [("fine game", 1.0), ("fine story", 1.0), ("dull game", 0.0), ("dull story", 0.0)]
+    reviews = spark.createDataFrame(rows, "review string, label double")
+    pipeline = models.classifier_pipeline(min_reviews=0)
+    pipeline.getStages()[-1].setRegParam(0.01)
+    assert all(r["prediction"] == r["label"] for r in pipeline.fit(reviews).transform(reviews).collect())
+
+
 def test_quantiles_within_rank_bounds(spark, small_dir):
     got = {r["item_id"]: r for r in reports.approx_playtime_quantiles(spark, small_dir).collect()}
     values = defaultdict(list)
