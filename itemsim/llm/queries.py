@@ -13,6 +13,7 @@ from itemsim.llm import (
     near_dups,
     ngram_scores,
     packing,
+    private_spans,
     quality_model,
     quality_rules,
     token_records,
@@ -94,3 +95,17 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All conversations, rendered from every participant's perspective."""
     return chat_perspectives.render_perspectives(read_table(spark, table_path(sf_dir, "conversations")))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    docs = read_table(spark, table_path(sf_dir, "documents"))
+    found = private_spans.find_private_spans(docs, scratch_path(spark, "private-spans"))
+    counts = [
+        F.size(F.filter("rules", lambda s, i=i: s.kind == i)).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(private_spans.KINDS)
+    ]
+    by_place = lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop"))
+    spans = F.array_sort(F.transform(F.concat("rules", "added"), by_place))
+    digest = F.sha2(private_spans.as_text(F.col("rules")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, private_spans.as_text(spans).alias("spans"))
