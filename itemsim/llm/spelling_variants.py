@@ -30,10 +30,9 @@ LETTER_GROUPS = ("eis", "nta", "rol", "hu", "dc", "mp", "gb", "fv", "wyk")
 KEY_GROUPS = 3
 BLOCK_WORDS = 20_000
 #: Pairs that are compared at once instead of descending further.
-LEAF_PAIRS = 4096
-#: Words shorter than this may change in their first and last END letters at once.
-END = 3
-SHORTEST = 2 * END + 1
+LEAF_PAIRS = 32_768
+#: One change can't touch both the first three and the last three letters of a word this long.
+SHORTEST = 7
 
 
 def word_counts(docs: DataFrame, shortest: int = 7, fewest: int = 2) -> DataFrame:
@@ -59,7 +58,8 @@ def allowed_steps() -> list[list[int]]:
 
 
 def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's counts of all groups, and its first and its last END letters as numbers."""
+    """Each word's counts of all groups, and its first and its last eight letters as
+    numbers whose highest byte is the outermost letter."""
     group = np.full(256, len(LETTER_GROUPS))
     for i, letters in enumerate(LETTER_GROUPS):
         group[[ord(x) for x in letters]] = i
@@ -68,24 +68,33 @@ def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     width = len(LETTER_GROUPS) + 1
     row = np.repeat(np.arange(len(words)) * width, sizes)
     counts = np.bincount(row + group[codes], minlength=len(words) * width).reshape(-1, width)
-    ends = np.cumsum(sizes)
-    place = 256 ** np.arange(END)
-    first, last = (codes[at[:, None] + np.arange(END)].astype(np.int64) @ place for at in (ends - sizes, ends - END))
+    first = np.array([w[:8].encode("latin-1") for w in words], "S8").view(">u8").astype(np.uint64)
+    last = np.array([w[:-9:-1].encode("latin-1") for w in words], "S8").view(">u8").astype(np.uint64)
     return counts.astype(np.int32), first, last
 
 
+def shared_letters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of eight letters are equal before the first difference."""
+    return 8 - np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), a ^ b, side="right")
+
+
 def close_pairs(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places (in ``asked`` and in ``words``) of all pairs that may be one letter
-    apart: counts within the budget, and the same first or last letters, since one
-    change can't touch both ends."""
+    apart: counts within the budget, and all letters but one shared from either end."""
     (a, a_first, a_last), (b, b_first, b_last) = letter_counts(asked), letter_counts(words)
     order = np.lexsort(b.T[::-1])
+    a_size, b_size = a.sum(axis=1), b.sum(axis=1)[order]
+    outer = np.uint64(40)  # leaves three letters
     b, b_first, b_last = b[order], b_first[order], b_last[order]
 
     def descend(level: int, lo: int, hi: int, q: np.ndarray, surplus: np.ndarray, deficit: np.ndarray):
         if level == b.shape[1] or (hi - lo) * len(q) <= LEAF_PAIRS:
-            near = (a_first[q, None] == b_first[lo:hi]) | (a_last[q, None] == b_last[lo:hi])
+            near = a_first[q, None] >> outer == b_first[lo:hi] >> outer
+            near |= a_last[q, None] >> outer == b_last[lo:hi] >> outer
             i, j = np.nonzero(near)
+            shared = shared_letters(a_first[q[i]], b_first[lo + j]) + shared_letters(a_last[q[i]], b_last[lo + j])
+            whole = shared >= np.minimum(np.maximum(a_size[q[i]], b_size[lo + j]) - 1, 16)
+            i, j = i[whole], j[whole]
             more = a[q[i], level:] - b[lo + j, level:]
             fits = (np.maximum(more, 0).sum(axis=1) <= surplus[i]) & (np.maximum(-more, 0).sum(axis=1) <= deficit[i])
             if fits.any():
