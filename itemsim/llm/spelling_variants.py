@@ -58,8 +58,8 @@ def allowed_steps() -> list[list[int]]:
 
 
 def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's counts of all groups, and its first and its last eight letters as
-    numbers whose highest byte is the outermost letter."""
+    """Each word's counts of all groups, and its first and its last sixteen letters as
+    two numbers each, whose highest byte is the outermost letter."""
     group = np.full(256, len(LETTER_GROUPS))
     for i, letters in enumerate(LETTER_GROUPS):
         group[[ord(x) for x in letters]] = i
@@ -68,14 +68,19 @@ def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     width = len(LETTER_GROUPS) + 1
     row = np.repeat(np.arange(len(words)) * width, sizes)
     counts = np.bincount(row + group[codes], minlength=len(words) * width).reshape(-1, width)
-    first = np.array([w[:8].encode("latin-1") for w in words], "S8").view(">u8").astype(np.uint64)
-    last = np.array([w[:-9:-1].encode("latin-1") for w in words], "S8").view(">u8").astype(np.uint64)
-    return counts.astype(np.int32), first, last
+    ends = ([w[:16] for w in words], [w[:-17:-1] for w in words])
+    first, last = (np.array([w.encode("latin-1") for w in e], "S16").view(">u8").astype(np.uint64) for e in ends)
+    return counts.astype(np.int32), first.reshape(-1, 2), last.reshape(-1, 2)
 
 
 def shared_letters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many of eight letters are equal before the first difference."""
-    return 8 - np.searchsorted(np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64), a ^ b, side="right")
+    """How many of sixteen letters are equal before the first difference."""
+    steps = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    differ = a ^ b
+    equal = 8 - np.searchsorted(steps, differ[:, 0], side="right")
+    on = np.flatnonzero(equal == 8)
+    equal[on] += 8 - np.searchsorted(steps, differ[on, 1], side="right")
+    return equal
 
 
 def close_pairs(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,11 +94,12 @@ def close_pairs(asked: list[str], words: list[str]) -> Iterator[tuple[np.ndarray
 
     def descend(level: int, lo: int, hi: int, q: np.ndarray, surplus: np.ndarray, deficit: np.ndarray):
         if level == b.shape[1] or (hi - lo) * len(q) <= LEAF_PAIRS:
-            near = a_first[q, None] >> outer == b_first[lo:hi] >> outer
-            near |= a_last[q, None] >> outer == b_last[lo:hi] >> outer
+            near = a_first[q, :1] >> outer == b_first[lo:hi, 0] >> outer
+            near |= a_last[q, :1] >> outer == b_last[lo:hi, 0] >> outer
             i, j = np.nonzero(near)
-            shared = shared_letters(a_first[q[i]], b_first[lo + j]) + shared_letters(a_last[q[i]], b_last[lo + j])
-            whole = shared >= np.minimum(np.maximum(a_size[q[i]], b_size[lo + j]) - 1, 16)
+            left = shared_letters(a_first[q[i]], b_first[lo + j])
+            right = shared_letters(a_last[q[i]], b_last[lo + j])
+            whole = (left + right >= np.maximum(a_size[q[i]], b_size[lo + j]) - 1) | (left == 16) | (right == 16)
             i, j = i[whole], j[whole]
             more = a[q[i], level:] - b[lo + j, level:]
             fits = (np.maximum(more, 0).sum(axis=1) <= surplus[i]) & (np.maximum(-more, 0).sum(axis=1) <= deficit[i])
