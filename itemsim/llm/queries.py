@@ -3,7 +3,7 @@ read the whole table, run the operator and return its full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.llm import (
@@ -101,10 +101,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     docs = read_table(spark, table_path(sf_dir, "documents"))
     found = private_spans.find_private_spans(docs, scratch_path(spark, "private-spans"))
-    counts = [
-        F.size(F.filter("rules", lambda s, i=i: s.kind == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(private_spans.KINDS)
-    ]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("rules", lambda s: s.kind == kind)).cast("long").alias(f"n_{private_spans.KINDS[kind]}")
+
+    counts = map(count_of, range(len(private_spans.KINDS)))
     by_place = lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop"))
     spans = F.array_sort(F.transform(F.concat("rules", "added"), by_place))
     digest = F.sha2(private_spans.as_text(F.col("rules")), 256).alias("base_sha256")

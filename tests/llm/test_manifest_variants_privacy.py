@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from itemsim.llm import hash_manifest, private_spans, spelling_variants
+from itemsim.llm import hash_manifest, private_spans, queries, spelling_variants
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -164,3 +164,13 @@ def test_field_adds_what_the_rules_miss_and_nothing_else(spark, tmp_path):
     assert all(rows[len(texts) + len(hidden) + i][1:] == ("", "") for i in range(len(clean)))
     assert not any(rows[i].added for i in range(len(texts)))
     assert private_spans.find_private_spans(docs.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_report_counts_the_rules_by_kind(spark, tmp_path):
+    texts = ["a@b.example c@d.example 1.2.3.4", "+1 (900) 555-2077 🙂 a@b.example", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.personal_data(spark, str(tmp_path)).collect())
+    assert [tuple(r)[1:5] for r in rows] == [(2, 1, 0, 0), (1, 0, 0, 1), (0, 0, 0, 0)]
+    first = "email:0:11,email:12:23,ip:24:31"
+    assert (rows[0].base_sha256, rows[0].spans) == (sha(first), first)
+    assert rows[1].spans == "phone:0:17,email:20:31" and rows[2].base_sha256 == sha("")
