@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from itemsim.functions import vectors as vec
 from itemsim.functions.scalars import match_band, match_percent, price_label, rounded_score
 from itemsim.operators.catalog_stats import normal_title
+from itemsim.operators.term_counts import Weights, term_counts, unit_texts
 from itemsim.operators.tiles import top_depth
 
 RESULT_COLUMNS = [
@@ -271,6 +272,36 @@ def recommend_many(vectors: DataFrame, seeds: DataFrame, k: int = 10, **tiles) -
     return _labelled(ranked)
 
 
+def text_vectors(texts: DataFrame, weights: Weights, num_buckets: int = 3000) -> DataFrame:
+    """``text, features``: each distinct text (``text``) in the feature space that
+    ``weights`` were fitted for, with no playtime. The weights stay as they are."""
+    none = F.lit(None).cast("string")
+    rows = texts.select("text").distinct().select(
+        F.col("text").alias("row_ref"), none.alias("id"), F.col("text").alias("app_name"), none.alias("genres"), none.alias("developer")
+    )
+    unit = unit_texts(term_counts(rows, None, num_buckets), weights)
+    features = vec.sparse(num_buckets + 1, F.col("e.bucket"), F.col("e.v"))
+    return unit.select(F.col("row_ref").alias("text"), features.alias("features"))
+
+
+def recommend_for_texts(
+    vectors: DataFrame, weights: Weights, requests: DataFrame, k: int = 10, **tiles
+) -> DataFrame:
+    """For each request (``request_id, title``), the ``k`` rows of ``vectors`` whose text is
+    closest to the typed title. Playtime plays no part, and rows that share no weighed
+    word with the title are left out, so a request can have fewer rows or none."""
+    asked = text_vectors(requests.select(F.col("title").alias("text")), weights)
+    seeds = asked.select(F.col("text").alias("seed_key"), "features", F.lit(k).alias("depth"))
+    top = top_depth(
+        vectors, seeds, dim=_dim(vectors), item_cols=["id", "app_name"], order_cols=["row_ref"], **tiles
+    ).where(rounded_score("score") > 0)
+    best_first = Window.partitionBy("seed_key").orderBy(rounded_score("score").desc(), "row_ref")
+    ranked = top.withColumn("rank", F.row_number().over(best_first).cast("int"))
+    return requests.join(ranked, F.col("title") == F.col("seed_key")).select(
+        "request_id", "title", "rank", "row_ref", "id", "app_name", "score"
+    )
+
+
 def _dim(vectors: DataFrame) -> int:
     """Vector width, read from the ML attribute metadata when present."""
     meta = vectors.schema["features"].metadata or {}

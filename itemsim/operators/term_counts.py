@@ -14,8 +14,8 @@ empty tokens of the whole text. So:
 * each catalog row's own part is counted the same way;
 * the empty tokens the whole text would lose at its end are subtracted from
   the empty token's bucket. They come from the last non-blank piece in text
-  order (the largest review, in binary order, that still has a letter after
-  cleaning) and the blank pieces after it, found with two aggregations.
+  order (the largest review, in binary order, that has a letter) and the blank
+  pieces after it, found with two small aggregations of their own.
 
 The sums equal the counts of the merged text exactly. IDF, normalisation and
 playtime scaling then run as aggregations over the (row, bucket) counts, with
@@ -28,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemsim.functions import vectors as vec
@@ -51,137 +51,69 @@ def _trailing_blank(clean) -> F.Column:
     )
 
 
-_TAG_TYPE = "array<struct<tag:int,b:int,s:string,n:double,k:string,kt:int,tok:bigint>>"
+ENTRIES = "array<struct<bucket:int,n:double>>"
 
 
-def _tagged_counts(text) -> F.Column:
-    """One struct per hashed bucket of a term-frequency vector (tag 0)."""
-    u = F.unwrap_udt(text)
-    return F.transform(
-        F.arrays_zip(u.indices, u.values),
-        lambda e: F.struct(
-            F.lit(0).alias("tag"),
-            e.getField("indices").alias("b"),
-            F.lit(None).cast("string").alias("s"),
-            e.getField("values").alias("n"),
-            F.lit(None).cast("string").alias("k"),
-            F.lit(None).cast("int").alias("kt"),
-            F.lit(None).cast("bigint").alias("tok"),
-        ),
+def _hashed(texts: DataFrame, num_buckets: int) -> DataFrame:
+    """Add ``entries``: the hashed term counts of ``clean``, trailing empties included."""
+    words = texts.withColumn("words", _split_all(F.col("clean")))
+    kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
+    tf = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(kept)
+    u = F.unwrap_udt("tf")
+    pair = lambda e: F.struct(e.getField("indices").alias("bucket"), e.getField("values").alias("n"))
+    return tf.withColumn("entries", F.transform(F.arrays_zip(u.indices, u.values), pair)).drop("words", "kept", "tf")
+
+
+def _empties_lost(reviews: DataFrame) -> DataFrame:
+    """``id``, ``last_trail`` and ``after``: empty tokens that an item's reviews would
+    lose at the end of its text. They end the last review with a letter (null if there
+    is none) and make up the reviews after it.
+
+    Only reviews without a letter are counted by text, so the counts of all other
+    reviews need no text in their aggregation.
+    """
+    letter = F.col("review").rlike("[A-Za-z]")
+    last = reviews.where(letter).groupBy("id").agg(F.max("review").alias("last"))
+    blank = reviews.where(~letter).groupBy("id", "review").agg(F.count(F.lit(1)).alias("copies"))
+    after = (
+        blank.join(last, "id", "left")
+        .where(F.col("last").isNull() | (F.col("review") > F.col("last")))
+        .groupBy("id")
+        .agg(F.sum(F.col("copies") * F.size(_split_all(clean_text("review")))).alias("after"))
     )
+    trail = last.select("id", _trailing_blank(clean_text("last")).alias("last_trail"))
+    return trail.join(after, "id", "full")
 
 
 def term_counts(
     rows: DataFrame, reviews: DataFrame | None, num_buckets: int = 3000
 ) -> DataFrame:
     """``row_ref, bucket, n``: the hashed term counts of each row's full
-    feature text (rows with ``row_ref, id, app_name, genres, developer``).
-
-    Every review is cleaned and hashed once. A single aggregation per id then
-    yields three things at once: bucket counts (tag 0), the last non-blank
-    review with its trailing white space and the total token count (tag 1),
-    and token counts of blank reviews per distinct text (tag 2), which are
-    the only ones that can follow the last non-blank review."""
+    feature text (rows with ``row_ref, id, app_name, genres, developer``)."""
     empty_bucket = HashingTF(numFeatures=num_buckets).indexOf("")
-    cat = rows.select(
-        "row_ref",
-        "id",
-        clean_text(F.concat_ws(" ", "app_name", "genres", "developer")).alias("clean"),
-    )
-    cat_tokens = StopWordsRemover(inputCol="words", outputCol="kept").transform(
-        cat.select("row_ref", "id", "clean", _split_all(F.col("clean")).alias("words"))
-    )
-    cat_tf = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(cat_tokens)
-    cat_part = cat_tf.select(
-        "row_ref",
-        "id",
-        _trailing_blank(F.col("clean")).alias("cat_trail"),
-        F.transform(
-            F.arrays_zip(F.unwrap_udt("tf").indices, F.unwrap_udt("tf").values),
-            lambda e: F.struct(e.getField("indices").alias("bucket"), e.getField("values").alias("n")),
-        ).alias("cat_entries"),
-    )
-
-    if reviews is None:
-        per_row = cat_part.select(
-            "row_ref",
-            F.concat(
-                "cat_entries",
-                F.array(F.struct(F.lit(empty_bucket).alias("bucket"), (-F.col("cat_trail")).cast("double").alias("n"))),
-            ).alias("entries"),
+    own_text = clean_text(F.concat_ws(" ", "app_name", "genres", "developer")).alias("clean")
+    per_row = _hashed(rows.select("row_ref", "id", own_text), num_buckets)
+    lost = _trailing_blank(F.col("clean"))
+    entries = F.col("entries")
+    if reviews is not None:
+        texts = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
+            F.col("item_id").alias("id"), "review"
         )
-        return _summed(per_row)
-
-    rev = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
-        F.col("item_id").alias("id"), F.col("review").alias("raw"), clean_text("review").alias("clean")
-    )
-    words = rev.select("id", "raw", "clean", _split_all(F.col("clean")).alias("words"))
-    kept = StopWordsRemover(inputCol="words", outputCol="kept").transform(words)
-    hashed = HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_buckets).transform(kept)
-    nonblank = F.col("clean").rlike(r"\S")
-    trail = _trailing_blank(F.col("clean"))
-    tokens = F.size("words").cast("bigint")
-    # Only the one meta row of a review carries its text key and counts, and
-    # only a blank review's row carries its raw text.
-    meta = F.struct(
-        F.lit(1).alias("tag"),
-        F.lit(None).cast("int").alias("b"),
-        F.lit(None).cast("string").alias("s"),
-        F.lit(None).cast("double").alias("n"),
-        F.when(nonblank, F.col("raw")).alias("k"),
-        trail.cast("int").alias("kt"),
-        tokens.alias("tok"),
-    )
-    blank = F.struct(
-        F.lit(2).alias("tag"),
-        F.lit(None).cast("int").alias("b"),
-        F.col("raw").alias("s"),
-        F.lit(None).cast("double").alias("n"),
-        F.lit(None).cast("string").alias("k"),
-        F.lit(None).cast("int").alias("kt"),
-        tokens.alias("tok"),
-    )
-    tagged = hashed.select(
-        "id",
-        F.explode(
-            F.concat(
-                _tagged_counts("tf"),
-                F.array(meta),
-                F.when(~nonblank, F.array(blank)).otherwise(F.array().cast(_TAG_TYPE)),
-            )
-        ).alias("t"),
-    )
-    agg = tagged.groupBy("id", F.col("t.tag").alias("tag"), F.col("t.b").alias("b"), F.col("t.s").alias("s")).agg(
-        F.sum("t.n").alias("n"),
-        F.max("t.k").alias("last"),
-        F.max_by("t.kt", "t.k").alias("last_trail"),
-        F.sum("t.tok").alias("tokens"),
-    )
-    rev_counts = agg.where(F.col("tag") == 0).select("id", F.struct(F.col("b").alias("bucket"), "n").alias("e"))
-    item_meta = agg.where(F.col("tag") == 1).select("id", "last", "last_trail", F.col("tokens").alias("all_tokens"))
-    blanks = agg.where(F.col("tag") == 2).select("id", F.col("s").alias("raw"), "tokens")
-    after = (
-        blanks.join(item_meta.select("id", "last"), "id")
-        .where(F.col("last").isNull() | (F.col("raw") > F.col("last")))
-        .groupBy("id")
-        .agg(F.sum("tokens").alias("after"))
-    )
-    rev_entries = rev_counts.groupBy("id").agg(F.collect_list("e").alias("rev_entries"))
-    per_item = item_meta.join(after, "id", "left").join(rev_entries, "id", "left")
-    t = (
-        F.when(F.col("last").isNotNull(), F.coalesce("after", F.lit(0)) + F.col("last_trail"))
-        .when(F.col("all_tokens").isNotNull(), F.col("all_tokens") + F.col("cat_trail"))
-        .otherwise(F.col("cat_trail"))
-    )
-    per_row = cat_part.join(per_item, "id", "left").select(
-        "row_ref",
-        F.concat(
-            "cat_entries",
-            F.coalesce("rev_entries", F.array().cast("array<struct<bucket:int,n:double>>")),
-            F.array(F.struct(F.lit(empty_bucket).alias("bucket"), (-t).cast("double").alias("n"))),
-        ).alias("entries"),
-    )
-    return _summed(per_row)
+        terms = _hashed(texts.select("id", clean_text("review").alias("clean")), num_buckets)
+        counts = (
+            # The outer form: for a plain explode, Spark would hash each text twice,
+            # first to skip those without a term.
+            terms.select("id", F.explode_outer("entries").alias("e"))
+            .groupBy("id", F.col("e.bucket").alias("bucket"))
+            .agg(F.sum("e.n").alias("n"))
+            .where(F.col("bucket").isNotNull())
+        )
+        of_item = counts.groupBy("id").agg(F.collect_list(F.struct("bucket", "n")).alias("of_reviews"))
+        per_row = per_row.join(of_item, "id", "left").join(_empties_lost(texts), "id", "left")
+        lost = F.coalesce("after", F.lit(0)) + F.coalesce("last_trail", lost)
+        entries = F.concat(entries, F.coalesce("of_reviews", F.array().cast(ENTRIES)))
+    correction = F.struct(F.lit(empty_bucket).alias("bucket"), (-lost).cast("double").alias("n"))
+    return _summed(per_row.select("row_ref", F.concat(entries, F.array(correction)).alias("entries")))
 
 
 def _summed(per_row: DataFrame) -> DataFrame:
@@ -196,11 +128,13 @@ def _summed(per_row: DataFrame) -> DataFrame:
 
 @dataclass
 class Weights:
-    """Fitted weights: IDF per used bucket and the playtime range."""
+    """Fitted weights: IDF per used bucket, the playtime range, and the IDF of a
+    bucket that no row uses."""
 
     idf: DataFrame
     low: Column
     high: Column
+    unused_idf: Column
 
 
 def fit_weights(rows: DataFrame, counts: DataFrame) -> Weights:
@@ -219,19 +153,38 @@ def fit_weights(rows: DataFrame, counts: DataFrame) -> Weights:
         "doc_freq",
         F.log((n_rows + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
     )
-    return Weights(idf, bounds.getField("lo"), bounds.getField("hi"))
+    return Weights(idf, bounds.getField("lo"), bounds.getField("hi"), F.log(n_rows + 1.0))
 
 
-def weigh(
-    rows: DataFrame, counts: DataFrame, weights: Weights, num_buckets: int = 3000
-) -> DataFrame:
-    """The vectors: TF-IDF of the counts, L2-normalised (sums in bucket order,
-    zero vectors stay zero), then min-max scaled playtime (0.5 when all
-    equal) in slot ``num_buckets``, as a sparse vector struct.
+def save_weights(rows: DataFrame, weights: Weights, path: str) -> None:
+    """The fitted IDF table, and the playtime range with the IDF of unused buckets, as two small Parquet tables."""
+    weights.idf.write.parquet(f"{path}/idf")
+    rows.agg(
+        weights.low.alias("low"), weights.high.alias("high"), weights.unused_idf.alias("unused_idf")
+    ).write.parquet(f"{path}/playtime")
+
+
+def load_weights(spark: SparkSession, path: str) -> Weights:
+    bounds = spark.read.parquet(f"{path}/playtime")
+    return Weights(
+        spark.read.parquet(f"{path}/idf"),
+        bounds.select("low").scalar(),
+        bounds.select("high").scalar(),
+        bounds.select("unused_idf").scalar(),
+    )
+
+
+def unit_texts(counts: DataFrame, weights: Weights) -> DataFrame:
+    """``row_ref, e``: the TF-IDF entries (``bucket, v``) of counted texts, ascending
+    by bucket and scaled to length 1 (a zero vector stays zero). The texts may be
+    other than those that the weights were fitted on.
 
-    The IDF table has at most ``num_buckets`` rows, so it is broadcast."""
-    tfidf = counts.join(F.broadcast(weights.idf.select("bucket", "idf")), "bucket").select(
-        "row_ref", "bucket", (F.col("n") * F.col("idf")).alias("v")
+    The IDF table has at most one row per bucket, so it is broadcast."""
+    known = F.broadcast(weights.idf.select("bucket", "idf"))
+    tfidf = (
+        counts.join(known, "bucket", "left")
+        .select("row_ref", "bucket", "n", "idf", weights.unused_idf.alias("unused"))
+        .select("row_ref", "bucket", (F.col("n") * F.coalesce("idf", "unused")).alias("v"))
     )
     per_row = tfidf.groupBy("row_ref").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "v"))).alias("e")
@@ -241,7 +194,7 @@ def weigh(
         "norm", F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x.getField("v") * x.getField("v")))
     )
     norm = F.col("norm")
-    text = per_row.select(
+    return per_row.select(
         "row_ref",
         F.filter(
             F.transform(
@@ -254,6 +207,15 @@ def weigh(
             lambda x: x.getField("v") != 0,
         ).alias("e"),
     )
+
+
+def weigh(
+    rows: DataFrame, counts: DataFrame, weights: Weights, num_buckets: int = 3000
+) -> DataFrame:
+    """The vectors: TF-IDF of the counts, L2-normalised (sums in bucket order,
+    zero vectors stay zero), then min-max scaled playtime (0.5 when all
+    equal) in slot ``num_buckets``, as a sparse vector struct."""
+    text = unit_texts(counts, weights)
     lo, hi = weights.low, weights.high
     scaled = F.when(hi == lo, F.lit(0.5)).otherwise((F.col("avg_playtime") - lo) / (hi - lo))
     joined = rows.join(text, "row_ref", "left").withColumn("scaled", scaled)

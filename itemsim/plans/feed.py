@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemsim.operators.time_joins import daily_peaks, with_latest_before
 from itemsim.plans import common
 from itemsim.session import scratch_path
 from itemsim.sources.tables import table_path
@@ -75,6 +76,27 @@ def feed_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.user_sessions(_landed(spark, data_dir))
 
 
+def peak_concurrent_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most reviewers active at the same moment, for each day of the feed."""
+    sessions = fs.user_sessions(_landed(spark, data_dir)).where(F.col("user_id").isNotNull())
+    return daily_peaks(sessions, "session_start", "session_end")
+
+
+def request_last_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title request with the last live review that its user posted before it."""
+    requests = common.raw(spark, data_dir, common.TITLE_REQUESTS).select("request_id", "user_id", "title", "requested_at")
+    events = common.raw(spark, data_dir, common.REVIEW_FEED).select(
+        "user_id", "event_id", "item_id", "recommend", "posted_at"
+    )
+    found = with_latest_before(requests, events, "user_id", "requested_at", "posted_at", "event_id")
+    passed = F.unix_micros("requested_at") - F.unix_micros("latest.posted_at")
+    return found.select(
+        *requests.columns,
+        *[F.col(f"latest.{c}") for c in ("event_id", "item_id", "recommend", "posted_at")],
+        F.floor(passed / 1_000_000).alias("seconds_since"),
+    )
+
+
 def feed_merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged review text per game, upserted as feed batches arrive."""
     dump = common.clean_reviews(spark, data_dir)

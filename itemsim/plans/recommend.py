@@ -9,8 +9,10 @@ from itemsim.functions.scalars import price_label
 from itemsim.operators import evaluation
 from itemsim.operators import features as feat
 from itemsim.operators import similarity as sim
-from itemsim.operators.catalog_stats import normal_title
+from itemsim.operators.catalog_stats import normal_title, resolve_requests_normalized
+from itemsim.operators.term_counts import fit_weights, load_weights, save_weights, term_counts, weigh
 from itemsim.plans import common
+from itemsim.session import scratch_path
 
 FLAGSHIP_TITLE = "Skyforge Arena"
 FLAGSHIP_ID = "3070"
@@ -128,6 +130,22 @@ def recommend_by_title_normalized(spark: SparkSession, data_dir: str, k: int = 1
     )
 
 
+def unmatched_request_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Requests whose title names no game, answered with the games whose text is
+    closest to the typed words."""
+    catalog = common.clean_catalog(spark, data_dir)
+    requests = common.raw(spark, data_dir, common.TITLE_REQUESTS).select("request_id", "title")
+    found = resolve_requests_normalized(catalog, requests).where(F.col("seed_id").isNotNull())
+    unmatched = requests.where(F.col("title").rlike("[A-Za-z]")).join(found, "request_id", "left_anti")
+    folder = scratch_path(spark, "catalog-texts")
+    rows = feat.usage_rows(catalog)
+    term_counts(rows, common.clean_reviews(spark, data_dir)).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    save_weights(rows, fit_weights(rows, counts), f"{folder}/weights")
+    weights = load_weights(spark, f"{folder}/weights")
+    return sim.recommend_for_texts(weigh(rows, counts, weights), weights, unmatched, k)
+
+
 def all_items_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return sim.all_items_top_k(common.vectors(spark, data_dir, persist=True), k)
 

@@ -24,7 +24,7 @@ def _expected(profiles):
     hashing = HashingTF(numFeatures=3000)
     rows = {r["row_ref"]: r["avg_playtime"] for r in features.with_row_ref(profiles).collect()}
     counts = {ref: np.zeros(3000) for ref in rows}
-    bucket = {t: hashing.indexOf(t) for ts in words.values() for t in ts}
+    bucket = {t: hashing.indexOf(t) for t in set().union(*words.values())}
     for ref, tokens in words.items():
         np.add.at(counts[ref], [bucket[t] for t in tokens], 1)
     df = sum((c > 0).astype(int) for c in counts.values())
