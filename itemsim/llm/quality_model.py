@@ -77,7 +77,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     twice = np.bincount(of_word[1:][(words[1:] == words[:-1]) & (of_word[1:] == of_word[:-1])], minlength=n)
     some = np.maximum(n_words, 1)
     out[:, -5:] = np.stack(
-        [repeated / some, twice / some, sizes / some / 20, np.log1p(n_words) / 10, n_words < 20], axis=1
+        [repeated / some, twice / some, np.log1p(sizes / some) / 5, np.log1p(n_words) / 10, n_words < 20], axis=1
     )
     return out
 
