@@ -136,43 +136,49 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_json: str, end_i
     return spark.read.schema(INDEX_SCHEMA).parquet(index)
 
 
+def _stored_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[dict[str, list]]:
+    """The records of index rows, a bounded span of a file at a time: columns
+    ``doc_id``, ``shard``, ``first_token`` and ``ids`` (little-endian uint32)."""
+    library_encoder.cache_clear()  # a worker that wrote records may still hold its tokenizer's tables
+    system, path = open_folder(folder)
+    name, source = None, None
+    for batch in batches:
+        rows = batch.to_pydict()
+        places = list(zip(rows["file"], rows["offset"], rows["size"], strict=True))
+        start = 0
+        while start < len(places):
+            # Neighbouring records are fetched by one read.
+            file, begin, size = places[start]
+            stop, end = start + 1, begin + size
+            while stop < len(places) and places[stop][:2] == (file, end) and end - begin < READ_SPAN:
+                end += places[stop][2]
+                stop += 1
+            if file != name:
+                name, source = file, system.open_input_file(f"{path}/{file}")
+            span = memoryview(source.read_at(end - begin, begin))
+            payloads = unframe_records([span[o - begin : o - begin + s] for _, o, s in places[start:stop]])
+            docs = [struct.unpack("<q", p[:8])[0] for p in payloads]
+            yield {
+                "doc_id": [None if d == NULL_ID else d for d in docs],
+                "shard": rows["shard"][start:stop],
+                "first_token": rows["first_token"][start:stop],
+                "ids": [
+                    np.frombuffer(p[8:], f"<u{w}").astype("<u4").tobytes()
+                    for p, w in zip(payloads, rows["id_bytes"][start:stop], strict=True)
+                ],
+            }
+            start = stop
+
+
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` name: ``doc_id``, ``shard``,
     ``first_token`` and ``ids`` (little-endian uint32). Lengths and checksums
     are verified. Any subset and order of index rows may be read."""
+    types = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("first_token", pa.int64()), ("ids", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = open_folder(folder)
-        name, source = None, None
-        for batch in batches:
-            rows = batch.to_pydict()
-            places = list(zip(rows["file"], rows["offset"], rows["size"], strict=True))
-            start = 0
-            while start < len(places):
-                # Neighbouring records are fetched by one read.
-                file, begin, size = places[start]
-                stop, end = start + 1, begin + size
-                while stop < len(places) and places[stop][:2] == (file, end) and end - begin < READ_SPAN:
-                    end += places[stop][2]
-                    stop += 1
-                if file != name:
-                    name, source = file, system.open_input_file(f"{path}/{file}")
-                span = memoryview(source.read_at(end - begin, begin))
-                payloads = unframe_records([span[o - begin : o - begin + s] for _, o, s in places[start:stop]])
-                ids = [
-                    np.frombuffer(p[8:], f"<u{w}").astype("<u4").tobytes()
-                    for p, w in zip(payloads, rows["id_bytes"][start:stop], strict=True)
-                ]
-                docs = [struct.unpack("<q", p[:8])[0] for p in payloads]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": pa.array([None if d == NULL_ID else d for d in docs], pa.int64()),
-                        "shard": pa.array(rows["shard"][start:stop], pa.int32()),
-                        "first_token": pa.array(rows["first_token"][start:stop], pa.int64()),
-                        "ids": pa.array(ids, pa.binary()),
-                    }
-                )
-                start = stop
+        for records in _stored_records(batches, folder):
+            yield pa.RecordBatch.from_pydict(records, schema=types)
 
     return index.mapInArrow(read, RECORD_SCHEMA)
 
@@ -188,23 +194,19 @@ def record_digests(spark: SparkSession, index: DataFrame, folder: str) -> DataFr
     """Read all records back: ``doc_id``, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids_crc32`` (of its ids as little-endian uint32)."""
 
+    types = pa.schema(
+        [("doc_id", pa.int64()), ("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
+    )
+
+    # Read and digested in one step: a second one would need another Python worker for each core.
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "shard": batch.column("shard"),
-                    "first_token": batch.column("first_token"),
-                    "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
-                }
-            )
+        for records in _stored_records(batches, folder):
+            ids = records.pop("ids")
+            records |= {"n_tokens": [len(x) // 4 for x in ids], "ids_crc32": [zlib.crc32(x) for x in ids]}
+            yield pa.RecordBatch.from_pydict(records, schema=types)
 
     spread = index.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
-    read = read_token_records(spread, folder).mapInArrow(
-        digest, "doc_id long, shard int, first_token long, n_tokens long, ids_crc32 long"
-    )
+    read = spread.mapInArrow(digest, "doc_id long, shard int, first_token long, n_tokens long, ids_crc32 long")
     # One row per file of records, so the broadcast side stays small.
     return read.join(F.broadcast(shard_starts(index)), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32"

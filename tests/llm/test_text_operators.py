@@ -70,6 +70,8 @@ def test_records_round_trip_and_notice_damage(spark, tmp_path):
     rows = sorted(token_records.record_digests(spark, index, folder).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted([0, *range(len(ODD))])
     assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
+    read = token_records.read_token_records(index, folder).collect()
+    assert {(r.doc_id, zlib.crc32(r.ids)) for r in read} == {(r.doc_id, r.ids_crc32) for r in rows}
     end_only = zlib.crc32(np.array([2], "<u4").tobytes())
     assert (rows[2].n_tokens, rows[2].ids_crc32) == (1, end_only)  # the empty text
     record = bytearray(token_records.frame_records([b"12345678"])[0])
@@ -204,6 +206,18 @@ def test_classifier_learns_from_trusted_texts_only(spark, tmp_path):
     assert {r.score for r in alone.select("score").distinct().collect()} == {0.5}
 
 
+def test_one_enormous_word_changes_no_other_verdict(spark, tmp_path):
+    texts = [sentence(i, 60) for i in range(150)] + [sentence(i, 60).upper().replace(" ", "!! ") for i in range(50)]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 150, 2)], "doc_id long, quality int")
+    plain, odd = frame(spark, texts), frame(spark, [*texts, "x" * 2_000_000])
+    before = quality_model.score_quality(plain, labels, str(tmp_path / "a")).collect()
+    after = quality_model.score_quality(odd, labels, str(tmp_path / "b")).collect()
+    assert {(r.doc_id, r.predicted) for r in before} == {(r.doc_id, r.predicted) for r in after if r.doc_id < 200}
+    assert len(after) == 201 and all(0 <= r.score <= 1 for r in after)
+    kept = quality_model.keep_good_texts(odd, labels, str(tmp_path / "c")).where("doc_id < 200").select("doc_id")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in before if r.predicted}
+
+
 def test_empty_tables(spark, tmp_path):
     none = frame(spark, ["x"]).where(F.lit(False))
     vocabulary = read_vocabulary("byte_bpe_50k.json")
