@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from itemsim.llm.small_sides import broadcast_if_small
 
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-BLOCK_RUNS = 512
+BLOCK_RUNS = 32
 #: monotonically_increasing_id() counts a partition's rows from partition << 33.
 PARTITION_SHIFT = 33
 PROOF_TYPE = "array<struct<before:string,after:string>>"
