@@ -11,6 +11,10 @@ text. The share is estimated first: among texts that a plain trusted-against-web
 model scores highest, hardly any are bad, so the ratio of both kinds' shares
 there bounds it from above.
 
+The fit covers all web text: batches drawn at random from the whole table are
+fitted side by side, each against the same trusted texts, and their weights are
+averaged. Work grows with the table, the memory of a task doesn't.
+
 Features are shares of character-class pairs and a few repetition measures, so
 they describe how a text is written, not what it is about.
 """
@@ -28,12 +32,15 @@ from pyspark.sql import functions as F
 from itemsim.llm.chunk_encoding import row_slices, text_bytes
 from itemsim.llm.shingles import word_fingerprints
 
-# Rows of each kind that the model is fitted on; the prior uses all rows.
-FIT_ROWS = 20_000
+# Trusted texts that the model learns from, at most. Unlabelled texts have no such bound.
+TRUSTED_ROWS = 20_000
+# Unlabelled texts that one task fits at a time.
+BATCH_ROWS = 20_000
 BINS = 1000
 STEPS = 200
 KEPT_SCORE = 0.3
 FEATURE_SCHEMA = "doc_id long, features binary"
+AVERAGES_SCHEMA = "n long, averages array<double>"
 
 # Classes of bytes: characters that a class lists, then ranges, then the rest.
 CLASSES = (" ", "\n", "\t\r\v\f", ".", ",;:", "!", "?", "'\"`", "-_/\\", "()[]{}", "#*$%&", "|<>", "@=+~^")
@@ -119,16 +126,46 @@ class LinearModel:
         return 1 / (1 + np.exp(-margin.clip(-30, 30)))
 
 
+def averages_row(n: int, averages: np.ndarray) -> dict[str, pa.Array]:
+    """One row of AVERAGES_SCHEMA: averages over ``n`` rows."""
+    return {"n": pa.array([n], pa.int64()), "averages": pa.array([averages.astype(np.float64)], pa.list_(pa.float64()))}
+
+
+def overall_averages(parts: DataFrame) -> np.ndarray:
+    """Averages over all rows, from those over disjoint parts of them (``n, averages``)."""
+    rows = parts.select("n", F.posexplode("averages").alias("at", "average")).groupBy("at")
+    return np.array([r[1] for r in rows.agg(F.sum(F.col("n") * F.col("average")) / F.sum("n")).orderBy("at").collect()])
+
+
+def feature_scale(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and spread of each feature over all rows."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = 0, np.zeros(2 * N_FEATURES)
+        for batch in batches:
+            x = _matrix(batch.column("features"))
+            n += len(x)
+            sums += np.concatenate((x.sum(axis=0, dtype=np.float64), np.einsum("ij,ij->j", x, x)))
+        if n:
+            yield pa.RecordBatch.from_pydict(averages_row(n, sums / n))
+
+    mean, square = overall_averages(features.select("features").mapInArrow(moments, AVERAGES_SCHEMA)).reshape(2, -1)
+    spread = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-2
+    return mean.astype(np.float32), spread.astype(np.float32)
+
+
 def fit_positive_unlabelled(
-    trusted: np.ndarray, web: np.ndarray, prior: float, non_negative: bool = True, penalty: float = 1e-2
+    trusted: np.ndarray,
+    web: np.ndarray,
+    prior: float,
+    mean: np.ndarray,
+    scale: np.ndarray,
+    non_negative: bool = True,
+    penalty: float = 1e-2,
 ) -> LinearModel:
     """Minimise the risk by full gradient steps (Adam). While the estimated
     loss of bad texts is negative, steps lead back out of that overfitting.
     With ``non_negative`` off, web texts count as bad: the plain model."""
-    n = len(trusted) + len(web)
-    mean = (trusted.sum(axis=0) + web.sum(axis=0)) / n
-    square = np.einsum("ij,ij->j", trusted, trusted) + np.einsum("ij,ij->j", web, web)
-    scale = np.sqrt(np.maximum(square / n - mean**2, 0)) + np.float32(1e-2)
     p, u = trusted - mean, web - mean
     for x in (p, u):  # in place: these are the largest arrays of the fit
         x /= scale
@@ -186,24 +223,40 @@ def class_prior(scored: DataFrame) -> float:
     return float(np.clip(above[usable][at] / trusted_above[usable][at], 0.05, 0.95))
 
 
-def fit_quality_model(features: DataFrame, trusted: DataFrame, fit_rows: int = FIT_ROWS) -> LinearModel | None:
+def fit_quality_model(
+    features: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS, batch_rows: int = BATCH_ROWS
+) -> LinearModel | None:
     """Fit on feature rows and the ids of trusted good texts (``doc_id``).
 
-    At most ``fit_rows`` rows of each kind, drawn by a hash of their id, reach
-    the gradient steps; the prior is estimated over all rows. None if there is
-    no trusted text to learn from.
+    At most ``trusted_rows`` trusted texts, drawn by a hash of their id, are
+    learned from. All feature rows are, in random batches of about
+    ``batch_rows``. None if there is no trusted text to learn from.
     """
-    drawn = lambda rows, seed: _matrix(
-        rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(fit_rows).select("features").toArrow()["features"]
-    )
+    spark = features.sparkSession
     trusted = trusted.select("doc_id").distinct()
-    good, web = drawn(features.join(trusted, "doc_id", "left_semi"), 1), drawn(features, 2)
+    drawn = features.join(trusted, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
+    good = _matrix(drawn.select("features").toArrow()["features"])
     if not len(good):
         return None
-    plain = fit_positive_unlabelled(good, web, 0.5, non_negative=False)
-    marked = score_rows(features, plain).join(trusted.withColumn("known", F.lit(True)), "doc_id", "left")
+    mean, scale = feature_scale(features)
+    shared = spark.sparkContext.broadcast(good)
+    batches = -(-features.count() // batch_rows)
+    # Places of rows in the stored table, not ids, deal the batches: ids may repeat.
+    batch = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches)).alias("batch")
+
+    def fit(prior: float, non_negative: bool) -> LinearModel:
+        def fit_batch(rows: pa.Table) -> pa.Table:
+            web = _matrix(rows["features"])
+            model = fit_positive_unlabelled(shared.value, web, prior, mean, scale, non_negative)
+            return pa.table(averages_row(len(web), np.append(model.weights, model.bias)))
+
+        fitted = features.select(batch, "features").groupBy("batch").applyInArrow(fit_batch, AVERAGES_SCHEMA)
+        weights = overall_averages(fitted).astype(np.float32)
+        return LinearModel(mean, scale, weights[:-1], float(weights[-1]))
+
+    marked = score_rows(features, fit(0.5, False)).join(trusted.withColumn("known", F.lit(True)), "doc_id", "left")
     prior = class_prior(marked.select("score", F.coalesce("known", F.lit(False)).alias("trusted")))
-    return fit_positive_unlabelled(good, web, prior)
+    return fit(prior, True)
 
 
 def held_out(folds: int = 5) -> Column:
@@ -216,7 +269,7 @@ def trusted_texts(labels: DataFrame) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~held_out()).select("doc_id")
 
 
-def keep_good_texts(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int = FIT_ROWS) -> DataFrame:
+def keep_good_texts(docs: DataFrame, labels: DataFrame, folder: str, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """The rows of ``docs`` whose score reaches KEPT_SCORE, with all their columns.
 
     The model is fitted as in ``score_quality`` and then applied to each row in
@@ -225,7 +278,7 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: i
     spark = docs.sparkSession
     feature_rows(docs).write.parquet(f"{folder}/features")
     features = spark.read.schema(FEATURE_SCHEMA).parquet(f"{folder}/features")
-    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), fit_rows)
+    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), trusted_rows)
     if model is None:
         return docs
     shared = spark.sparkContext.broadcast(model)
@@ -239,7 +292,7 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: i
     return docs.mapInArrow(keep, docs.schema)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, folder: str, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document.
 
     Trusted texts are those that ``labels`` (``doc_id, quality``) gives quality
@@ -251,7 +304,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folder: str, fit_rows: int
     spark = docs.sparkSession
     feature_rows(docs).write.parquet(f"{folder}/features")
     features = spark.read.schema(FEATURE_SCHEMA).parquet(f"{folder}/features")
-    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), fit_rows)
+    model = fit_quality_model(features.where(~held_out()), trusted_texts(labels), trusted_rows)
     scored = score_rows(features, model) if model else features.select("doc_id", F.lit(0.5).alias("score"))
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEPT_SCORE).cast("int").alias("predicted")

@@ -206,6 +206,18 @@ def test_classifier_learns_from_trusted_texts_only(spark, tmp_path):
     assert {r.score for r in alone.select("score").distinct().collect()} == {0.5}
 
 
+def test_classifier_learns_from_every_batch(spark):
+    good = [sentence(i, 60).capitalize() + "." for i in range(300)]
+    bad = [sentence(i, 60).upper().replace(" ", "!! ") for i in range(100)]
+    features = quality_model.feature_rows(frame(spark, [*good, *bad])).checkpoint()
+    matrix = quality_model.text_features(pa.array([*good, *bad], pa.large_string())).astype(np.float16).astype(float)
+    mean, scale = quality_model.feature_scale(features)
+    assert np.allclose(mean, matrix.mean(axis=0), atol=1e-5) and np.allclose(scale, matrix.std(axis=0) + 0.01, atol=1e-3)
+    trusted = spark.range(0, 300, 3).withColumnRenamed("id", "doc_id")
+    model = quality_model.fit_quality_model(features, trusted, trusted_rows=50, batch_rows=80)
+    assert np.mean((model.scores(matrix) >= 0.3) == (np.arange(400) < 300)) > 0.97
+
+
 def test_one_enormous_word_changes_no_other_verdict(spark, tmp_path):
     texts = [sentence(i, 60) for i in range(150)] + [sentence(i, 60).upper().replace(" ", "!! ") for i in range(50)]
     labels = spark.createDataFrame([(i, 1) for i in range(0, 150, 2)], "doc_id long, quality int")
