@@ -97,6 +97,45 @@ def release_year_counts(full: DataFrame) -> DataFrame:
     )
 
 
+def price_band(value) -> F.Column:
+    """'free' (0), 'under 10' or '10 or more'; null without a price."""
+    value = F.col(value)
+    return F.when(value == 0, "free").when(value < 10, "under 10").when(value.isNotNull(), "10 or more")
+
+
+def catalog_cube(full: DataFrame) -> DataFrame:
+    """Games by genre, release year and price band, with every subtotal.
+
+    Where a flag (``all_genres``, ``all_years``, ``all_prices``) is true, the row
+    sums over that attribute; a null beside a false flag means unknown. A game
+    counts once for each of its genres, but only once where ``all_genres`` is
+    true: there only its first genre's row counts, which needs no distinct ids.
+    An empty catalog gives no rows.
+    """
+    games = first_record_per_id(_with_id(full)).select(
+        release_year("release_date").alias("release_year"),
+        price_band("price_value").alias("price_band"),
+        F.posexplode_outer(F.array_distinct(F.filter("genres", lambda g: g.isNotNull()))).alias("place", "genre"),
+    )
+    leads = F.coalesce(F.col("place"), F.lit(0)) == 0
+    sums = games.withColumn("leads", leads).cube("genre", "release_year", "price_band").agg(
+        (F.grouping("genre") == 1).alias("all_genres"),
+        (F.grouping("release_year") == 1).alias("all_years"),
+        (F.grouping("price_band") == 1).alias("all_prices"),
+        F.count_if("leads").alias("once"),
+        F.count("*").alias("by_genre"),
+    )
+    return sums.select(
+        "genre",
+        "release_year",
+        "price_band",
+        "all_genres",
+        "all_years",
+        "all_prices",
+        F.when(F.col("all_genres"), F.col("once")).otherwise(F.col("by_genre")).alias("games"),
+    )
+
+
 def price_stats_by_genre(full: DataFrame) -> DataFrame:
     priced = first_record_per_id(_with_id(full).where(F.col("price_value").isNotNull()))
     per_genre = priced.select("price_value", F.explode(F.array_distinct("genres")).alias("genre"))

@@ -44,6 +44,11 @@ def release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.release_year_counts(_full(spark, data_dir))
 
 
+def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games by genre, release year and price band, with every subtotal."""
+    return cs.catalog_cube(_full(spark, data_dir))
+
+
 def price_stats_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.price_stats_by_genre(_full(spark, data_dir))
 

@@ -3,10 +3,12 @@ with nulls, repeated rows and repeated ids."""
 
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from itemsim.operators.catalog import catalog_full_parse
+from itemsim.operators.catalog_stats import release_year
 from itemsim.plans import common, recommend, reports
 
 MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
@@ -75,6 +77,23 @@ def test_release_years(rows_of, records):
     )
 
 
+def test_cube_has_every_subtotal(spark, odd_dir, records):
+    years = {r["release_date"]: r["year"] for r in spark.createDataFrame(
+        [(d,) for d in {r["release_date"] for r in records}], "release_date string"
+    ).withColumn("year", release_year("release_date")).collect()}
+    games = defaultdict(set)
+    for r in _first(records):
+        price = r["price_value"]
+        band = None if price is None else "free" if price == 0 else "under 10" if price < 10 else "10 or more"
+        genres = {g for g in r["genres"] or [] if g is not None} or {None}
+        for cell in product(genres, [years[r["release_date"]]], [band]):
+            for flags in product([False, True], repeat=3):
+                games[(*(None if f else x for x, f in zip(cell, flags)), *flags)].add(r["id"])
+    found = reports.catalog_cube(spark, odd_dir).collect()
+    assert {tuple(r[:6]): r.games for r in found} == {k: len(v) for k, v in games.items()}
+    assert len(found) == len(games)
+
+
 def test_prices_and_early_access_by_genre(rows_of, records):
     priced = [r for r in records if r["price_value"] is not None]
     want = Counter()
