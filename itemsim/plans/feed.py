@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itemsim.operators.time_joins import daily_peaks, with_latest_before
 from itemsim.plans import common
@@ -22,13 +23,19 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_path(spark, "feed_reviews")
     fs.run_until_caught_up(fs.land_events(_feed(spark, data_dir), store, store + "_checkpoint"))
-    return spark.read.schema(fs.FEED_SCHEMA).parquet(store)
+    return fs.read_output(spark, store, StructType.fromDDL(fs.FEED_SCHEMA))
 
 
 def _changelog(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
     out = scratch_path(spark, name)
     fs.run_until_caught_up(fs.write_changelog(stream, out, out + "_checkpoint"))
-    return fs.latest(spark.read.parquet(out), keys)
+    return fs.latest(fs.read_output(spark, out, fs.changelog_schema(stream)), keys)
+
+
+def _appended(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    out = scratch_path(spark, name)
+    fs.run_until_caught_up(fs.write_append(stream, out, out + "_checkpoint"))
+    return fs.read_output(spark, out, stream.schema)
 
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +43,7 @@ def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = scratch_path(spark, "feed_late_quarantine")
-    q = fs.write_append(fs.late_events(_feed(spark, data_dir)), out, out + "_checkpoint")
-    fs.run_until_caught_up(q)
-    return spark.read.parquet(out)
+    return _appended(spark, fs.late_events(_feed(spark, data_dir)), "feed_late_quarantine")
 
 
 def feed_hourly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +52,7 @@ def feed_hourly_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = scratch_path(spark, "feed_watermarked_counts")
-    q = fs.write_append(fs.watermarked_counts(_feed(spark, data_dir)), out, out + "_checkpoint")
-    fs.run_until_caught_up(q)
-    return spark.read.parquet(out)
+    return _appended(spark, fs.watermarked_counts(_feed(spark, data_dir)), "feed_watermarked_counts")
 
 
 def feed_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,11 @@ def peak_concurrent_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(sessions, "session_start", "session_end")
 
 
+def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reviews of each game with seven-day averages of volume and approval."""
+    return fs.review_trend(spark.read.schema(fs.FEED_SCHEMA).parquet(table_path(data_dir, common.REVIEW_FEED)))
+
+
 def request_last_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title request with the last live review that its user posted before it."""
     requests = common.raw(spark, data_dir, common.TITLE_REQUESTS).select("request_id", "user_id", "title", "requested_at")

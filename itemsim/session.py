@@ -72,3 +72,12 @@ def rename_folder(spark: SparkSession, old: str, new: str) -> None:
     fs, source = _fs_and_path(spark, old)
     if not fs.rename(source, _fs_and_path(spark, new)[1]):
         raise OSError(f"could not rename {old} to {new}")
+
+
+def folders_named(spark: SparkSession, start: str) -> list[str]:
+    """Folders whose path begins with ``start`` (a parent and the start of a name), oldest first."""
+    fs, hpath = _fs_and_path(spark, start)
+    parent = hpath.getParent()
+    found = [x for x in fs.listStatus(parent) if x.isDirectory()] if fs.exists(parent) else []
+    found = [(x.getModificationTime(), x.getPath().toString()) for x in found if x.getPath().getName().startswith(hpath.getName())]
+    return [path for _, path in sorted(found)]

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.session import is_complete_table, path_exists, remove_own_folder, rename_folder
+from itemsim.session import folders_named, is_complete_table, path_exists, remove_own_folder, rename_folder
 
 
 class MissingSourceError(FileNotFoundError):
@@ -47,15 +47,30 @@ def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     raise MissingSourceError("no input found at any of: " + ", ".join(candidates))
 
 
+def restore_table(spark: SparkSession, path: str) -> bool:
+    """Give a table its name back if ``replace_table`` died between its two renames.
+
+    The newest former version takes the place of a missing table. Returns
+    whether one did; an existing table stays as it is.
+    """
+    path = path.rstrip("/")
+    former = [] if path_exists(spark, path) else folders_named(spark, f"{path}._former-")
+    if former:
+        rename_folder(spark, former[-1], path)
+    return bool(former)
+
+
 def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df`` once ``df`` has been fully written.
 
     The rows go to a staging folder next to the target. Then the old table is
     renamed aside, the staged one takes its name, and only after that the old
-    one is deleted. If the swap fails the old table gets its name back.
+    one is deleted. If the swap fails the old table gets its name back, and if
+    the process dies in between, ``restore_table`` does so at the next start.
     """
     spark = df.sparkSession
     path = path.rstrip("/")
+    restore_table(spark, path)
     run = uuid.uuid4().hex[:12]
     staging, former = f"{path}._staging-{run}", f"{path}._former-{run}"
     try:

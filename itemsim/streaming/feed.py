@@ -23,6 +23,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from itemsim.session import path_exists
 
 FEED_SCHEMA = (
     "event_id bigint, user_id string, item_id string, recommend boolean, review string, "
@@ -132,6 +135,18 @@ def write_changelog(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery
     )
 
 
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written to ``path``; no rows if nothing has arrived yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def changelog_schema(stream: DataFrame) -> StructType:
+    """The columns that ``write_changelog`` writes for ``stream``."""
+    return StructType([*stream.schema.fields, StructField("batch_id", LongType())])
+
+
 def latest(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row per key of a changelog table."""
     values = [c for c in changelog.columns if c not in (*keys, "batch_id")]
@@ -311,6 +326,40 @@ def user_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     )
 
 
+def review_trend(events: DataFrame, days: int = 7) -> DataFrame:
+    """Reviews of each game on every day, with averages over the last ``days`` days.
+
+    A game's calendar runs without gaps from its first review to the last day of
+    any game. Days without reviews count as zero, also before the first review.
+    The share of recommendations weighs every review equally and is null where
+    none of the days has a recommendation. Events without a game or time are ignored.
+
+    Events are counted by game and day first, so a window holds one row for each
+    day of a game, however many reviews it has.
+    """
+    events = events.select("event_id", "item_id", "recommend", utc_day("posted_at").alias("day"))
+    events = events.where("item_id IS NOT NULL AND day IS NOT NULL")
+    last_day = F.lit(events.agg(F.max("day")).first()[0]).cast("date")
+    counts = distinct_events(events).groupBy("item_id", "day").agg(
+        F.count("*").alias("reviews"), F.count("recommend").alias("rated"), F.count_if("recommend").alias("liked")
+    )
+    by_day = Window.partitionBy("item_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
+    calendar = counts.withColumn("until", until).select(
+        "item_id",
+        F.posexplode(F.sequence("day", "until")).alias("since", "day"),
+        *[F.when(F.col("since") == 0, F.col(c)).otherwise(0).alias(c) for c in ("reviews", "rated", "liked")],
+    )
+    recent = Window.partitionBy("item_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    return calendar.select(
+        "item_id",
+        "day",
+        "reviews",
+        (F.sum("reviews").over(recent) / days).alias(f"average_{days}d"),
+        F.try_divide(F.sum("liked").over(recent), F.sum("rated").over(recent)).alias(f"recommend_share_{days}d"),
+    )
+
+
 STORE_BUCKETS = 256
 
 

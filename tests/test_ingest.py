@@ -8,6 +8,7 @@ from itemsim.functions.scalars import decimal_to_double, match_band, match_perce
 from itemsim.operators import activity, catalog
 from itemsim.plans import jobs
 from itemsim.session import is_complete_table
+from itemsim.sources import tables
 from itemsim.sources.tables import MissingSourceError, build_unless_complete, first_existing
 
 
@@ -175,8 +176,6 @@ def test_price_history(spark):
 
 
 def test_failed_swap_keeps_old_table(spark, tmp_path, monkeypatch):
-    from itemsim.sources import tables
-
     path = str(tmp_path / "t.parquet")
     tables.replace_table(spark.range(3), path)
     rename = tables.rename_folder
@@ -219,3 +218,12 @@ def test_dumps_of_literal_lines(spark):
          "{'items': [{'item_id': '2', 'playtime_forever': 'n/a'}, {'playtime_forever': 1.5}]}"],
     )
     assert {tuple(r) for r in activity.ingest_usage_lines(items).collect()} == {("1", 15.0), ("2", None), (None, 1.5)}
+
+
+def test_table_lost_between_two_renames_comes_back(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    assert not tables.restore_table(spark, path)
+    spark.range(3).write.parquet(f"{path}._former-0123456789ab")
+    assert tables.restore_table(spark, path) and spark.read.parquet(path).count() == 3
+    spark.range(5).write.parquet(f"{path}._former-ba9876543210")
+    assert not tables.restore_table(spark, path) and spark.read.parquet(path).count() == 3

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from itemsim.plans import common, feed
+from itemsim.plans import common, feed, jobs
 from itemsim.streaming import feed as fs
 
 T0 = datetime(2024, 5, 1, 0, 0, 0)
@@ -193,3 +193,40 @@ def test_merge_upserts_touch_only_changed_games(spark, landing, tmp_path):
         "b": ("old b text 2", 2),
         "c": ("", 0),
     }
+
+
+def test_trend_counts_days_without_reviews(spark, odd_dir):
+    events = {e.event_id: e for e in common.raw(spark, odd_dir, common.REVIEW_FEED).withColumn("day", fs.utc_day("posted_at")).collect()}
+    by_day = {}
+    for e in events.values():
+        if e.item_id is not None:
+            by_day.setdefault(e.item_id, {}).setdefault(e.day, []).append(e.recommend)
+    last = max(max(days) for days in by_day.values())
+    want = {}
+    for item, days in by_day.items():
+        day = min(days)
+        while day <= last:
+            recent = [x for back in range(7) for x in days.get(day - timedelta(days=back), [])]
+            rated = [x for x in recent if x is not None]
+            share = sum(rated) / len(rated) if rated else None
+            want[item, day] = (len(days.get(day, [])), pytest.approx(len(recent) / 7), share and pytest.approx(share))
+            day += timedelta(days=1)
+    found = feed.review_trend(spark, odd_dir).collect()
+    assert len(found) == len(want) and {(r.item_id, r.day): tuple(r[2:]) for r in found} == want
+
+
+def test_a_landing_folder_without_files_gives_no_rows(spark, tmp_path):
+    (tmp_path / "review_feed.parquet").mkdir()
+    for job in (
+        feed.feed_ingest_stream, feed.feed_late_events, feed.feed_hourly_item_counts, feed.feed_watermarked_counts,
+        feed.feed_item_totals, feed.feed_daily_trending, feed.feed_user_sessions, feed.review_language_mix, feed.review_trend,
+    ):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+def test_vectors_are_built_before_the_first_live_review(spark, tiny_dir, tmp_path):
+    for table in ("store_lines", "user_reviews", "user_libraries"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{tiny_dir}/{table}.parquet")
+    (tmp_path / "review_feed.parquet").mkdir()
+    rows = lambda df: {r.id: [round(x, 9) for x in r.features if x] for r in df.select("id", "features").collect()}
+    assert rows(jobs.vectors_live_refresh(spark, str(tmp_path))) == rows(jobs.build_vectors_query(spark, tiny_dir))
