@@ -64,52 +64,88 @@ def _hashed(texts: DataFrame, num_buckets: int) -> DataFrame:
     return tf.withColumn("entries", F.transform(F.arrays_zip(u.indices, u.values), pair)).drop("words", "kept", "tf")
 
 
-def _empties_lost(reviews: DataFrame) -> DataFrame:
-    """``id``, ``last_trail`` and ``after``: empty tokens that an item's reviews would
-    lose at the end of its text. They end the last review with a letter (null if there
-    is none) and make up the reviews after it.
+@dataclass
+class ReviewCounts:
+    """What reviews add to the text of their games, without most of the reviews.
 
-    Only reviews without a letter are counted by text, so the counts of all other
-    reviews need no text in their aggregation.
+    * ``terms``: ``id, bucket, n``, the hashed term counts, trailing empties included.
+    * ``last``: ``id, last``, the last review with a letter, in binary order.
+    * ``blank``: ``id, review, copies``, reviews without a letter; only those after
+      ``last`` matter.
+
+    The last two give the empty tokens that the text loses at its end. Counts of
+    further reviews can be added at any time (``add_counts``).
     """
+
+    terms: DataFrame
+    last: DataFrame
+    blank: DataFrame
+
+
+def count_reviews(reviews: DataFrame, num_buckets: int = 3000) -> ReviewCounts:
+    """Count the terms of ``item_id, review`` rows; rows with a null are ignored."""
+    texts = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
+        F.col("item_id").alias("id"), "review"
+    )
+    hashed = _hashed(texts.select("id", clean_text("review").alias("clean")), num_buckets)
+    terms = (
+        # The outer form: for a plain explode, Spark would hash each text twice,
+        # first to skip those without a term.
+        hashed.select("id", F.explode_outer("entries").alias("e"))
+        .groupBy("id", F.col("e.bucket").alias("bucket"))
+        .agg(F.sum("e.n").alias("n"))
+        .where(F.col("bucket").isNotNull())
+    )
+    # Only reviews without a letter are counted by text, so the counts of all other
+    # reviews need no text in their aggregation.
     letter = F.col("review").rlike("[A-Za-z]")
-    last = reviews.where(letter).groupBy("id").agg(F.max("review").alias("last"))
-    blank = reviews.where(~letter).groupBy("id", "review").agg(F.count(F.lit(1)).alias("copies"))
+    last = texts.where(letter).groupBy("id").agg(F.max("review").alias("last"))
+    blank = texts.where(~letter).groupBy("id", "review").agg(F.count(F.lit(1)).alias("copies"))
+    return ReviewCounts(terms, last, blank)
+
+
+def add_counts(a: ReviewCounts, b: ReviewCounts) -> ReviewCounts:
+    """The counts of both sets of reviews together."""
+    terms = a.terms.unionByName(b.terms).groupBy("id", "bucket").agg(F.sum("n").alias("n"))
+    last = a.last.unionByName(b.last).groupBy("id").agg(F.max("last").alias("last"))
+    blank = a.blank.unionByName(b.blank).groupBy("id", "review").agg(F.sum("copies").alias("copies"))
+    return ReviewCounts(terms, last, _after_last(blank, last).drop("last"))
+
+
+def _after_last(blank: DataFrame, last: DataFrame) -> DataFrame:
+    """Reviews without a letter that come after every review with one. The last review
+    never moves back, so others can't matter again."""
+    return blank.join(last, "id", "left").where(F.col("last").isNull() | (F.col("review") > F.col("last")))
+
+
+def _empties_lost(counts: ReviewCounts) -> DataFrame:
+    """``id``, ``last_trail`` and ``after``: empty tokens that an item's reviews would
+    lose at the end of its text. They end the last review with a letter (null if there
+    is none) and make up the reviews after it."""
     after = (
-        blank.join(last, "id", "left")
-        .where(F.col("last").isNull() | (F.col("review") > F.col("last")))
+        _after_last(counts.blank, counts.last)
         .groupBy("id")
         .agg(F.sum(F.col("copies") * F.size(_split_all(clean_text("review")))).alias("after"))
     )
-    trail = last.select("id", _trailing_blank(clean_text("last")).alias("last_trail"))
+    trail = counts.last.select("id", _trailing_blank(clean_text("last")).alias("last_trail"))
     return trail.join(after, "id", "full")
 
 
 def term_counts(
-    rows: DataFrame, reviews: DataFrame | None, num_buckets: int = 3000
+    rows: DataFrame, reviews: DataFrame | ReviewCounts | None, num_buckets: int = 3000
 ) -> DataFrame:
     """``row_ref, bucket, n``: the hashed term counts of each row's full
-    feature text (rows with ``row_ref, id, app_name, genres, developer``)."""
+    feature text (rows with ``row_ref, id, app_name, genres, developer``).
+    Reviews may come as rows or as counts."""
     empty_bucket = HashingTF(numFeatures=num_buckets).indexOf("")
     own_text = clean_text(F.concat_ws(" ", "app_name", "genres", "developer")).alias("clean")
     per_row = _hashed(rows.select("row_ref", "id", own_text), num_buckets)
     lost = _trailing_blank(F.col("clean"))
     entries = F.col("entries")
     if reviews is not None:
-        texts = reviews.where(F.col("item_id").isNotNull() & F.col("review").isNotNull()).select(
-            F.col("item_id").alias("id"), "review"
-        )
-        terms = _hashed(texts.select("id", clean_text("review").alias("clean")), num_buckets)
-        counts = (
-            # The outer form: for a plain explode, Spark would hash each text twice,
-            # first to skip those without a term.
-            terms.select("id", F.explode_outer("entries").alias("e"))
-            .groupBy("id", F.col("e.bucket").alias("bucket"))
-            .agg(F.sum("e.n").alias("n"))
-            .where(F.col("bucket").isNotNull())
-        )
-        of_item = counts.groupBy("id").agg(F.collect_list(F.struct("bucket", "n")).alias("of_reviews"))
-        per_row = per_row.join(of_item, "id", "left").join(_empties_lost(texts), "id", "left")
+        counts = reviews if isinstance(reviews, ReviewCounts) else count_reviews(reviews, num_buckets)
+        of_item = counts.terms.groupBy("id").agg(F.collect_list(F.struct("bucket", "n")).alias("of_reviews"))
+        per_row = per_row.join(of_item, "id", "left").join(_empties_lost(counts), "id", "left")
         lost = F.coalesce("after", F.lit(0)) + F.coalesce("last_trail", lost)
         entries = F.concat(entries, F.coalesce("of_reviews", F.array().cast(ENTRIES)))
     correction = F.struct(F.lit(empty_bucket).alias("bucket"), (-lost).cast("double").alias("n"))

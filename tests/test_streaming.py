@@ -9,8 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from itemsim.functions import vectors as vec
+from itemsim.operators import features
+from itemsim.operators.term_counts import count_reviews
 from itemsim.plans import common, feed, jobs
 from itemsim.streaming import feed as fs
+from itemsim.streaming.count_store import ReviewCountStore
 
 T0 = datetime(2024, 5, 1, 0, 0, 0)
 
@@ -230,3 +234,42 @@ def test_vectors_are_built_before_the_first_live_review(spark, tiny_dir, tmp_pat
     (tmp_path / "review_feed.parquet").mkdir()
     rows = lambda df: {r.id: [round(x, 9) for x in r.features if x] for r in df.select("id", "features").collect()}
     assert rows(jobs.vectors_live_refresh(spark, str(tmp_path))) == rows(jobs.build_vectors_query(spark, tiny_dir))
+
+
+def test_vectors_refresh_adds_to_stored_counts(spark, tiny_dir, tmp_path, landing):
+    """After each run the vectors equal a build from all reviews, although the dump is gone after the first."""
+    out = str(tmp_path / "out")
+    jobs.ingest_all(spark, tiny_dir, out)
+    cat, usage = (spark.read.parquet(f"{out}/{t}.parquet") for t in (jobs.STORE_CLEAN, jobs.USAGE_CLEAN))
+    dump = [tuple(r) for r in spark.read.parquet(f"{out}/{jobs.REVIEWS_CLEAN}.parquet").select("item_id", "review").collect()]
+    known = sorted({r.id for r in cat.collect()})[:3]
+    # Made-up reviews: new words, blank ones at either end of the sorted text, and rows to ignore.
+    texts = ["zyx brand new words ", "~~~", "zzz last \t", "!! ", None, "...", "~ ~", "again new words"]
+    events = [(*_event(i, known[i % 3], i)[:4], t, *_event(i, "", i)[5:]) for i, t in enumerate(texts)]
+    rows = lambda df: {r.row_ref: [round(x, 9) for x in r.f] for r in df.select("row_ref", vec.to_array(F.col("features")).alias("f")).collect()}
+
+    def check(upto):
+        fed = [(e[2], e[4]) for e in events[:upto]]
+        everything = spark.createDataFrame(dump + fed, "item_id string, review string")
+        want = features.fit_vectors_from_reviews(cat, everything, usage).vectors
+        assert rows(spark.read.parquet(f"{out}/vectors.parquet")) == rows(want)
+
+    src = _files(spark, landing, [events[:3], [events[0], *events[3:5]]])
+    jobs.refresh_vectors(spark, out, fs.read_feed(spark, src, 1))
+    check(5)
+    Path(out, f"{jobs.REVIEWS_CLEAN}.parquet").rename(tmp_path / "dump-moved-away")
+    _write(spark, landing, "part9", [events[1], *events[5:]])
+    jobs.refresh_vectors(spark, out, fs.read_feed(spark, src, 1))
+    check(8)
+
+
+def test_a_repeated_batch_is_counted_once(spark, tmp_path):
+    store = ReviewCountStore(spark, str(tmp_path / "counts"))
+    batch = lambda text: count_reviews(spark.createDataFrame([("a", text)], "item_id string, review string"))
+    total = lambda counts: counts.terms.agg(F.sum("n")).first()[0]
+    store.add(batch("one two"), 0)
+    store.add(batch("three"), 1)
+    again = ReviewCountStore(spark, str(tmp_path / "counts"))  # as after a crash within the batch
+    assert total(again.add(batch("three"), 1)) == 3
+    assert total(again.add(batch("four"), 2)) == 4
+    assert total(again.newest()) == 4
