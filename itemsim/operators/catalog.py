@@ -11,6 +11,7 @@ from itemsim.sources.literal import (
     STATUS_NOT_A_RECORD,
     STATUS_OK,
     STATUS_UNPARSABLE,
+    WHOLE_RECORD,
     parse_literal_lines,
     widen_kinds_sql,
 )
@@ -137,3 +138,18 @@ def catalog_schema_inference(lines: DataFrame) -> DataFrame:
         .otherwise(scalar_type)
     )
     return per_field.select("field", data_type.alias("data_type"), F.col("records").cast("bigint"))
+
+
+def catalog_other_fields(lines: DataFrame) -> DataFrame:
+    """One row for each record and key that the typed table (``catalog_full_parse``)
+    leaves out and that holds a value: its own type and its text, or the texts of
+    its elements if it is a list. Keys nobody has declared yet are kept as well."""
+    typed = sorted({key for key, _ in CATALOG_FIELDS.values()})
+    parsed = parse_catalog(lines, {"entries": (WHOLE_RECORD, "entries")})
+    others = parsed.select("line_no", F.explode("entries").alias("e")).select("line_no", "e.*")
+    data_type = F.when(
+        F.col("kind") == "array", F.concat(F.lit("array<"), F.expr(widen_kinds_sql("elem_kinds")), F.lit(">"))
+    ).when(F.col("kind") == "other", F.lit("string"))
+    return others.where(~F.col("field").isin(typed)).select(
+        "line_no", "field", F.coalesce(data_type, "kind").alias("data_type"), "value", "elements"
+    )

@@ -14,6 +14,7 @@ from itemsim.plans import common
 from itemsim.session import scratch_path
 from itemsim.sources.tables import table_path
 from itemsim.streaming import feed as fs
+from itemsim.streaming.bursts import burst_alerts, write_burst_alerts
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,13 @@ def peak_concurrent_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(sessions, "session_start", "session_end")
 
 
+def review_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a game got far more reviews than in the day before."""
+    folder = scratch_path(spark, "review-bursts")
+    fs.run_until_caught_up(write_burst_alerts(_feed(spark, data_dir), folder))
+    return burst_alerts(spark, folder)
+
+
 def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reviews of each game with seven-day averages of volume and approval."""
     return fs.review_trend(spark.read.schema(fs.FEED_SCHEMA).parquet(table_path(data_dir, common.REVIEW_FEED)))

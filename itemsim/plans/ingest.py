@@ -43,3 +43,6 @@ def catalog_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_full_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_full_parse(common.catalog_lines(spark, data_dir))
 
+
+def catalog_other_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_other_fields(common.catalog_lines(spark, data_dir))

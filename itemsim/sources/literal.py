@@ -123,6 +123,42 @@ def records_of(*keys: str) -> tuple[Callable, pa.DataType, str]:
     return convert, arrow, f"array<struct<{','.join(f'{k}:string' for k in keys)}>>"
 
 
+def element_kinds(values: list) -> list[str]:
+    """The kinds of a list's elements, without nulls; a list within a list is 'other'."""
+    kinds = {value_kind(e) for e in values if e is not None}
+    return sorted({"other" if k == "array" else k for k in kinds})
+
+
+def plain_text(v):
+    """As ``as_text``, with bools as SQL writes them."""
+    return str(v).lower() if isinstance(v, bool) else as_text(v)
+
+
+def entries_of(record: dict) -> list[dict]:
+    """Every key of a record that holds a value: its kind and its text or, for a
+    list, the kinds and texts of its elements."""
+    named = {as_text(k): v for k, v in record.items() if v is not None}
+    return [
+        {"field": k, "kind": "array", "elem_kinds": element_kinds(v), "elements": [plain_text(e) for e in v]}
+        if isinstance(v, list)
+        else {"field": k, "kind": value_kind(v), "value": plain_text(v)}
+        for k, v in named.items()
+    ]
+
+
+_TEXTS = pa.list_(pa.string())
+_ENTRIES = pa.list_(
+    pa.struct(
+        [("field", pa.string()), ("kind", pa.string()), ("elem_kinds", _TEXTS), ("value", pa.string()), ("elements", _TEXTS)]
+    )
+)
+_ENTRIES_DDL = (
+    "array<struct<field:string,kind:string,elem_kinds:array<string>,value:string,elements:array<string>>>"
+)
+
+# Key that stands for the whole record.
+WHOLE_RECORD = None
+
 # Converter name -> (python converter, arrow type, Spark DDL type)
 CONVERTERS: dict[str, tuple[Callable, pa.DataType, str]] = {
     "text": (as_text, pa.string(), "string"),
@@ -132,6 +168,7 @@ CONVERTERS: dict[str, tuple[Callable, pa.DataType, str]] = {
     "bigint": (as_bigint, pa.int64(), "bigint"),
     "reviews": records_of("item_id", "review"),
     "items": records_of("item_id", "playtime_forever"),
+    "entries": (entries_of, _ENTRIES, _ENTRIES_DDL),
 }
 
 
@@ -181,7 +218,7 @@ _KIND_DDL = "array<struct<field:string,kind:string,elem_kinds:array<string>>>"
 
 def parse_literal_lines(
     lines: DataFrame,
-    fields: dict[str, tuple[str, str]],
+    fields: dict[str, tuple[str | None, str]],
     *,
     line_col: str = "line",
     keep: tuple[str, ...] = (),
@@ -189,7 +226,7 @@ def parse_literal_lines(
 ) -> DataFrame:
     """Parse a column of Python-literal lines into typed columns.
 
-    ``fields`` maps output column -> (record key, converter name). Output:
+    ``fields`` maps output column -> (record key or ``WHOLE_RECORD``, converter name). Output:
     the ``keep`` columns, ``status`` (ok / unparsable / not_a_record), one
     column per field (null unless status is ok and the key holds a value) and,
     with ``with_kinds``, ``kinds``: every key of the record with the kind of
@@ -219,22 +256,15 @@ def parse_literal_lines(
                 status, rec = parse_literal(text)
                 cols["status"].append(status)
                 for out, key, conv in plan:
-                    cols[out].append(conv[0](rec.get(key)) if rec is not None else None)
+                    value = rec if rec is None or key is WHOLE_RECORD else rec.get(key)
+                    cols[out].append(conv[0](value) if rec is not None else None)
                 if with_kinds:
                     kinds = None
                     if rec is not None:
                         kinds = []
                         for k, v in rec.items():
                             kind = value_kind(v)
-                            elems = None
-                            if kind == "array":
-                                elems = sorted(
-                                    {
-                                        value_kind(e) if value_kind(e) != "array" else "other"
-                                        for e in v
-                                        if e is not None
-                                    }
-                                )
+                            elems = element_kinds(v) if kind == "array" else None
                             kinds.append({"field": as_text(k), "kind": kind, "elem_kinds": elems})
                     cols["kinds"].append(kinds)
             parsed = pa.RecordBatch.from_pydict(cols, schema=parsed_schema)

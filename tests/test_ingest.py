@@ -227,3 +227,26 @@ def test_table_lost_between_two_renames_comes_back(spark, tmp_path):
     assert tables.restore_table(spark, path) and spark.read.parquet(path).count() == 3
     spark.range(5).write.parquet(f"{path}._former-ba9876543210")
     assert not tables.restore_table(spark, path) and spark.read.parquet(path).count() == 3
+
+
+def test_other_fields_keep_their_types(spark):
+    lines = _lines(
+        spark,
+        ["{'id': '1', 'price': 2, 'specs': ['Co-op', None], 'discount_price': 4.0, 'url': u'x', 'empty': []}",
+         "{'discount_price': '3', 'mixed': [1, 2.5, None], 'odd': [True, 'a'], 'flag': False, 'none': None}",
+         "{'big': 10, 'nested': {'a': 1}}", "None", "{'id': '2'"],
+    )
+    rows = catalog.catalog_other_fields(lines).collect()
+    got = {(r.line_no, r.field): (r.data_type, r.value, r.elements) for r in rows}
+    assert len(rows) == len(got) and got.pop((2, "nested"))
+    assert got == {
+        (0, "specs"): ("array<string>", None, ["Co-op", None]),
+        (0, "discount_price"): ("double", "4.0", None),
+        (0, "url"): ("string", "x", None),
+        (0, "empty"): ("array<string>", None, []),
+        (1, "discount_price"): ("string", "3", None),
+        (1, "mixed"): ("array<double>", None, ["1", "2.5", None]),
+        (1, "odd"): ("array<string>", None, ["true", "a"]),
+        (1, "flag"): ("boolean", "false", None),
+        (2, "big"): ("bigint", "10", None),
+    }

@@ -2,6 +2,7 @@
 The small feed files written here are made up for the test."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from itemsim.operators import features
 from itemsim.operators.term_counts import count_reviews
 from itemsim.plans import common, feed, jobs
 from itemsim.streaming import feed as fs
+from itemsim.streaming.bursts import burst_alerts, write_burst_alerts
 from itemsim.streaming.count_store import ReviewCountStore
 
 T0 = datetime(2024, 5, 1, 0, 0, 0)
@@ -273,3 +275,39 @@ def test_a_repeated_batch_is_counted_once(spark, tmp_path):
     assert total(again.add(batch("three"), 1)) == 3
     assert total(again.add(batch("four"), 2)) == 4
     assert total(again.newest()) == 4
+
+
+def _bursts(events):
+    """Alerts by plain counting: item and hour -> events, events of the 24 hours before."""
+    hours = Counter()
+    for item, posted in {e[0]: (e[2], e[6]) for e in events}.values():
+        if item is not None:
+            hours[item, posted.replace(minute=0, second=0, microsecond=0)] += 1
+    earlier = lambda item, h: sum(hours.get((item, h - timedelta(hours=i)), 0) for i in range(1, 25))
+    found = {key: (n, earlier(*key)) for key, n in hours.items()}
+    return {key: v for key, v in found.items() if v[0] >= 3 and 8 * v[0] > v[1]}
+
+
+def test_late_reviews_raise_and_withdraw_burst_alerts(spark, landing, tmp_path):
+    folder = str(tmp_path / "bursts")
+    steady = [_event(i, "a", 60 * i) for i in range(20)]
+    burst = [_event(100 + i, "a", 60 * 21 + i) for i in range(4)]
+    late = [_event(200 + i, "a", 60 * (i % 20), lag_minutes=3000) for i in range(30)]  # withdraws the alert
+    next_day = [*burst, *[_event(300 + i, "b", 60 * 30 + i) for i in range(3)], _event(400, None, 5)]
+    src = _files(spark, landing, [steady, burst])
+    alerts = lambda: {(r.item_id, r.window_start): (r.events, r.earlier_events) for r in burst_alerts(spark, folder).collect()}
+    seen = [*steady, *burst]
+    fs.run_until_caught_up(write_burst_alerts(fs.read_feed(spark, src, 1), folder))
+    assert alerts() == _bursts(seen) and len(alerts()) == 1
+    for i, more in enumerate((late, next_day)):  # each run resumes the one before
+        _write(spark, landing, f"part{7 + i}", more)
+        seen += more
+        fs.run_until_caught_up(write_burst_alerts(fs.read_feed(spark, src, 1), folder))
+        assert alerts() == _bursts(seen)
+    assert ("a", burst[0][6].replace(minute=0)) not in alerts()
+
+
+def test_burst_alerts_of_a_feed(spark, odd_dir):
+    events = [tuple(r) for r in common.raw(spark, odd_dir, common.REVIEW_FEED).collect()]
+    rows = feed.review_burst_alerts(spark, odd_dir).collect()
+    assert {(r.item_id, r.window_start): (r.events, r.earlier_events) for r in rows} == _bursts(events) and rows
