@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from itemsim.llm.chunk_encoding import library_encoder
 from itemsim.llm.crc32c import masked_crc32c
-from itemsim.llm.shared_files import open_folder
+from itemsim.sources.shared_files import open_folder
 
 INDEX_SCHEMA = (
     "doc_id long, shard int, position long, file string, offset long, size long, "

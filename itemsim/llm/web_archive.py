@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemsim.llm.shared_files import open_folder
+from itemsim.sources.shared_files import open_folder
 
 FRAME_BYTES = 1 << 20
 SKIPPABLE_MAGIC = 0x184D2A5E
