@@ -225,3 +225,20 @@ def test_approx_neighbours_meet_inside_an_oversized_group(spark):
     vectors = spark.createDataFrame(rows, "row_ref string, id string, f array<double>").select("row_ref", "id", features)
     got = approx_similar_items(vectors, k=1, dim=42, tile_rows=8, anchors=1, bands=2).collect()
     assert {int(r["seed_id"]): int(r["id"]) for r in got} == {i: i ^ 1 for i in range(80)}
+
+
+def test_approx_neighbours_write_each_row_once_however_many_tiles(spark):
+    from pathlib import Path
+
+    from itemsim.operators.approx_neighbours import approx_similar_items
+    from itemsim.session import work_root
+
+    saved = lambda: set(Path(work_root(spark)).glob("*/vector-tiles"))
+    rows = [(f"r{i:03}", str(i), [float(i % 7 == j) for j in range(7)]) for i in range(80)]
+    features = vec.dense(F.col("f")).alias("features")
+    vectors = spark.createDataFrame(rows, "row_ref string, id string, f array<double>").select("row_ref", "id", features)
+    before = saved()
+    got = approx_similar_items(vectors, k=3, dim=7, tile_rows=8).collect()
+    assert len(got) == 240 and all(int(r["seed_id"]) % 7 == int(r["id"]) % 7 for r in got)
+    (folder,) = saved() - before
+    assert spark.read.parquet(str(folder)).count() == 80
