@@ -188,6 +188,17 @@ def test_backoff_scores_leave_the_text_itself_out(spark):
     check(ngram_scores.backoff_scores(frame(spark, texts), order=2), 2)
 
 
+def test_only_ngrams_that_may_repeat_are_counted_in_full():
+    texts = [" ".join(f"w{i}x{j}" for j in range(500)) for i in range(4)]
+    texts += ["the very same five words", "again the very same five words"]
+    grams, _ = ngram_scores.gram_codes(pa.array(texts, pa.large_string()), 5)
+    short, _ = ngram_scores.short_codes(grams, 24)
+    none = np.zeros(len(short), bool)
+    assert [m.sum() for m in ngram_scores.may_repeat(grams, none, 24)] == [2011, 8, 6, 4, 2]
+    # Found in another chunk too, all of them have to be counted.
+    assert [m.sum() for m in ngram_scores.may_repeat(grams, ~none, 24)] == [(g > 0).sum() for g in grams]
+
+
 def test_count_buckets_follow_the_text_not_the_session():
     chunk = ngram_scores.CHUNK_BYTES
     assert [ngram_scores.bucket_count(n) for n in (0, 1, chunk, 1000 * chunk)] == [2, 2, 2, 2000]
