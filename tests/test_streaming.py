@@ -265,6 +265,16 @@ def test_vectors_refresh_adds_to_stored_counts(spark, tiny_dir, tmp_path, landin
     check(8)
 
 
+def test_first_refresh_weighs_the_rows_once_for_each_batch(spark, tiny_dir, tmp_path, landing, monkeypatch):
+    out, replaced = str(tmp_path / "out"), []
+    jobs.ingest_all(spark, tiny_dir, out)
+    real = jobs.replace_table
+    monkeypatch.setattr(jobs, "replace_table", lambda df, path: replaced.append(path) or real(df, path))
+    src = _files(spark, landing, [[_event(0, "10", 0)]])
+    jobs.refresh_vectors(spark, out, fs.read_feed(spark, src))
+    assert replaced == [f"{out}/vectors.parquet"]
+
+
 def test_a_repeated_batch_is_counted_once(spark, tmp_path):
     store = ReviewCountStore(spark, str(tmp_path / "counts"))
     batch = lambda text: count_reviews(spark.createDataFrame([("a", text)], "item_id string, review string"))
