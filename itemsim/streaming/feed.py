@@ -374,34 +374,38 @@ def merged_review_upserts(
     """A ``foreachBatch`` body that lands a batch of distinct events, then
     re-merges only the games the batch touched into the changelog.
 
-    The landed store is partitioned by game bucket, so re-reading the touched
+    The batch itself is at hand, so only reviews of earlier batches are read
+    from the landed store. It is partitioned by game bucket, so the touched
     games' history scans only their buckets (at most ``STORE_BUCKETS``
     values are ever listed, whatever the feed size)."""
 
     def upsert(batch: DataFrame, batch_id: int, changelog: str) -> None:
         spark = batch.sparkSession
         batch = batch.where(F.col("item_id").isNotNull()).withColumn("item_bucket", item_bucket()).persist()
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-            "item_bucket"
-        ).parquet(store_path)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # The store's files are listed here, before this batch adds its own.
+        landed = spark.read.schema(tagged.schema).parquet(store_path) if path_exists(spark, store_path) else None
+        tagged.write.mode("append").partitionBy("item_bucket").parquet(store_path)
         changed = batch.select("item_id", "item_bucket").distinct()
         buckets = [r[0] for r in changed.select("item_bucket").distinct().collect()]
         if not buckets:
             batch.unpersist()
             return
-        live = (
-            spark.read.parquet(store_path)
-            .where(F.col("item_bucket").isin(buckets))
-            .join(changed.select("item_id"), "item_id", "left_semi")
-            .dropDuplicates(["event_id"])
-            .select("item_id", "review")
+        changed = changed.select("item_id")
+        corpus = dump_reviews.join(changed, "item_id", "left_semi").select("item_id", "review").unionByName(
+            batch.select("item_id", "review")
         )
-        dump = dump_reviews.join(changed.select("item_id"), "item_id", "left_semi").select(
-            "item_id", "review"
-        )
-        merged_reviews_table(dump.unionByName(live)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).write.mode("append").parquet(changelog)
+        if landed is not None:
+            # A batch that was repeated after a crash has landed twice.
+            earlier = (
+                landed.where((F.col("batch_id") < batch_id) & F.col("item_bucket").isin(buckets))
+                .join(changed, "item_id", "left_semi")
+                .dropDuplicates(["event_id"])
+            )
+            corpus = corpus.unionByName(earlier.select("item_id", "review"))
+        merged_reviews_table(corpus).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+            "append"
+        ).parquet(changelog)
         batch.unpersist()
 
     return upsert

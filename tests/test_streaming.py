@@ -201,6 +201,27 @@ def test_merge_upserts_touch_only_changed_games(spark, landing, tmp_path):
     }
 
 
+def test_merge_reads_only_earlier_batches_from_the_store(spark, tmp_path, monkeypatch):
+    """The first batch merges without reading the store; a repeated one counts once."""
+    store, changelog = str(tmp_path / "store"), str(tmp_path / "merged")
+    dump = spark.createDataFrame([("a", "old a"), (None, "no game")], "item_id string, review string")
+    events = [_event(i, item, i) for i, item in enumerate(["a", "a", None, "b", "a", "b"])]
+    events[1] = (*events[1][:4], None, *events[1][5:])  # a review without text
+    merged, real = [], fs.merged_reviews_table
+    monkeypatch.setattr(fs, "merged_reviews_table", lambda corpus: merged.append(corpus.inputFiles()) or real(corpus))
+    upsert = fs.merged_review_upserts(dump, store)
+    batch = lambda rows: spark.createDataFrame(rows, fs.FEED_SCHEMA)
+    upsert(batch(events[:4]), 0, changelog)
+    assert merged == [[]]
+    upsert(batch(events[:4]), 0, changelog)  # as after a crash before the commit
+    landed = set(spark.read.parquet(store).inputFiles())
+    upsert(batch(events[4:5]), 1, changelog)
+    upsert(batch(events[2:3]), 2, changelog)  # no game at all
+    assert merged[2] and set(merged[2]) <= landed and len(merged) == 3
+    got = {r["item_id"]: (r["merged_reviews"], r["review_count"]) for r in fs.latest(spark.read.parquet(changelog), ["item_id"]).collect()}
+    assert got == {"a": ("old a text 0 text 4", 3), "b": ("text 3", 1)}
+
+
 def test_trend_counts_days_without_reviews(spark, odd_dir):
     events = {e.event_id: e for e in common.raw(spark, odd_dir, common.REVIEW_FEED).withColumn("day", fs.utc_day("posted_at")).collect()}
     by_day = {}
