@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from itemsim.session import path_exists
 from itemsim.streaming.feed import hourly_item_counts, latest, read_output, utc_day
 
 MIN_EVENTS = 3
@@ -49,24 +50,30 @@ def write_burst_alerts(feed: DataFrame, folder: str) -> StreamingQuery:
     """
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("day", utc_day("window_start"))
-        changed.write.mode("append").partitionBy("day").parquet(f"{folder}/counts")
-        counts = spark.read.schema(f"{COUNTS_SCHEMA}, day date").parquet(f"{folder}/counts")
-        touched = counts.where(F.col("batch_id") == batch_id)
+        spark, store = batch.sparkSession, f"{folder}/counts"
+        tag = F.lit(batch_id).cast("bigint")
+        changed = batch.withColumn("batch_id", tag).withColumn("day", utc_day("window_start")).persist()
+        # The store's files are listed here, before this batch adds its own.
+        stored = spark.read.schema(f"{COUNTS_SCHEMA}, day date").parquet(store) if path_exists(spark, store) else None
+        changed.write.mode("append").partitionBy("day").parquet(store)
         # One value for each day with new reviews.
-        days = {r.day for r in touched.select("day").distinct().collect()}
+        days = {r.day for r in changed.select("day").distinct().collect()}
         if not days:
+            changed.unpersist()
             return
         judged_days = days | {d + timedelta(days=1) for d in days}
-        read_days = judged_days | {d - timedelta(days=1) for d in days}
-        hours = counts.where(F.col("day").isin(sorted(read_days))).join(
-            touched.select("item_id").distinct(), "item_id", "left_semi"
-        )
-        judged = judged_hours(latest(hours.drop("day"), ["item_id", "window_start"]))
+        hours = changed
+        if stored is not None:
+            read_days = judged_days | {d - timedelta(days=1) for d in days}
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(sorted(read_days)))
+            hours = hours.unionByName(earlier.join(changed.select("item_id").distinct(), "item_id", "left_semi"))
+        # Dealt out by game once, for the newest counts and for the window over a game's hours.
+        hours = hours.drop("day").repartition("item_id")
+        judged = judged_hours(latest(hours, ["item_id", "window_start"]))
         judged.where(utc_day("window_start").isin(sorted(judged_days)) & (F.col("events") >= MIN_EVENTS)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
+            "batch_id", tag
         ).write.mode("append").parquet(f"{folder}/alerts")
+        changed.unpersist()
 
     hourly = hourly_item_counts(feed.where(F.col("item_id").isNotNull()))
     return (

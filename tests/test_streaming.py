@@ -14,6 +14,7 @@ from itemsim.functions import vectors as vec
 from itemsim.operators import features
 from itemsim.operators.term_counts import count_reviews
 from itemsim.plans import common, feed, jobs
+from itemsim.streaming import bursts
 from itemsim.streaming import feed as fs
 from itemsim.streaming.bursts import burst_alerts, write_burst_alerts
 from itemsim.streaming.count_store import ReviewCountStore
@@ -338,6 +339,27 @@ def test_late_reviews_raise_and_withdraw_burst_alerts(spark, landing, tmp_path):
     assert ("a", burst[0][6].replace(minute=0)) not in alerts()
 
 
+def test_bursts_are_judged_without_reading_back_the_same_batch(spark, landing, tmp_path, monkeypatch):
+    folder, read, real = str(tmp_path / "bursts"), [], bursts.judged_hours
+    monkeypatch.setattr(bursts, "judged_hours", lambda counts: read.append(set(counts.inputFiles())) or real(counts))
+    first = [_event(i, "a", i) for i in range(4)]
+    second = [first[0], *[_event(10 + i, "a", 60 + i) for i in range(3)], _event(20, None, 1)]
+    src = _files(spark, landing, [first])
+    run = lambda: fs.run_until_caught_up(write_burst_alerts(fs.read_feed(spark, src, 1), folder))
+    alerts = lambda: {(r.item_id, r.window_start): (r.events, r.earlier_events) for r in burst_alerts(spark, folder).collect()}
+    run()
+    stored = set(spark.read.parquet(f"{folder}/counts").inputFiles())
+    _write(spark, landing, "part7", second)
+    run()
+    assert read == [set(), stored]
+    assert alerts() == _bursts([*first, *second])
+    # As after a crash before the second batch was committed: it is judged again.
+    for name in ("1", ".1.crc"):
+        Path(folder, "checkpoint", "commits", name).unlink()
+    run()
+    assert len(read) == 3 and alerts() == _bursts([*first, *second])
+
+
 def test_burst_alerts_of_a_feed(spark, odd_dir):
     events = [tuple(r) for r in common.raw(spark, odd_dir, common.REVIEW_FEED).collect()]
     rows = feed.review_burst_alerts(spark, odd_dir).collect()
