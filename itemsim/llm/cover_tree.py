op6 vector search: rank only scores over a query's floor, and give floors only to queries

Symptom: Searching 51,282 vectors spent most of its CPU in Python, although the products themselves are a small part of it.
Evidence: Of 0.28 s for one block, the product took 0.01 s; the rest went into ranking every score and into the tree build. Every stored vector was also compared with the sample for a floor that was never read.
Fix: Rank only scores that reach the query's known lower bound, measure distances in the tree build by inner products, and compute bounds for queries alone. Bounds now allow for rounding of very large products.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 170 s, shuffle 0.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 139 -> 104 MB; at 6 GB of input CPU 3403 -> 1121 s, shuffle 10.95 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.07 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 237 -> 166 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -31,6 +31,7 @@ REGIONS = 64
 DATA_BLOCK = 8192
 QUERY_BLOCK = 1024
 LEAF = 512
+NO_SCORE, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 PAIR_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -48,6 +49,23 @@ class Node:
         self.length = float(np.linalg.norm(self.centre))
 
 
+def _covering_balls(points: np.ndarray, radius: float, most: int) -> list[np.ndarray] | None:
+    """Row numbers of ``points`` in balls of ``radius`` around some of them, each without
+    what earlier ones cover; None if that takes more than ``most`` balls. Rounding may
+    move rows at a ball's edge."""
+    squares = np.einsum("ij,ij->i", points, points)
+    balls, free = [], np.ones(len(points), bool)
+    while free.any():
+        if len(balls) == most:
+            return None
+        centre = free.argmax()
+        near = free & (squares + squares[centre] - 2 * (points @ points[centre]) <= radius**2)
+        near[centre] = True
+        balls.append(np.flatnonzero(near))
+        free &= ~near
+    return balls
+
+
 def cover_tree(points: np.ndarray, leaf: int = LEAF) -> tuple[Node, np.ndarray]:
     """A cover tree over the rows of ``points``, and the order its nodes refer to.
     Nodes of up to ``leaf`` rows are not split."""
@@ -60,16 +78,12 @@ def cover_tree(points: np.ndarray, leaf: int = LEAF) -> tuple[Node, np.ndarray]:
         node = Node(centre, float(away.max()), start, stop)
         if stop - start <= leaf or node.radius == 0:
             return node
-        # Children cover their rows at half the radius; each takes what no earlier one covers.
-        parts, rest = [], rows
-        while len(rest):
-            near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= node.radius / 2
-            parts.append(rest[near])
-            rest = rest[~near]
-            # Where rows lie too far apart to be covered by few balls, nodes
-            # below would hold hardly any rows; one product of all is cheaper.
-            if len(parts) * leaf > 4 * (stop - start):
-                return node
+        # Where rows lie too far apart to be covered by few balls, nodes below
+        # would hold hardly any rows; one product of all is cheaper.
+        balls = _covering_balls(points[rows], node.radius / 2, 4 * (stop - start) // leaf)
+        if balls is None:
+            return node
+        parts = [rows[ball] for ball in balls]
         order[start:stop] = np.concatenate(parts)
         for part in parts:
             node.children.append(build(start, start + len(part)))
@@ -85,10 +99,22 @@ def highest_product(a: Node, b: Node) -> float:
     return bound + 1e-9 * abs(bound) + 1e-6
 
 
-def _highest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each row's ``k`` highest scores, ties to smaller ids, in any order."""
+def _highest(scores: np.ndarray, ids: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of each row's ``k`` highest scores, ties to smaller ids, in any order.
+    Places of scores under the row's floor may be filled with NO_SCORE and NO_ID."""
+    if np.count_nonzero(scores >= floors[:, None]) * 16 <= scores.size:
+        # Good floors leave so few scores that sorting them is cheaper than a look at all.
+        row, column = np.nonzero(scores >= floors[:, None])
+        passing, names = scores[row, column].astype(np.int64), ids[column]
+        order = np.lexsort((names, ~passing, row))
+        row = row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        row, place, order = (x[place < k] for x in (row, place, order))
+        best, found = np.full((len(scores), k), NO_SCORE), np.full((len(scores), k), NO_ID)
+        best[row, place], found[row, place] = passing[order], names[order]
+        return best, found
     by_id = np.argsort(ids)
-    scores = scores[:, by_id]
+    scores = scores[:, by_id].astype(np.int64)
     limit = np.partition(scores, -k, axis=1)[:, -k, None]
     above, equal = scores > limit, scores == limit
     taken = above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True))
@@ -113,9 +139,7 @@ def search_block(
     (query_root, query_order), (data_root, data_order) = cover_tree(queries, leaf), cover_tree(data, leaf)
     query_ids, queries, floors = query_ids[query_order], queries[query_order], floors[query_order].copy()
     ids, data = ids[data_order], data[data_order]
-    none = np.iinfo(np.int64).min
-    scores = np.full((len(queries), k), none)
-    found = np.full((len(queries), k), np.iinfo(np.int64).max)
+    scores, found = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), NO_ID)
     pending = [(query_root, data_root)]
     while pending:
         q, d = pending.pop()
@@ -129,17 +153,18 @@ def search_block(
             # The last one pushed is searched first: the most promising child.
             pending += [(q, child) for child in sorted(d.children, key=lambda child: highest_product(q, child))]
         else:
-            new = (exact(queries[rows]) @ exact(data[columns]).T).astype(np.int64)
-            new[query_ids[rows, None] == ids[None, columns]] = none
-            names = np.broadcast_to(ids[columns], new.shape)
+            new = exact(queries[rows]) @ exact(data[columns]).T
+            new[query_ids[rows, None] == ids[None, columns]] = NO_SCORE
             if new.shape[1] > 4 * k:
-                new, names = _highest(new, ids[columns], k)
+                new, names = _highest(new, ids[columns], floors[rows], k)
+            else:
+                new, names = new.astype(np.int64), np.broadcast_to(ids[columns], new.shape)
             both = np.concatenate((scores[rows], new), axis=1)
             names = np.concatenate((found[rows], names), axis=1)
             best = np.lexsort((names, ~both))[:, :k]
             scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
-            floors[rows] = np.maximum(floors[rows], np.where(scores[rows, -1] == none, -np.inf, scores[rows, -1]))
-    row, place = np.nonzero(scores != none)
+            floors[rows] = np.maximum(floors[rows], np.where(scores[rows, -1] == NO_SCORE, -np.inf, scores[rows, -1]))
+    row, place = np.nonzero(scores != NO_SCORE)
     return pd.DataFrame({"query_id": query_ids[row], "vec_id": found[row, place], "score": scores[row, place]})
 
 
@@ -180,28 +205,40 @@ def exact_top_k(
     n_regions = min(REGIONS, len(points), 1 + codes.count() // DATA_BLOCK)
     shared = spark.sparkContext.broadcast((sample_ids, points, n_regions))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, points, n_regions = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = _matrix(batch.column("code"))
-            away = np.stack([np.linalg.norm(rows - c, axis=1) for c in points[:n_regions]], axis=1)
-            products = rows @ points.T
-            products[batch.column("vec_id").to_numpy()[:, None] == ids[None, :]] = -np.inf
-            floors = np.partition(products, -k, axis=1)[:, -k] if len(points) >= k else np.full(len(rows), -np.inf)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns,
-                    pa.array(away.argmin(axis=1).astype(np.int32)),
-                    pa.array(away.min(axis=1)),
-                    pa.array(floors - 0.5),  # scores are whole numbers; equal ones still count
-                ],
-                ["vec_id", "code", "region", "away", "floor"],
-            )
-
-    schema = "vec_id long, code array<long>, region int, away double, floor double"
-    queries, data = (rows.select("vec_id", "code").mapInArrow(assign, schema) for rows in (queries, data))
+    def floors_of(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What each query's k-th highest score is at least, from the sample."""
+        sample_ids, points, _ = shared.value
+        if len(points) < k:
+            return np.full(len(rows), -np.inf)
+        products = rows @ points.T
+        products[ids[:, None] == sample_ids[None, :]] = -np.inf
+        # Sums of very large products are rounded, by no more than this.
+        lengths = np.linalg.norm(rows, axis=1) * np.linalg.norm(points, axis=1).max()
+        rounding = np.finfo(float).eps * rows.shape[1] * lengths
+        # Scores are whole numbers; equal ones still count.
+        return np.partition(products, -k, axis=1)[:, -k] - rounding - 0.5
+
+    def assigned(rows: DataFrame, asked: bool) -> DataFrame:
+        """``rows`` with their region and distance from its centre; only queries get a floor."""
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _, points, n_regions = shared.value
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                rows = _matrix(batch.column("code"))
+                away = np.stack([np.linalg.norm(rows - c, axis=1) for c in points[:n_regions]], axis=1)
+                floors = floors_of(batch.column("vec_id").to_numpy(), rows) if asked else np.full(len(rows), -np.inf)
+                places = [away.argmin(axis=1).astype(np.int32), away.min(axis=1), floors]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, *map(pa.array, places)], ["vec_id", "code", "region", "away", "floor"]
+                )
+
+        return rows.select("vec_id", "code").mapInArrow(
+            assign, "vec_id long, code array<long>, region int, away double, floor double"
+        )
+
+    queries, data = assigned(queries, True), assigned(data, False)
 
     def regions(rows: DataFrame, block: int) -> dict[int, tuple[Node, float, int]]:
         """Node, lowest floor and number of blocks of each region: REGIONS rows at most."""

@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -44,6 +45,33 @@ def test_both_trees_split_and_prune_clustered_rows(monkeypatch):
     assert any(bound < fifth.min() for bound in bounds)
 
 
+@pytest.mark.parametrize("size", [1, 2**24])  # products of the larger numbers are beyond exact doubles
+def test_only_scores_over_the_floors_are_ranked(monkeypatch, size):
+    rng = np.random.RandomState(5)
+    rows = rng.randint(-3, 4, size=(900, 8)) * size  # small numbers, so many ties
+    ids, k = rng.permutation(900), 5
+    ids[:20] = ids[20:40]  # repeated ids
+    asked = np.arange(0, 900, 18)
+    scores = rows[asked] @ rows.T
+    want, floors = set(), []
+    for q, own in zip(scores, ids[asked]):
+        others = np.flatnonzero(ids != own)
+        best = others[np.lexsort((ids[others], -q[others]))[:k]]
+        want |= {(own, ids[b], q[b]) for b in best}
+        floors.append(q[best[-1]] - 0.5)
+    floors[0] = -np.inf  # one query without a floor
+
+    def found():
+        block = cover_tree.search_block(ids[asked], rows[asked].astype(float), np.array(floors), ids, rows.astype(float), k)
+        return set(block.itertuples(index=False, name=None))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "partition", lambda *_, **__: pytest.fail("looked for the highest of all scores"))
+        assert found() == want
+    floors = [-np.inf] * len(asked)
+    assert found() == want
+
+
 def test_archives_round_trip_and_stay_plain_zstandard(spark, tmp_path):
     pages = [(1, "http://a/x y", "<p>é</p>"), (2, None, None), (3, "u", ""), (7, "u", "<p>é</p>"), (5, "u", "<p>é</p>")]
     table = spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, refers_to int")
