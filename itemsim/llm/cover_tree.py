op6 vector search: assign vectors to regions once and store them for the search

Symptom: Removing repeated vectors and assigning the rest to regions ran twice, once to size the regions and once more for the search.
Evidence: The plans held 4 Python passes and 8 shuffles over 51,282 vectors, half of them repeats of the same work.
Fix: Store the assigned vectors in the work folder, size the regions from two of their columns and search what was stored.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 170 s, shuffle 0.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 139 -> 104 MB; at 6 GB of input CPU 3403 -> 1121 s, shuffle 10.95 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.07 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 237 -> 166 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemsim.session import scratch_path
+
 SAMPLE_ROWS = 2048
 REGIONS = 64
 DATA_BLOCK = 8192
@@ -218,8 +220,11 @@ def exact_top_k(
         # Scores are whole numbers; equal ones still count.
         return np.partition(products, -k, axis=1)[:, -k] - rounding - 0.5
 
-    def assigned(rows: DataFrame, asked: bool) -> DataFrame:
-        """``rows`` with their region and distance from its centre; only queries get a floor."""
+    folder = scratch_path(spark, "vector-regions")
+
+    def assigned(rows: DataFrame, name: str, asked: bool) -> DataFrame:
+        """``rows`` with their region and distance from its centre; only queries get a floor.
+        They are stored, since the regions' sizes are needed before the rows can be dealt out."""
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, points, n_regions = shared.value
@@ -234,11 +239,11 @@ def exact_top_k(
                     [*batch.columns, *map(pa.array, places)], ["vec_id", "code", "region", "away", "floor"]
                 )
 
-        return rows.select("vec_id", "code").mapInArrow(
-            assign, "vec_id long, code array<long>, region int, away double, floor double"
-        )
+        schema = "vec_id long, code array<long>, region int, away double, floor double"
+        rows.select("vec_id", "code").mapInArrow(assign, schema).write.parquet(f"{folder}/{name}")
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
-    queries, data = assigned(queries, True), assigned(data, False)
+    queries, data = assigned(queries, "queries", True), assigned(data, "data", False)
 
     def regions(rows: DataFrame, block: int) -> dict[int, tuple[Node, float, int]]:
         """Node, lowest floor and number of blocks of each region: REGIONS rows at most."""

@@ -29,6 +29,23 @@ def test_top_k_equals_brute_force(spark):
     assert cover_tree.exact_top_k(codes.where(F.lit(False)), F.lit(True), k=5).count() == 0
 
 
+def test_vectors_are_assigned_once_and_searched_from_storage(spark, tmp_path, monkeypatch):
+    """Several regions and blocks meet; the search itself no longer reads the vectors' table."""
+    monkeypatch.setattr(cover_tree, "DATA_BLOCK", 60)
+    monkeypatch.setattr(cover_tree, "QUERY_BLOCK", 20)
+    rows = np.random.RandomState(2).randint(-9, 10, size=(300, 3))
+    table = [(i, row.tolist()) for i, row in enumerate(rows)]
+    spark.createDataFrame(table, "vec_id long, code array<long>").write.parquet(str(tmp_path / "vectors"))
+    found = cover_tree.exact_top_k(spark.read.parquet(str(tmp_path / "vectors")), F.col("vec_id") % 10 == 0, k=4)
+    assert not [path for path in found.inputFiles() if str(tmp_path) in path]
+    want = set()
+    for q in range(0, 300, 10):
+        scores = rows @ rows[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:4]
+        want |= {(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_both_trees_split_and_prune_clustered_rows(monkeypatch):
     rng = np.random.RandomState(3)
     rows = np.floor(np.repeat(rng.normal(size=(12, 6)) * 500, 50, axis=0) + rng.normal(size=(600, 6)) * 4)
