op6 vector search: use only as many query regions as fill a block

Symptom: Most of the shuffle was copies of the stored vectors, one for each region of queries.
Evidence: 2,565 queries were spread over 7 regions, so 51,282 vectors were written 358,974 times, though a search task has room for 1,024 queries.
Fix: Choose the number of query regions by the number of queries, never above the data's regions. A task multiplies at most 512 queries at once, which bounds its memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 201 -> 170 s, shuffle 0.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 139 -> 104 MB; at 6 GB of input CPU 3403 -> 1121 s, shuffle 10.95 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.07 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 237 -> 166 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -155,17 +155,21 @@ def search_block(
             # The last one pushed is searched first: the most promising child.
             pending += [(q, child) for child in sorted(d.children, key=lambda child: highest_product(q, child))]
         else:
-            new = exact(queries[rows]) @ exact(data[columns]).T
-            new[query_ids[rows, None] == ids[None, columns]] = NO_SCORE
-            if new.shape[1] > 4 * k:
-                new, names = _highest(new, ids[columns], floors[rows], k)
-            else:
-                new, names = new.astype(np.int64), np.broadcast_to(ids[columns], new.shape)
-            both = np.concatenate((scores[rows], new), axis=1)
-            names = np.concatenate((found[rows], names), axis=1)
-            best = np.lexsort((names, ~both))[:, :k]
-            scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
-            floors[rows] = np.maximum(floors[rows], np.where(scores[rows, -1] == NO_SCORE, -np.inf, scores[rows, -1]))
+            # No more than ``leaf`` queries at once, which bounds the products held.
+            for start in range(q.start, q.stop, leaf):
+                rows = slice(start, min(start + leaf, q.stop))
+                new = exact(queries[rows]) @ exact(data[columns]).T
+                new[query_ids[rows, None] == ids[None, columns]] = NO_SCORE
+                if new.shape[1] > 4 * k:
+                    new, names = _highest(new, ids[columns], floors[rows], k)
+                else:
+                    new, names = new.astype(np.int64), np.broadcast_to(ids[columns], new.shape)
+                both = np.concatenate((scores[rows], new), axis=1)
+                names = np.concatenate((found[rows], names), axis=1)
+                best = np.lexsort((names, ~both))[:, :k]
+                scores[rows], found[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+                worst = scores[rows, -1]
+                floors[rows] = np.maximum(floors[rows], np.where(worst == NO_SCORE, -np.inf, worst))
     row, place = np.nonzero(scores != NO_SCORE)
     return pd.DataFrame({"query_id": query_ids[row], "vec_id": found[row, place], "score": scores[row, place]})
 
@@ -204,12 +208,15 @@ def exact_top_k(
     sample = codes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
     sample_ids = np.asarray(sample["vec_id"])
     points = _matrix(sample["code"].combine_chunks()) if len(sample) else np.zeros((0, 1))
-    n_regions = min(REGIONS, len(points), 1 + codes.count() // DATA_BLOCK)
-    shared = spark.sparkContext.broadcast((sample_ids, points, n_regions))
+    n_rows, n_queries = codes.agg(F.count("*"), F.count_if(is_query)).first()
+    data_regions = min(REGIONS, len(points), 1 + n_rows // DATA_BLOCK)
+    # Each region of queries may need its own copy of the data, so there are only as many as fill a block.
+    query_regions = min(data_regions, 1 + n_queries // QUERY_BLOCK)
+    shared = spark.sparkContext.broadcast((sample_ids, points))
 
     def floors_of(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """What each query's k-th highest score is at least, from the sample."""
-        sample_ids, points, _ = shared.value
+        sample_ids, points = shared.value
         if len(points) < k:
             return np.full(len(rows), -np.inf)
         products = rows @ points.T
@@ -222,17 +229,17 @@ def exact_top_k(
 
     folder = scratch_path(spark, "vector-regions")
 
-    def assigned(rows: DataFrame, name: str, asked: bool) -> DataFrame:
+    def assigned(rows: DataFrame, name: str, n_regions: int, asked: bool) -> DataFrame:
         """``rows`` with their region and distance from its centre; only queries get a floor.
         They are stored, since the regions' sizes are needed before the rows can be dealt out."""
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, points, n_regions = shared.value
+            centres = shared.value[1][:n_regions]
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 rows = _matrix(batch.column("code"))
-                away = np.stack([np.linalg.norm(rows - c, axis=1) for c in points[:n_regions]], axis=1)
+                away = np.stack([np.linalg.norm(rows - c, axis=1) for c in centres], axis=1)
                 floors = floors_of(batch.column("vec_id").to_numpy(), rows) if asked else np.full(len(rows), -np.inf)
                 places = [away.argmin(axis=1).astype(np.int32), away.min(axis=1), floors]
                 yield pa.RecordBatch.from_arrays(
@@ -243,7 +250,8 @@ def exact_top_k(
         rows.select("vec_id", "code").mapInArrow(assign, schema).write.parquet(f"{folder}/{name}")
         return spark.read.schema(schema).parquet(f"{folder}/{name}")
 
-    queries, data = assigned(queries, "queries", True), assigned(data, "data", False)
+    queries = assigned(queries, "queries", query_regions, asked=True)
+    data = assigned(data, "data", data_regions, asked=False)
 
     def regions(rows: DataFrame, block: int) -> dict[int, tuple[Node, float, int]]:
         """Node, lowest floor and number of blocks of each region: REGIONS rows at most."""

@@ -46,6 +46,15 @@ def test_vectors_are_assigned_once_and_searched_from_storage(spark, tmp_path, mo
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_few_queries_get_few_copies_of_the_data(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "DATA_BLOCK", 30)
+    rows = np.random.RandomState(4).randint(-9, 10, size=(300, 3)).tolist()
+    codes = spark.createDataFrame(list(enumerate(rows)), "vec_id long, code array<long>")
+    found = cover_tree.exact_top_k(codes, F.col("vec_id") % 10 == 0, k=4)
+    stored = spark.read.parquet(*[path for path in found.inputFiles() if "/queries/" in path])
+    assert stored.count() == 30 and stored.select("region").distinct().count() == 1
+
+
 def test_both_trees_split_and_prune_clustered_rows(monkeypatch):
     rng = np.random.RandomState(3)
     rows = np.floor(np.repeat(rng.normal(size=(12, 6)) * 500, 50, axis=0) + rng.normal(size=(600, 6)) * 4)
